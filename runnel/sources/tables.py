@@ -38,6 +38,8 @@ def scan_json(
     reader = spark.read.option("timestampFormat", timestamp_format)
     if schema is not None:
         reader = reader.schema(schema)
+    else:
+        reader = reader.option("inferTimestamp", "true")
     return reader.json(path)
 
 
