@@ -73,6 +73,15 @@ def intersect_values(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.na.drop().intersect(b.na.drop())
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialises ``df`` in the checkpoint folder and returns it with a short lineage.
+
+    A reliable checkpoint survives executor loss, unlike cached blocks; later stages
+    read the saved copy instead of recomputing the whole plan.
+    """
+    return df.checkpoint(eager=True)
+
+
 def snapshot_exists(spark: SparkSession, path: str) -> bool:
     """True when a completed snapshot (one with a success marker) sits at ``path``."""
     jvm = spark.sparkContext._jvm

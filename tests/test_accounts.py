@@ -119,3 +119,12 @@ def test_odd_sum_by_key_has_null_group(spark, odd):
     assert any(r[0] is None for r in rows)
     got = accounts.sum_by_key(spark, odd).where(F.col("dept_id").isNull()).count()
     assert got == 1
+
+
+def test_sql_to_files(spark, sf01, odd, scratch):
+    from runnel.plans import sql_jobs
+
+    for d in (sf01, odd):
+        assert_same(sql_jobs.sql_to_files(spark, d), d, sql_jobs.SQL_TO_FILES_SQL)
+    with pytest.raises(ValueError):
+        sql_jobs.run_sql_to_files(spark, {}, "SELECT 1", scratch + "/x", "XLS")
