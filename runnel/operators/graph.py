@@ -119,13 +119,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         offered = both.join(labels, both["a"] == labels["id"]).select(F.col("b").alias("id"), "label")
         best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
         parent = best.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        jumped = (
-            best.join(parent, best["label"] == parent["pid"], "left")
-            .select("id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"))
-            .checkpoint()
+        jumped = best.join(parent, best["label"] == parent["pid"], "left").select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
         )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        if changed.isEmpty():
-            return jumped
-        labels = jumped
+        # one materialisation per round: new labels with a flag for those that moved
+        previous = labels.select("id", F.col("label").alias("old"))
+        nxt = jumped.join(previous, "id").select("id", "label", (F.col("label") != F.col("old")).alias("moved")).checkpoint()
+        labels = nxt.select("id", "label")
+        if nxt.where("moved").isEmpty():
+            return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -1,0 +1,18 @@
+"""Spreading narrow inputs over the cluster before CPU-heavy work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` redistributed round-robin when it has fewer partitions than the cluster can
+    run at once (a single small file, one row group); otherwise unchanged.
+
+    Large inputs already arrive in many splits, so on a cluster this adds no shuffle;
+    small inputs feeding parsing, tokenising or Python steps get every core instead of one.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

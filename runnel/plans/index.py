@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from runnel.functions import json as J
 from runnel.operators import documents as docs
+from runnel.operators.parallel import spread
 from runnel.session import new_work_path
 from runnel.sinks import files
 from runnel.sources.tables import read_table
@@ -26,7 +27,8 @@ SELECT index_name, doc_id AS _id, write_id, body FROM (
 
 
 def writes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "index_writes")
+    """Index writes, spread over the cluster: every job parses their JSON bodies."""
+    return spread(read_table(spark, tables_dir, "index_writes"))
 
 
 def _index_folder(df: DataFrame, path: str) -> None:

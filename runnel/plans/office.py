@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.operators import office
+from runnel.operators.parallel import spread
 from runnel.session import new_work_path
 from runnel.sources.tables import read_table
 
@@ -17,14 +18,14 @@ def word_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_docx_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paragraph text of every readable .docx, one row per non-empty paragraph; any other
     file gives one row with an error: (path, paragraph, text, error)."""
-    return office.extract_text(word_files(spark, tables_dir))
+    return office.extract_text(spread(word_files(spark, tables_dir).select("path", "content")))
 
 
 def extract_docx_images(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Embedded pictures named by content hash, one row per picture per file; unreadable
     files give an error row. Each distinct picture is written once to a picture store:
     (path, name, ext, bytes, error)."""
-    images = office.extract_images(word_files(spark, tables_dir))
+    images = office.extract_images(spread(word_files(spark, tables_dir).select("path", "content")))
     store = store or new_work_path(spark, "docx_pictures")
     distinct = images.where(F.col("error").isNull()).select("name", "ext", "bytes").dropDuplicates(["name"])
     distinct.write.mode("errorifexists").parquet(store)

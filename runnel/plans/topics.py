@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from runnel.functions import json as J
 from runnel.functions.keys import route_partition
+from runnel.operators.parallel import spread
 from runnel.session import new_work_path
 from runnel.sources.tables import read_table, table_path
 
@@ -193,7 +194,7 @@ def parse_json_fields(spark: SparkSession, tables_dir: str, quarantine: str | No
     """Typed fields of trip, crew and gate records: (topic, partition, offset, airport,
     departure, arrival, reason, participants, ts); other values are quarantined."""
     chosen = records(spark, tables_dir).where(F.col("topic").isin(JSON_TOPICS))
-    parsed = parse_trip_fields(chosen.select("topic", "partition", "offset", "value"))
+    parsed = parse_trip_fields(spread(chosen.select("topic", "partition", "offset", "value")))
     quarantine = quarantine or new_work_path(spark, "parse_json_fields_quarantine")
     parsed.where(F.col("doc").isNull()).select("topic", "partition", "offset", "value").write.mode("errorifexists").parquet(quarantine)
     return parsed.where(F.col("doc").isNotNull()).select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
 from runnel.operators import user_code
+from runnel.operators.parallel import spread
 from runnel.sources.tables import read_table
 
 
@@ -74,7 +75,7 @@ class KeyValuePairs:
 def udtf_flat_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ``name=digits`` pair written in the log lines, from a user table function:
     (file_path, key, value)."""
-    lines = read_table(spark, tables_dir, "log_lines").select("file_path", "line")
+    lines = spread(read_table(spark, tables_dir, "log_lines").select("file_path", "line"))
     return user_code.flat_map(lines, KeyValuePairs, "key_value_pairs", ["line"], keep=["file_path"])
 
 
