@@ -77,6 +77,16 @@ def index_state(writes: DataFrame) -> DataFrame:
     return keyed.select("index_name", "_id", "write_id", "body").unionByName(unkeyed)
 
 
+def field_names(docs: DataFrame, body: str = "body") -> list[str]:
+    """Every top-level field name found in the JSON object bodies, in code-point order.
+
+    Only the distinct names reach the driver; their number is set by the documents'
+    shape, not by how many documents there are.
+    """
+    keys = docs.select(F.explode(F.json_object_keys(F.col(body))).alias("k")).distinct()
+    return sorted((r.k for r in keys.collect()), key=lambda k: k.encode("utf-8"))
+
+
 def flatten_fields(docs: DataFrame, fields: list[str], body: str = "body") -> DataFrame:
     """One column per field: strings as written, other JSON values as their JSON text,
     missing fields and JSON null as null."""

@@ -91,13 +91,11 @@ def member_role_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     roles = collection_objects(docs, "roles").select(
         J.string_field(F.col("doc"), "code").alias("code"), J.string_field(F.col("doc"), "title").alias("title")
     ).where(F.col("code").isNotNull() & F.col("title").isNotNull())
-    listed = users.select("oid", F.explode(J.string_array_field(F.col("doc"), "roles")).alias("code")).where(
-        F.col("code").isNotNull()
-    )
-    matched = listed.join(rel.broadcast_if_small(roles), "code", "inner")
-    titles = matched.groupBy("oid").agg(F.array_sort(F.collect_list("title")).alias("role_titles"))
-    out = users.select("oid").join(titles, "oid", "left")
-    return out.select("oid", F.coalesce("role_titles", F.array().cast("array<string>")).alias("role_titles"))
+    # one row per listed code, or one row with a null code for a user listing none; users
+    # stay partitioned by oid from their de-duplication, so the final grouping adds no shuffle
+    listed = users.select("oid", F.explode_outer(J.string_array_field(F.col("doc"), "roles")).alias("code"))
+    matched = listed.join(rel.broadcast_if_small(roles), "code", "left")
+    return matched.groupBy("oid").agg(F.array_sort(F.collect_list("title")).alias("role_titles"))
 
 
 MEMBER_ROLE_NAMES_SQL = f"""

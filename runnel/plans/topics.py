@@ -15,6 +15,7 @@ from runnel.functions import json as J
 from runnel.functions.keys import route_partition
 from runnel.operators.parallel import spread
 from runnel.session import new_work_path
+from runnel.sources.profile import profile_files
 from runnel.sources.tables import read_table, table_path
 
 JSON_TOPICS = ["trip-updates", "crew-notes", "gate-alerts"]
@@ -29,24 +30,11 @@ def key_text(col: str = "key"):
     return F.col(col).cast("string")
 
 
-def profile(df: DataFrame) -> DataFrame:
-    """One row per top-level field in schema order: (position, field, data_type, rows)."""
-    fields = [
-        F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("field"), F.lit(f.dataType.simpleString()).alias("data_type"))
-        for i, f in enumerate(df.schema.fields)
-    ]
-    counted = df.agg(F.count(F.lit(1)).alias("rows"))
-    return counted.select(F.inline(F.array(*fields)), "rows")
-
-
 def dataset_profile(spark: SparkSession, tables_dir: str, side_table: str | None = None) -> DataFrame:
     """Field names, SQL types and the total row count of the topic dataset; row counts per
     data file are written as a side table."""
-    df = spark.read.parquet(table_path(tables_dir, "topic_records"))
     side_table = side_table or new_work_path(spark, "dataset_profile_files")
-    per_file = df.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
-    per_file.write.mode("errorifexists").parquet(side_table)
-    return profile(df)
+    return profile_files(spark, table_path(tables_dir, "topic_records"), "parquet", side_table)
 
 
 DATASET_PROFILE_SQL = """

@@ -124,8 +124,6 @@ def test_id_fixture_and_failures(spark):
 
 
 def test_export_member_docs_case_sensitive(spark, sf01):
-    upper = index  # keep module import style uniform
-    assert upper is index
     a = members.export_member_docs(spark, sf01, "ORLA").count()
     b = members.export_member_docs(spark, sf01, "orla").count()
     assert a > 0 and a != b
@@ -138,3 +136,17 @@ def test_scan_json_infers_schema(spark, sf001, scratch):
     df = members.scan_json_documents(spark, scratch + "/docs")
     assert {"_id", "name", "roles", "code"} <= set(df.columns)
     assert df.count() == spark.read.parquet(f"{sf001}/member_docs.parquet").count()
+
+
+def test_field_names_in_code_point_order(spark):
+    rows = [(1, "i", None, '{"title": "a", "Title": "b"}'), (2, "i", None, '{"year": 1, "é": 2}'), (3, "i", None, "[1]")]
+    assert docs.field_names(writes_df(spark, rows)) == ["Title", "title", "year", "é"]
+
+
+def test_connector_options_checked_first(spark):
+    from runnel.sources import connectors
+
+    with pytest.raises(ValueError):
+        connectors.read_collection(spark, "", "db", "users")
+    with pytest.raises(ValueError):
+        connectors.write_index(spark.range(1), "", "idx")

@@ -50,3 +50,15 @@ def test_quantiles_within_rank_error(spark, sf01):
         lo = sum(1 for s in sizes if s < v)
         hi = sum(1 for s in sizes if s <= v)
         assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_profile_of_orc_files(spark, sf001, scratch):
+    from runnel.sources.profile import profile_files
+
+    df = spark.read.parquet(f"{sf001}/db_accounts.parquet")
+    df.write.orc(scratch + "/orc")
+    df.write.mode("append").orc(scratch + "/orc")
+    rows = profile_files(spark, scratch + "/orc", "orc", scratch + "/files").collect()
+    assert [(r.position, r.field) for r in rows] == list(enumerate(df.columns))
+    assert {r.rows for r in rows} == {2 * df.count()}
+    assert spark.read.parquet(scratch + "/files").agg(F.sum("rows")).first()[0] == 2 * df.count()
