@@ -20,7 +20,8 @@ def split_keep_inner(text: Column | str, delimiter: str) -> Column:
     string gives one empty token; a string made only of delimiters gives none.
     """
     c = _col(text)
-    stripped = F.regexp_replace(c, f"{delimiter}+$", "")
+    # \z is the very end; Java's $ would also match before a final line break
+    stripped = F.regexp_replace(c, f"{delimiter}+\\z", "")
     return F.when((stripped == F.lit("")) & (c != F.lit("")), F.array().cast("array<string>")).otherwise(
         F.split(stripped, delimiter, -1)
     )

@@ -21,12 +21,18 @@ def extract_docx_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return office.extract_text(spread(word_files(spark, tables_dir).select("path", "content")))
 
 
-def extract_docx_images(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+def extract_docx_images(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Embedded pictures named by content hash, one row per picture per file; unreadable
     files give an error row. Each distinct picture is written once to a picture store:
-    (path, name, ext, bytes, error)."""
+    (path, name, ext, bytes, error).
+
+    Files are unpacked once: the rows are written, and both the store and the result
+    are read from them.
+    """
+    out_path = out_path or new_work_path(spark, "extract_docx_images")
     images = office.extract_images(spread(word_files(spark, tables_dir).select("path", "content")))
-    store = store or new_work_path(spark, "docx_pictures")
-    distinct = images.where(F.col("error").isNull()).select("name", "ext", "bytes").dropDuplicates(["name"])
-    distinct.write.mode("errorifexists").parquet(store)
-    return images
+    images.write.mode("errorifexists").parquet(f"{out_path}/rows")
+    rows = spark.read.parquet(f"{out_path}/rows")
+    distinct = rows.where(F.col("error").isNull()).select("name", "ext", "bytes").dropDuplicates(["name"])
+    distinct.write.mode("errorifexists").parquet(f"{out_path}/pictures")
+    return rows.select("path", "name", "ext", "bytes", "error")

@@ -19,7 +19,7 @@ LINE_BREAK = "\r\n|\r|\n"
 
 def text_lines(text: Column) -> Column:
     """Lines of a text as a line-by-line reader yields them."""
-    body = F.regexp_replace(text, f"({LINE_BREAK})$", "")
+    body = F.regexp_replace(text, f"({LINE_BREAK})\\z", "")
     return F.when(text.isNull() | (text == F.lit("")), F.array().cast("array<string>")).otherwise(
         F.split(body, LINE_BREAK, -1)
     )

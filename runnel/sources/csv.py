@@ -14,7 +14,7 @@ BOM = "\ufeff"
 
 def clean_line(line: Column) -> Column:
     """The line without a trailing carriage return and a leading byte-order mark."""
-    return F.regexp_replace(F.regexp_replace(line, "\r$", ""), f"^{BOM}", "")
+    return F.regexp_replace(F.regexp_replace(line, "\r\\z", ""), f"^{BOM}", "")
 
 
 def field_count(line: Column) -> Column:

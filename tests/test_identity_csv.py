@@ -113,3 +113,10 @@ def test_checked_csv_brute_force(spark, sf01, odd):
         kept, _ = python_checked(lines)
         got = sorted(tuple(r) for r in csv_files.checked_csv_load(spark, d).collect())
         assert got == sorted(kept)
+
+
+def test_only_the_final_carriage_return_is_removed(spark):
+    lines = ["9,a,b\r\r", "10,a,b \r"]
+    df = spark.createDataFrame([("f", l) for l in lines], "file_path string, line string")
+    rows, _ = checked_csv(df, "id,name,note", keep=["file_path"])
+    assert sorted(tuple(r) for r in rows.collect()) == [("f", "10", "a", "b "), ("f", "9", "a", "b\r")]

@@ -9,9 +9,11 @@ from runnel.plans import texts
 
 
 def test_lines_like_a_text_reader(spark):
-    df = spark.createDataFrame([("a\nb\n",), ("a\r\n\r\nb",), ("",), (None,), ("x\ry",), ("\n",)], "t string")
+    df = spark.createDataFrame(
+        [("a\nb\n",), ("a\r\n\r\nb",), ("",), (None,), ("x\ry",), ("\n",), ("a\n\n",), ("a\r\n",)], "t string"
+    )
     got = [r[0] for r in df.select(texts.text_lines(F.col("t"))).collect()]
-    assert got == [["a", "b"], ["a", "", "b"], [], [], ["x", "y"], [""]]
+    assert got == [["a", "b"], ["a", "", "b"], [], [], ["x", "y"], [""], ["a", ""], ["a"]]
 
 
 def test_document_word_count_matches_sql(spark, sf01, odd):
