@@ -34,7 +34,7 @@ class UnreadableFile(Exception):
 def _open(content: bytes, max_unpacked: int) -> zipfile.ZipFile:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-    except (zipfile.BadZipFile, OSError, ValueError) as exc:
+    except Exception as exc:
         raise UnreadableFile(f"not a zip archive: {exc}") from exc
     infos = archive.infolist()
     if DOCUMENT_PART not in {i.filename for i in infos}:
@@ -47,8 +47,10 @@ def _open(content: bytes, max_unpacked: int) -> zipfile.ZipFile:
 def _read(archive: zipfile.ZipFile, name: str) -> bytes:
     try:
         return archive.read(name)
-    except (zipfile.BadZipFile, OSError, EOFError, ValueError, KeyError) as exc:
-        raise UnreadableFile(f"cannot read {name}: {exc}") from exc
+    except Exception as exc:
+        # bad CRC, truncated data, encryption, an unsupported compression method: the
+        # file is reported, the job goes on
+        raise UnreadableFile(f"cannot read {name}: {type(exc).__name__}: {exc}") from exc
 
 
 def paragraphs(content: bytes, max_unpacked: int = DEFAULT_MAX_UNPACKED) -> list[str]:
@@ -56,7 +58,7 @@ def paragraphs(content: bytes, max_unpacked: int = DEFAULT_MAX_UNPACKED) -> list
     archive = _open(content, max_unpacked)
     try:
         root = ElementTree.fromstring(_read(archive, DOCUMENT_PART))
-    except ElementTree.ParseError as exc:
+    except (ElementTree.ParseError, ValueError) as exc:
         raise UnreadableFile(f"bad document XML: {exc}") from exc
     body = root.find(f"{W_NS}body")
     if body is None:
@@ -110,11 +112,16 @@ def _image_batches(batches: Iterator[pd.DataFrame], max_unpacked: int) -> Iterat
         yield pd.DataFrame(rows, columns=["path", "name", "ext", "bytes", "error"])
 
 
-def limit_arrow_batch(spark: SparkSession, max_records: int = 16) -> None:
-    """Caps rows per Arrow batch so a batch of whole files stays small in memory."""
-    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if current > max_records:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(max_records))
+ARROW_BATCH_BYTES = 64 * 1024 * 1024
+
+
+def limit_arrow_batch(spark: SparkSession, max_bytes: int = ARROW_BATCH_BYTES) -> None:
+    """Caps the bytes per Arrow batch so a batch of whole files stays small in Python
+    memory. Only oversized batches are split, so other pandas steps are unaffected."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    current = int(spark.conf.get(key, str(2**31 - 1)))
+    if current > max_bytes:
+        spark.conf.set(key, str(max_bytes))
 
 
 def extract_text(files: DataFrame, max_unpacked: int = DEFAULT_MAX_UNPACKED) -> DataFrame:

@@ -87,3 +87,18 @@ def test_table_jobs(spark, sf01):
     bad_text = {r.path for r in text.where("error is not null").collect()}
     bad_img = {r.path for r in images.where("error is not null").collect()}
     assert bad_text == bad_img
+
+
+def test_unsupported_entry_gives_error_row(spark):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", compression=zipfile.ZIP_BZIP2) as z:
+        z.writestr("word/document.xml", DOC_XML)
+    data = bytearray(buf.getvalue())
+    # made up for the test: mark the entry as compressed with a method zipfile lacks
+    for sig in (b"PK\x03\x04", b"PK\x01\x02"):
+        i = data.find(sig)
+        off = 8 if sig == b"PK\x03\x04" else 10
+        data[i + off : i + off + 2] = (99).to_bytes(2, "little")
+    df = spark.createDataFrame([("/f/odd.docx", data)], "path string, content binary")
+    rows = office.extract_text(df).collect()
+    assert len(rows) == 1 and rows[0].error is not None
