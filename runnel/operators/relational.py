@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runnel.fs import committed
+
 
 def fold_max(df: DataFrame, col: str, zero: float = 0.0, alias: str = "max_value") -> DataFrame:
     """Largest of ``zero`` and all non-null values of ``col``; one row."""
@@ -82,19 +84,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def snapshot_exists(spark: SparkSession, path: str) -> bool:
-    """True when a completed snapshot (one with a success marker) sits at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def save_or_restore_snapshot(spark: SparkSession, build, path: str) -> DataFrame:
     """Rows of the snapshot at ``path``; ``build()`` computes and saves them when absent.
 
     A later run, in any session, reads the saved Parquet instead of recomputing.
     """
-    if not snapshot_exists(spark, path):
+    if not committed(spark, path):
         build().write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

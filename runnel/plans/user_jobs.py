@@ -9,7 +9,6 @@ import re
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
 from runnel.operators import user_code

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from runnel.fs import committed
 from runnel.functions import json as J
 from runnel.functions.text import split_whitespace
 
@@ -53,19 +54,13 @@ def drain(query: StreamingQuery) -> None:
     query.stop()
 
 
-def batch_written(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def idempotent_batch_writer(out_path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """foreachBatch writer that stores batch ``n`` under ``batch_id=n`` once: a retried
     batch whose folder already committed is skipped."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{out_path}/batch_id={batch_id}"
-        if batch_written(batch.sparkSession, folder):
+        if committed(batch.sparkSession, folder):
             return
         batch.write.mode("append").format(fmt).save(folder)
 
@@ -171,7 +166,7 @@ def upsert_deltas_writer(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         folder = f"{index_path}/batch_id={batch_id}"
-        if batch_written(spark, folder):
+        if committed(spark, folder):
             return
         parsed = parse(batch)
         parsed.where(F.col("id").isNull()).drop("id").write.mode("append").parquet(f"{quarantine_path}/batch_id={batch_id}")
