@@ -83,3 +83,20 @@ def test_relay_restart_from_checkpoint(spark, sf01, scratch):
     log.where(F.col("offset") >= 4000100).write.parquet(f"{scratch}/in/b")
     jobs.run_available(jobs.relay(spark.readStream.schema(schema).parquet(f"{scratch}/in/*")), out, ck)
     assert spark.read.parquet(out).count() == log.count()
+
+
+def test_drain_finishes_received_records(spark, sf001, scratch):
+    log = spark.read.parquet(f"{sf001}/topic_records.parquet")
+    log.write.parquet(f"{scratch}/in/a")
+    stream = spark.readStream.schema(log.schema).parquet(f"{scratch}/in/*")
+    query = (
+        jobs.relay(stream)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{scratch}/ck")
+        .trigger(processingTime="200 milliseconds")
+        .start(f"{scratch}/out")
+    )
+    log.write.parquet(f"{scratch}/in/b")
+    jobs.drain(query)
+    assert not query.isActive
+    assert spark.read.parquet(f"{scratch}/out").count() == 2 * log.count()
