@@ -151,17 +151,23 @@ def replay_by_day(spark: SparkSession, df: DataFrame, ts_col: str, base: str) ->
     """Feeds ``df`` into a stream one UTC day at a time, earliest first: each day is staged
     as its own files and taken by one trigger. Returns the rows with their ``batch_id``.
 
-    The list of days is read to the driver; it is bounded by the calendar, not the data.
+    The input is read once and written partitioned by day; staging a day then reads only
+    that day's partition. The list of days is read to the driver; it is bounded by the
+    calendar, not the data.
     """
-    day = F.to_date(F.col(ts_col))
-    days = [r[0] for r in df.select(day.alias("d")).distinct().orderBy("d").collect()]
+    prepared = f"{base}/prepared"
+    df.withColumn("_day", F.date_format(F.col(ts_col), "yyyy-MM-dd")).write.mode("errorifexists").partitionBy(
+        "_day"
+    ).parquet(prepared)
+    by_day = spark.read.parquet(prepared)
+    days = [r[0] for r in by_day.select("_day").distinct().orderBy("_day").collect()]
     stage = f"{base}/stage"
     schema = df.schema
     df.limit(0).write.mode("errorifexists").parquet(stage)
     stream = spark.readStream.schema(schema).parquet(stage)
     writer = jobs.idempotent_batch_writer(f"{base}/out")
     for d in days:
-        df.where(day == F.lit(d)).write.mode("append").parquet(stage)
+        by_day.where(F.col("_day") == F.lit(d)).select(*df.columns).write.mode("append").parquet(stage)
         jobs.run_available(stream, None, f"{base}/checkpoint", foreach_batch=writer)
     return spark.read.parquet(f"{base}/out")
 
