@@ -17,14 +17,14 @@ from runnel.sources.tables import read_table
 RESOLVE_PATHS = [["account", "person", "phone", "imsi"], ["account", "phone", "imsi"]]
 
 
-def links(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "identity_links")
 
 
 def multi_hop_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account's SIM ids via person and contacts, or via a directly linked phone:
     distinct (account, imsi)."""
-    edges = graph.normalized_edges(links(spark, tables_dir))
+    edges = graph.normalized_edges(_links(spark, tables_dir))
     pairs = graph.resolve_paths(edges, RESOLVE_PATHS)
     return pairs.select(F.col("src").alias("account"), F.col("dst").alias("imsi"))
 
@@ -50,7 +50,7 @@ def identity_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every identifier reachable from each account along links, with the fewest hops:
     (account, kind, value, hops)."""
     ensure_checkpoint_dir(spark)
-    edges = graph.normalized_edges(links(spark, tables_dir))
+    edges = graph.normalized_edges(_links(spark, tables_dir))
     reached = graph.reachable(edges, "account")
     return reached.select(F.col("start").alias("account"), "kind", "value", F.col("hops").cast("int").alias("hops"))
 
@@ -72,7 +72,7 @@ def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of the link graph, direction ignored, each node labelled by
     the smallest 'kind:value' of its component: (kind, value, component)."""
     ensure_checkpoint_dir(spark)
-    raw = links(spark, tables_dir).select(
+    raw = _links(spark, tables_dir).select(
         F.lower(F.trim("src_kind")).alias("sk"),
         F.trim("src_value").alias("sv"),
         F.lower(F.trim("dst_kind")).alias("dk"),

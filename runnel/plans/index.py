@@ -26,7 +26,7 @@ SELECT index_name, doc_id AS _id, write_id, body FROM (
 """
 
 
-def writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index writes, spread over the cluster: every job parses their JSON bodies."""
     return spread(read_table(spark, tables_dir, "index_writes"))
 
@@ -39,7 +39,7 @@ def doc_upsert(spark: SparkSession, tables_dir: str, out_path: str | None = None
     """The final content of every index after applying all writes, keyed by (index, id):
     (index_name, _id, write_id, body). Invalid writes go to a reject table."""
     out_path = out_path or new_work_path(spark, "doc_upsert")
-    state, rejects = docs.upsert_state(writes(spark, tables_dir))
+    state, rejects = docs.upsert_state(_writes(spark, tables_dir))
     rejects.write.mode("errorifexists").parquet(f"{out_path}/rejects")
     _index_folder(state, f"{out_path}/state")
     return spark.read.parquet(f"{out_path}/state").select("index_name", "_id", "write_id", "body")
@@ -53,7 +53,7 @@ def doc_append(spark: SparkSession, tables_dir: str, out_path: str | None = None
     appends it: (write_id, index_name, _id, body). Each send gets fresh ids."""
     out_path = out_path or new_work_path(spark, "doc_append")
     send_id = send_id or docs.new_send_id()
-    w = writes(spark, tables_dir).where(F.col("doc_id").isNull())
+    w = _writes(spark, tables_dir).where(F.col("doc_id").isNull())
     valid, _ = docs.split_valid_writes(w, require_id=False)
     appended = valid.select(
         "write_id", "index_name", docs.generated_id(F.lit(send_id), F.col("write_id")).alias("_id"), "body"
@@ -69,7 +69,7 @@ def doc_route(
     as written; writes without a string value are quarantined: (write_id, target_index, body)."""
     out_path = out_path or new_work_path(spark, "doc_route")
     field = docs.template_field(template)
-    media = docs.with_object(writes(spark, tables_dir).where(F.col("index_name") == "media"))
+    media = docs.with_object(_writes(spark, tables_dir).where(F.col("index_name") == "media"))
     media = media.where(F.col("doc").isNotNull()).withColumn("route", J.string_field(F.col("doc"), field))
     routed = media.where(F.col("route").isNotNull()).select(
         "write_id", docs.route_template(template, F.col("route")).alias("target_index"), "body"
@@ -96,7 +96,7 @@ def export_index_csv(
     field name in code-point order, and returns the CSV read back."""
     fields = sorted(fields or MEDIA_FIELDS)
     out_path = out_path or new_work_path(spark, "export_index_csv")
-    current = docs.index_state(writes(spark, tables_dir)).where(F.col("index_name") == F.lit(index))
+    current = docs.index_state(_writes(spark, tables_dir)).where(F.col("index_name") == F.lit(index))
     flat = docs.flatten_fields(current, fields)
     files.write_csv_append(flat, out_path)
     schema = ", ".join(f"f{i} string" for i in range(len(fields)))
@@ -125,13 +125,13 @@ SELECT {", ".join(_text_field_sql(f) for f in MEDIA_FIELDS)} FROM cur
 def scan_index_json(spark: SparkSession, tables_dir: str, index: str = "trips") -> DataFrame:
     """One index's current documents as (_id, json); an index without valid writes reads
     as an empty table with the same columns."""
-    current = docs.index_state(writes(spark, tables_dir)).where(F.col("index_name") == F.lit(index))
+    current = docs.index_state(_writes(spark, tables_dir)).where(F.col("index_name") == F.lit(index))
     return current.select("_id", F.col("body").alias("json"))
 
 
 def filter_term(spark: SparkSession, tables_dir: str, term: str = "t000-0000001") -> DataFrame:
     """Current documents whose id equals ``term`` exactly: (index_name, _id, body)."""
-    state, _ = docs.upsert_state(writes(spark, tables_dir))
+    state, _ = docs.upsert_state(_writes(spark, tables_dir))
     return state.where(F.col("_id") == F.lit(term)).select("index_name", "_id", "body")
 
 
@@ -141,7 +141,7 @@ FILTER_TERM_SQL = f"SELECT index_name, _id, body FROM ({_UPSERT_STATE_SQL}) WHER
 def filter_text(spark: SparkSession, tables_dir: str, term: str = "field") -> DataFrame:
     """Current documents holding ``term`` as a whole word in a top-level string value,
     ignoring case: (index_name, _id, body)."""
-    state, _ = docs.upsert_state(writes(spark, tables_dir))
+    state, _ = docs.upsert_state(_writes(spark, tables_dir))
     parsed = docs.with_object(state)
     return parsed.where(docs.holds_word(F.col("doc"), term)).select("index_name", "_id", "body")
 
@@ -150,7 +150,7 @@ def write_kv_text(spark: SparkSession, tables_dir: str, index: str = "metrics",
     """Current documents of one index written as ``_id<TAB>body`` text lines; the lines
     read back: (line)."""
     out_path = out_path or new_work_path(spark, "write_kv_text")
-    state, _ = docs.upsert_state(writes(spark, tables_dir))
+    state, _ = docs.upsert_state(_writes(spark, tables_dir))
     files.write_kv_text(state.where(F.col("index_name") == F.lit(index)), "_id", "body", out_path)
     return spark.read.option("lineSep", "\n").text(out_path).withColumnRenamed("value", "line")
 
@@ -199,7 +199,7 @@ def stamp_ids(df: DataFrame, ts_col: str, key_col: str, datacenter: int = 1) ->
 
 def assign_ids(spark: SparkSession, tables_dir: str, datacenter: int = 1) -> DataFrame:
     """Every index write with its 64-bit id: (write_id, id)."""
-    return stamp_ids(writes(spark, tables_dir).select("write_id", "written_at"), "written_at", "write_id", datacenter).select(
+    return stamp_ids(_writes(spark, tables_dir).select("write_id", "written_at"), "written_at", "write_id", datacenter).select(
         "write_id", "id"
     )
 

@@ -36,7 +36,7 @@ def landing_hour(path_col: str = "file_path"):
     return F.when(h != "", h.cast("int"))
 
 
-def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "log_lines")
 
 
@@ -50,7 +50,7 @@ _DUCKDB_TOKENS = (
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every space-separated token over all landed log lines, case-sensitive: (word, count)."""
-    return text_ops.word_count(spread(log_lines(spark, tables_dir).select("line")))
+    return text_ops.word_count(spread(_log_lines(spark, tables_dir).select("line")))
 
 
 WORD_COUNT_SQL = f"""
@@ -76,7 +76,7 @@ SELECT rank::INTEGER AS rank, word, count FROM (
 
 def log_word_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts per landing day taken from the dated folders: (day, word, count)."""
-    lines = log_lines(spark, tables_dir).select(landing_day().alias("day"), "line").where(F.col("day").isNotNull())
+    lines = _log_lines(spark, tables_dir).select(landing_day().alias("day"), "line").where(F.col("day").isNotNull())
     return text_ops.word_count(spread(lines), by=["day"])
 
 
@@ -94,7 +94,7 @@ GROUP BY day, word
 
 def log_lines_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and distinct files per dated landing folder hour: (day, hour, lines, files)."""
-    df = log_lines(spark, tables_dir).select(
+    df = _log_lines(spark, tables_dir).select(
         landing_day().alias("day"), landing_hour().alias("hour"), "file_path"
     )
     df = df.where(F.col("day").isNotNull() & F.col("hour").isNotNull())
@@ -119,7 +119,7 @@ GROUP BY day, hour
 
 def count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of landed log lines, empty and repeated lines included: (rows)."""
-    return log_lines(spark, tables_dir).agg(F.count(F.lit(1)).alias("rows"))
+    return _log_lines(spark, tables_dir).agg(F.count(F.lit(1)).alias("rows"))
 
 
 COUNT_ROWS_SQL = "SELECT count(*)::BIGINT AS rows FROM log_lines"
@@ -129,7 +129,7 @@ def rebalance(spark: SparkSession, tables_dir: str, partitions: int = 5) -> Data
     """The log lines spread round-robin over exactly ``partitions`` partitions, rows unchanged."""
     if partitions < 1:
         raise ValueError("partitions must be at least 1")
-    return log_lines(spark, tables_dir).select("file_path", "line").repartition(partitions)
+    return _log_lines(spark, tables_dir).select("file_path", "line").repartition(partitions)
 
 
 REBALANCE_SQL = "SELECT file_path, line FROM log_lines"
@@ -137,4 +137,4 @@ REBALANCE_SQL = "SELECT file_path, line FROM log_lines"
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct tokens of all log lines (HyperLogLog++, 1% standard error)."""
-    return text_ops.approx_distinct_tokens(spread(log_lines(spark, tables_dir).select("line")), relative_sd=0.01)
+    return text_ops.approx_distinct_tokens(spread(_log_lines(spark, tables_dir).select("line")), relative_sd=0.01)

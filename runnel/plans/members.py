@@ -18,7 +18,7 @@ _VALID = "json_valid(body) AND json_type(body) = 'OBJECT'"
 _USERS_SQL = f"SELECT DISTINCT oid, body FROM member_docs WHERE collection = 'users' AND {_VALID}"
 
 
-def member_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _member_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "member_docs")
 
 
@@ -30,7 +30,7 @@ def collection_objects(docs: DataFrame, collection: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The export without duplicate documents: one row per distinct (oid, collection, body)."""
-    return member_docs(spark, tables_dir).select("oid", "collection", "body").distinct()
+    return _member_docs(spark, tables_dir).select("oid", "collection", "body").distinct()
 
 
 DISTINCT_ROWS_SQL = "SELECT DISTINCT oid, collection, body FROM member_docs"
@@ -71,7 +71,7 @@ def export_member_docs(spark: SparkSession, tables_dir: str, name: str = "ORLA",
         "source": tables_dir,
     }
     validate_export_options(options)
-    return export_matching(spark, member_docs(spark, tables_dir), options).select("oid", "name", "body")
+    return export_matching(spark, _member_docs(spark, tables_dir), options).select("oid", "name", "body")
 
 
 EXPORT_MEMBER_DOCS_SQL = f"""
@@ -86,7 +86,7 @@ def member_role_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     Role documents are few next to users; they are broadcast only after a row count
     check, otherwise the join shuffles (and adaptive execution splits a hot role code).
     """
-    docs = member_docs(spark, tables_dir)
+    docs = _member_docs(spark, tables_dir)
     users = collection_objects(docs, "users")
     roles = collection_objects(docs, "roles").select(
         J.string_field(F.col("doc"), "code").alias("code"), J.string_field(F.col("doc"), "title").alias("title")
@@ -114,7 +114,7 @@ SELECT u.oid, coalesce(t.titles, []::VARCHAR[]) AS role_titles FROM u LEFT JOIN
 
 def parse_timestamp(spark: SparkSession, tables_dir: str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
     """Users' creation time read with ``pattern`` as UTC; other forms give null: (oid, created)."""
-    users = collection_objects(member_docs(spark, tables_dir), "users")
+    users = collection_objects(_member_docs(spark, tables_dir), "users")
     created = J.string_field(F.col("doc"), "created")
     return users.select("oid", F.try_to_timestamp(created, F.lit(pattern)).alias("created"))
 
@@ -129,7 +129,7 @@ FROM ({_USERS_SQL})
 def intersect_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names present both among database accounts and among user documents: (name)."""
     accounts = read_table(spark, tables_dir, "db_accounts").select("name")
-    users = member_docs(spark, tables_dir).where(F.col("collection") == "users")
+    users = _member_docs(spark, tables_dir).where(F.col("collection") == "users")
     names = users.select(J.string_field(J.parse_object(F.col("body")), "name").alias("name"))
     return rel.intersect_values(accounts, names)
 

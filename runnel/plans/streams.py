@@ -19,7 +19,7 @@ from runnel.streaming.sources import file_stream, log_feed_stream
 TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
 
-def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_stream(spark, table_path(tables_dir, "topic_records"))
 
 
@@ -33,7 +33,7 @@ def _run(df: DataFrame, job: str, mode: str = "append") -> tuple[DataFrame, str]
 def topic_relay(spark: SparkSession, tables_dir: str, suffix: str = "_of_spark") -> DataFrame:
     """Every record relayed to ``<topic><suffix>`` with a suffixed value and no key, as the
     sink holds it after the stream has caught up: (topic, value, key)."""
-    out, _ = _run(jobs.relay(topic_stream(spark, tables_dir), suffix), "topic_relay")
+    out, _ = _run(jobs.relay(_topic_stream(spark, tables_dir), suffix), "topic_relay")
     return out.select("topic", "value", "key")
 
 
@@ -48,7 +48,7 @@ FROM topic_records
 def stream_dedup_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records with redelivered copies dropped, keyed by (topic, partition, offset), state
     bounded by a one-hour watermark: the seven broker columns."""
-    deduped = jobs.drop_redelivered(topic_stream(spark, tables_dir), ["topic", "partition", "offset"], "timestamp", "1 hour")
+    deduped = jobs.drop_redelivered(_topic_stream(spark, tables_dir), ["topic", "partition", "offset"], "timestamp", "1 hour")
     out, _ = _run(deduped, "stream_dedup_redelivered")
     return out.select(*TOPIC_COLUMNS)
 
@@ -59,7 +59,7 @@ STREAM_DEDUP_REDELIVERED_SQL = 'SELECT DISTINCT key, value, topic, "partition",
 def stream_late_records(spark: SparkSession, tables_dir: str, threshold_seconds: int = 600) -> DataFrame:
     """Records whose JSON event time lags the broker timestamp by more than the threshold:
     (topic, partition, offset, event_time, record_time, lag_seconds)."""
-    out, _ = _run(jobs.late_records(topic_stream(spark, tables_dir), threshold_seconds), "stream_late_records")
+    out, _ = _run(jobs.late_records(_topic_stream(spark, tables_dir), threshold_seconds), "stream_late_records")
     return out.select("topic", "partition", "offset", "event_time", "record_time", "lag_seconds")
 
 
@@ -82,7 +82,7 @@ def stream_batch_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     def apply(batch: DataFrame, batch_id: int) -> None:
         writer(jobs.tag_batch_time(batch), batch_id)
 
-    jobs.run_available(topic_stream(spark, tables_dir), None, f"{base}/checkpoint", foreach_batch=apply)
+    jobs.run_available(_topic_stream(spark, tables_dir), None, f"{base}/checkpoint", foreach_batch=apply)
     return spark.read.parquet(f"{base}/out").select("topic", "partition", "offset", "batch_time")
 
 
@@ -111,7 +111,7 @@ def stream_json_index(spark: SparkSession, tables_dir: str, topic: str = "trip-u
     its winners, so replays change nothing; other values are quarantined:
     (id, departure, arrival, reason, participants, ts)."""
     base = new_work_path(spark, "stream_json_index")
-    stream = topic_stream(spark, tables_dir).where(F.col("topic") == F.lit(topic))
+    stream = _topic_stream(spark, tables_dir).where(F.col("topic") == F.lit(topic))
     writer = jobs.upsert_deltas_writer(f"{base}/index", f"{base}/quarantine", parse_trip)
     jobs.run_available(stream, None, f"{base}/checkpoint", foreach_batch=writer)
     return jobs.current_documents(spark, f"{base}/index").select("id", "departure", "arrival", "reason", "participants", "ts")
@@ -193,7 +193,7 @@ def stream_progress(spark: SparkSession, tables_dir: str, show_rows: int = 5) ->
     per-batch progress figures: (batch_id, input_rows, rows_per_second, trigger_ms,
     observed_rows, value_bytes)."""
     base = new_work_path(spark, "stream_progress")
-    observed = topic_stream(spark, tables_dir).observe(
+    observed = _topic_stream(spark, tables_dir).observe(
         "batch_metrics", F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("value_bytes")
     )
     writer = jobs.idempotent_batch_writer(f"{base}/out")

@@ -21,7 +21,7 @@ from runnel.sources.tables import read_table, table_path
 JSON_TOPICS = ["trip-updates", "crew-notes", "gate-alerts"]
 
 
-def records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "topic_records")
 
 
@@ -60,7 +60,7 @@ def collect_sorted(df: DataFrame, key: str, value: str, alias: str) -> DataFrame
 
 def group_collect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every offset recorded under each message key, ascending, copies kept: (key, offsets)."""
-    df = records(spark, tables_dir).select(key_text().alias("key"), "offset")
+    df = _records(spark, tables_dir).select(key_text().alias("key"), "offset")
     return collect_sorted(df, "key", "offset", "offsets")
 
 
@@ -85,7 +85,7 @@ def route_by_prefix(
     reason. (topic, partition, offset, key, target_partition)."""
     if partitions < 2:
         raise ValueError("routing needs at least 2 partitions")
-    routed = route(records(spark, tables_dir).select("topic", "partition", "offset", key_text().alias("key")), partitions, reserved)
+    routed = route(_records(spark, tables_dir).select("topic", "partition", "offset", key_text().alias("key")), partitions, reserved)
     rejects_path = rejects_path or new_work_path(spark, "route_by_prefix_rejects")
     routed.where(F.col("reject_reason").isNotNull()).drop("target_partition").write.mode("errorifexists").parquet(rejects_path)
     return routed.where(F.col("reject_reason").isNull()).select("topic", "partition", "offset", "key", "target_partition")
@@ -107,7 +107,7 @@ ROUTE_BY_PREFIX_SQL = f"SELECT * FROM ({_ROUTE_SQL}) WHERE target_partition IS N
 def hot_key_report(spark: SparkSession, tables_dir: str, partitions: int = 5) -> DataFrame:
     """Records per target partition under prefix routing, rejected rows as one null group,
     with each group's share of all rows: (target_partition, records, share)."""
-    routed = route(records(spark, tables_dir).select(key_text().alias("key")), partitions)
+    routed = route(_records(spark, tables_dir).select(key_text().alias("key")), partitions)
     counts = routed.groupBy("target_partition").agg(F.count(F.lit(1)).alias("records"))
     total = F.sum("records").over(Window.partitionBy(F.lit(0)))
     return counts.select("target_partition", "records", (F.col("records") / total).alias("share"))
@@ -151,7 +151,7 @@ def publish_topics(
     """Every audit message, copies included, sent without a key to each target topic;
     returns what the file sink holds afterwards: (topic, value, key)."""
     topics = topics or AUDIT_TARGETS
-    audit = records(spark, tables_dir).where((F.col("topic") == "audit-trail") & F.col("value").isNotNull())
+    audit = _records(spark, tables_dir).where((F.col("topic") == "audit-trail") & F.col("value").isNotNull())
     out = fan_out(audit.select("value"), topics)
     path = path or new_work_path(spark, "publish_topics")
     publish(out, sink_format, path)
@@ -181,7 +181,7 @@ def parse_trip_fields(df: DataFrame) -> DataFrame:
 def parse_json_fields(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Typed fields of trip, crew and gate records: (topic, partition, offset, airport,
     departure, arrival, reason, participants, ts); other values are quarantined."""
-    chosen = records(spark, tables_dir).where(F.col("topic").isin(JSON_TOPICS))
+    chosen = _records(spark, tables_dir).where(F.col("topic").isin(JSON_TOPICS))
     parsed = parse_trip_fields(spread(chosen.select("topic", "partition", "offset", "value")))
     quarantine = quarantine or new_work_path(spark, "parse_json_fields_quarantine")
     parsed.where(F.col("doc").isNull()).select("topic", "partition", "offset", "value").write.mode("errorifexists").parquet(quarantine)
@@ -209,7 +209,7 @@ QUANTILES = [0.5, 0.9, 0.99]
 def approx_value_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Estimated message-size quantiles (0.5, 0.9, 0.99) in bytes over non-null values,
     copies included; rank error at most N/accuracy: (quantile, value_bytes)."""
-    sizes = records(spark, tables_dir).where(F.col("value").isNotNull()).select(F.octet_length("value").alias("n"))
+    sizes = _records(spark, tables_dir).where(F.col("value").isNotNull()).select(F.octet_length("value").alias("n"))
     q = sizes.agg(F.percentile_approx("n", QUANTILES, accuracy).alias("q"))
     probs = F.array(*[F.lit(p) for p in QUANTILES])
     return q.select(F.inline(F.arrays_zip(probs.alias("quantile"), F.col("q").cast("array<bigint>").alias("value_bytes"))))

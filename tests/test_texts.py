@@ -19,3 +19,12 @@ def test_lines_like_a_text_reader(spark):
 def test_document_word_count_matches_sql(spark, sf01, odd):
     for d in (sf01, odd):
         assert_same(texts.document_word_count(spark, d), d, texts.DOCUMENT_WORD_COUNT_SQL)
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch):
+    from runnel.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"word_count", "doc_upsert", "identity_components", "topic_relay"} <= set(jobs)
+    assert main(["count_rows", sf001, scratch + "/out"]) == 0
+    assert spark.read.parquet(scratch + "/out").first().rows == spark.read.parquet(f"{sf001}/log_lines.parquet").count()
