@@ -1,6 +1,6 @@
 """Run one job from the command line or ``spark-submit``.
 
-    spark-submit --py-files runnel.zip -m runnel word_count /data/tables /data/out/word_count
+    spark-submit --py-files runnel.zip runnel/__main__.py word_count /data/tables /data/out/wc
     python -m runnel --list
 
 A job is any function in ``runnel.plans`` taking ``(spark, tables_dir)``. Its result is
