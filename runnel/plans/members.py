@@ -121,7 +121,7 @@ def parse_timestamp(spark: SparkSession, tables_dir: str, pattern: str = "yyyy-M
 
 PARSE_TIMESTAMP_SQL = f"""
 SELECT oid, CASE WHEN json_type(body, '$.created') = 'VARCHAR'
-                 THEN try_strptime(body->>'$.created', '%Y-%m-%d %H:%M:%S') END AS created
+                 THEN timezone('UTC', try_strptime(body->>'$.created', '%Y-%m-%d %H:%M:%S')) END AS created
 FROM ({_USERS_SQL})
 """
 

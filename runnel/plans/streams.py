@@ -228,7 +228,8 @@ def sliding_window_counts(records: DataFrame) -> DataFrame:
 STREAM_SLIDING_WINDOW_SQL = """
 WITH b AS (SELECT topic, floor(epoch_us("timestamp") / 600000000)::BIGINT AS slot FROM topic_records),
 w AS (SELECT topic, slot - k AS s FROM b, (VALUES (0), (1)) AS ks(k))
-SELECT make_timestamp(s * 600000000) AS window_start, make_timestamp(s * 600000000 + 1200000000) AS window_end,
+SELECT timezone('UTC', make_timestamp(s * 600000000)) AS window_start,
+       timezone('UTC', make_timestamp(s * 600000000 + 1200000000)) AS window_end,
        topic, count(*)::BIGINT AS records
 FROM w GROUP BY s, topic
 """
@@ -250,7 +251,8 @@ tok AS (SELECT t, unnest(CASE WHEN line <> '' AND rtrim(line, {_WS}) = '' THEN [
                               ELSE regexp_split_to_array(rtrim(line, {_WS}), '[ \\t\\n\\x0B\\f\\r]') END) AS word
         FROM l WHERE t IS NOT NULL),
 w AS (SELECT floor(epoch_us(t) / 1000000)::BIGINT - k AS s, word FROM tok, (VALUES (0), (1), (2), (3), (4)) AS ks(k))
-SELECT make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 5) * 1000000) AS window_end,
+SELECT timezone('UTC', make_timestamp(s * 1000000)) AS window_start,
+       timezone('UTC', make_timestamp((s + 5) * 1000000)) AS window_end,
        word, count(*)::BIGINT AS count
 FROM w GROUP BY s, word
 """
