@@ -116,15 +116,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = both.checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
-        offered = both.join(labels, both["a"] == labels["id"]).select(F.col("b").alias("id"), "label")
-        best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
+        own = labels.select("id", "label", F.lit(True).alias("own"))
+        offered = both.join(labels, both["a"] == labels["id"]).select(F.col("b").alias("id"), "label", F.lit(False).alias("own"))
+        # the smallest label seen by each node, keeping its previous label alongside
+        best = own.unionByName(offered).groupBy("id").agg(
+            F.min("label").alias("label"), F.max(F.when(F.col("own"), F.col("label"))).alias("old")
+        )
         parent = best.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        jumped = best.join(parent, best["label"] == parent["pid"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
+        nxt = (
+            best.join(parent, best["label"] == parent["pid"], "left")
+            .select("id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"), "old")
+            .withColumn("moved", F.col("label") != F.col("old"))
+            .checkpoint()
         )
-        # one materialisation per round: new labels with a flag for those that moved
-        previous = labels.select("id", F.col("label").alias("old"))
-        nxt = jumped.join(previous, "id").select("id", "label", (F.col("label") != F.col("old")).alias("moved")).checkpoint()
         labels = nxt.select("id", "label")
         if nxt.where("moved").isEmpty():
             return labels
