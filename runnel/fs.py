@@ -26,6 +26,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString()
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside ``path``; empty when it does not exist."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write into ``folder`` completed (its success marker exists)."""
     return path_exists(spark, f"{folder}/_SUCCESS")

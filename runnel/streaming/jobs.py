@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from runnel.fs import committed
+from runnel.fs import child_names, committed
 from runnel.functions import json as J
 from runnel.functions.text import split_whitespace
 
@@ -168,20 +168,62 @@ def upsert_deltas_writer(
         folder = f"{index_path}/batch_id={batch_id}"
         if committed(spark, folder):
             return
-        parsed = parse(batch)
-        parsed.where(F.col("id").isNull()).drop("id").write.mode("append").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        docs = parsed.where(F.col("id").isNotNull())
-        winners = docs.groupBy("id").agg(F.max(F.struct("_order", "_doc")).alias("w")).select("id", "w._order", "w._doc")
-        winners.write.mode("append").parquet(folder)
+        # the parsed batch feeds two writes; keep it so the batch is parsed once
+        parsed = parse(batch).persist()
+        try:
+            parsed.where(F.col("id").isNull()).drop("id").write.mode("append").parquet(
+                f"{quarantine_path}/batch_id={batch_id}"
+            )
+            docs = parsed.where(F.col("id").isNotNull())
+            winners = docs.groupBy("id").agg(F.max(F.struct("_order", "_doc")).alias("w")).select("id", "w._order", "w._doc")
+            winners.write.mode("append").parquet(folder)
+        finally:
+            parsed.unpersist()
 
     return write
 
 
-def current_documents(spark: SparkSession, index_path: str) -> DataFrame:
-    """Winner per id over every committed delta of an index."""
-    deltas = spark.read.parquet(index_path)
-    latest = deltas.groupBy("id").agg(F.max(F.struct("_order", "_doc")).alias("w"))
-    return latest.select("id", "w._doc.*")
+def _latest_compaction(spark: SparkSession, compacted_root: str | None) -> tuple[str | None, int]:
+    if not compacted_root:
+        return None, -1
+    done = [
+        int(name.split("=", 1)[1])
+        for name in child_names(spark, compacted_root)
+        if name.startswith("upto=") and committed(spark, f"{compacted_root}/{name}")
+    ]
+    if not done:
+        return None, -1
+    upto = max(done)
+    return f"{compacted_root}/upto={upto}", upto
+
+
+def _winners(spark: SparkSession, index_path: str, compacted_root: str | None) -> tuple[DataFrame, int]:
+    base, upto = _latest_compaction(spark, compacted_root)
+    deltas = spark.read.parquet(index_path).where(F.col("batch_id") > F.lit(upto))
+    newest = deltas.agg(F.max("batch_id")).first()[0]
+    rows = deltas.select("id", "_order", "_doc")
+    if base is not None:
+        rows = spark.read.parquet(base).select("id", "_order", "_doc").unionByName(rows)
+    latest = rows.groupBy("id").agg(F.max(F.struct("_order", "_doc")).alias("w")).select("id", "w._order", "w._doc")
+    return latest, max(upto, newest if newest is not None else -1)
+
+
+def current_documents(spark: SparkSession, index_path: str, compacted_root: str | None = None) -> DataFrame:
+    """Winner per id over the newest compaction and every committed delta after it."""
+    latest, _ = _winners(spark, index_path, compacted_root)
+    return latest.select("id", "_doc.*")
+
+
+def compact_documents(spark: SparkSession, index_path: str, compacted_root: str) -> str:
+    """Writes the current winners as a new compaction ``upto=<newest batch id>`` and
+    returns its path. Readers then scan it plus only the later deltas, so reading the
+    index stays proportional to its size, not to its history. Earlier compactions and
+    deltas stay in place."""
+    latest, upto = _winners(spark, index_path, compacted_root)
+    target = f"{compacted_root}/upto={upto}"
+    if not committed(spark, target):
+        latest.write.mode("errorifexists").parquet(target)
+    return target
 
 
 def progress_table(spark: SparkSession, query: StreamingQuery) -> DataFrame:

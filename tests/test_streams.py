@@ -100,3 +100,27 @@ def test_drain_finishes_received_records(spark, sf001, scratch):
     jobs.drain(query)
     assert not query.isActive
     assert spark.read.parquet(f"{scratch}/out").count() == 2 * log.count()
+
+
+def test_compaction_keeps_the_current_documents(spark, sf01, scratch):
+    from runnel.plans.streams import parse_trip
+
+    log = spark.read.parquet(f"{sf01}/topic_records.parquet").where(F.col("topic") == "trip-updates")
+    log.where(F.col("offset") < 4000300).write.parquet(f"{scratch}/in/a")
+    index, quarantine, ck, compacted = f"{scratch}/index", f"{scratch}/q", f"{scratch}/ck", f"{scratch}/compacted"
+    writer = jobs.upsert_deltas_writer(index, quarantine, parse_trip)
+
+    def run() -> None:
+        jobs.run_available(spark.readStream.schema(log.schema).parquet(f"{scratch}/in/*"), None, ck, foreach_batch=writer)
+
+    run()
+    first = jobs.compact_documents(spark, index, compacted)
+    assert first.endswith("upto=0")
+    log.where(F.col("offset") >= 4000300).write.parquet(f"{scratch}/in/b")
+    run()
+    plain = jobs.current_documents(spark, index)
+    with_base = jobs.current_documents(spark, index, compacted)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, with_base.collect()))
+    second = jobs.compact_documents(spark, index, compacted)
+    assert second.endswith("upto=1")
+    assert sorted(map(tuple, jobs.current_documents(spark, index, compacted).collect())) == sorted(map(tuple, plain.collect()))
