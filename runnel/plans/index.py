@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from runnel.functions import json as J
 from runnel.operators import documents as docs
 from runnel.operators.parallel import spread
-from runnel.session import new_work_path
+from runnel.session import ensure_checkpoint_dir, new_work_path
 from runnel.sinks import files
 from runnel.sources.tables import read_table
 
@@ -129,6 +129,19 @@ def scan_index_json(spark: SparkSession, tables_dir: str, index: str = "trips")
     return current.select("_id", F.col("body").alias("json"))
 
 
+def scan_index_table(spark: SparkSession, tables_dir: str, index: str = "airports") -> DataFrame:
+    """One index's current documents as a table: ``_id`` plus one column per field name
+    found in any of them, in code-point order; a field a document lacks is null. Strings
+    keep their text, other values their JSON text."""
+    current = docs.index_state(_writes(spark, tables_dir)).where(F.col("index_name") == F.lit(index))
+    # the documents are read twice (field names, then values): save them once
+    ensure_checkpoint_dir(spark)
+    current = current.select("_id", "body").checkpoint()
+    fields = docs.field_names(current)
+    flat = current.select("_id", J.parse_object(F.col("body")).alias("doc"))
+    return flat.select("_id", *[J.text_field(F.col("doc"), f).alias(f) for f in fields])
+
+
 def filter_term(spark: SparkSession, tables_dir: str, term: str = "t000-0000001") -> DataFrame:
     """Current documents whose id equals ``term`` exactly: (index_name, _id, body)."""
     state, _ = docs.upsert_state(_writes(spark, tables_dir))

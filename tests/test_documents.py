@@ -150,3 +150,32 @@ def test_connector_options_checked_first(spark):
         connectors.read_collection(spark, "", "db", "users")
     with pytest.raises(ValueError):
         connectors.write_index(spark.range(1), "", "idx")
+
+
+def test_scan_index_table_brute_force(spark, sf01, odd):
+    import json as pyjson
+
+    for d in (sf01, odd):
+        got = index.scan_index_table(spark, d)
+        rows = spark.read.parquet(f"{d}/index_writes.parquet").where("index_name = 'airports'").orderBy("write_id").collect()
+        current = {}
+        for r in rows:
+            try:
+                body = pyjson.loads(r.body)
+            except ValueError:
+                continue
+            if not isinstance(body, dict):
+                continue
+            current[r.doc_id if r.doc_id is not None else ("auto", r.write_id)] = body
+        fields = sorted({k for b in current.values() for k in b}, key=lambda k: k.encode())
+        assert got.columns == ["_id", *fields]
+        assert got.count() == len(current)
+        keyed = {r._id: r for r in got.collect()}
+        for key, body in current.items():
+            if isinstance(key, tuple):
+                continue
+            row = keyed[key]
+            for f in fields:
+                v = body.get(f)
+                expect = None if v is None else (v if isinstance(v, str) else pyjson.dumps(v, separators=(",", ":")))
+                assert row[f] == expect, (key, f)
