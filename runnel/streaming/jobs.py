@@ -9,7 +9,6 @@ its last committed batch ended, and sinks only see each batch once.
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runnel.fs import child_names, committed
 from runnel.functions import json as J
-from runnel.functions.text import split_whitespace
+from runnel.functions.text import concat_suffix, split_whitespace
 
 # ---- runners ---------------------------------------------------------------------------
 
@@ -75,7 +74,7 @@ def relay(records: DataFrame, suffix: str = "_of_spark") -> DataFrame:
     stays null."""
     tail = F.encode(F.lit(suffix), "UTF-8")
     return records.select(
-        F.concat(F.col("topic"), F.lit(suffix)).alias("topic"),
+        concat_suffix("topic", suffix).alias("topic"),
         F.when(F.col("value").isNotNull(), F.concat(F.col("value"), tail)).alias("value"),
         F.lit(None).cast("binary").alias("key"),
     )
@@ -245,10 +244,3 @@ def progress_table(spark: SparkSession, query: StreamingQuery) -> DataFrame:
     schema = "batch_id bigint, input_rows bigint, rows_per_second double, trigger_ms bigint, observed_rows bigint, value_bytes bigint"
     return spark.createDataFrame(rows, schema)
 
-
-def new_checkpoint(base: str) -> str:
-    return f"{base}/checkpoint-{uuid.uuid4().hex}"
-
-
-def offsets_json(d: dict) -> str:
-    return json.dumps(d, sort_keys=True)
