@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runnel.fs import child_names
 from runnel.functions import json as J
 from runnel.session import new_work_path
 from runnel.sources.tables import read_table, table_path
@@ -152,22 +153,21 @@ def replay_by_day(spark: SparkSession, df: DataFrame, ts_col: str, base: str) ->
     as its own files and taken by one trigger. Returns the rows with their ``batch_id``.
 
     The input is read once and written partitioned by day; staging a day then reads only
-    that day's partition. The list of days is read to the driver; it is bounded by the
-    calendar, not the data.
+    that day's folder. The days are the folder names, so listing them reads no data; their
+    number is bounded by the calendar.
     """
     prepared = f"{base}/prepared"
     df.withColumn("_day", F.date_format(F.col(ts_col), "yyyy-MM-dd")).write.mode("errorifexists").partitionBy(
         "_day"
     ).parquet(prepared)
-    by_day = spark.read.parquet(prepared)
-    days = [r[0] for r in by_day.select("_day").distinct().orderBy("_day").collect()]
+    days = sorted(name.split("=", 1)[1] for name in child_names(spark, prepared) if name.startswith("_day="))
     stage = f"{base}/stage"
     schema = df.schema
     df.limit(0).write.mode("errorifexists").parquet(stage)
     stream = spark.readStream.schema(schema).parquet(stage)
     writer = jobs.idempotent_batch_writer(f"{base}/out")
     for d in days:
-        by_day.where(F.col("_day") == F.lit(d)).select(*df.columns).write.mode("append").parquet(stage)
+        spark.read.schema(schema).parquet(f"{prepared}/_day={d}").write.mode("append").parquet(stage)
         jobs.run_available(stream, None, f"{base}/checkpoint", foreach_batch=writer)
     return spark.read.parquet(f"{base}/out")
 
