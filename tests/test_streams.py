@@ -124,3 +124,18 @@ def test_compaction_keeps_the_current_documents(spark, sf01, scratch):
     second = jobs.compact_documents(spark, index, compacted)
     assert second.endswith("upto=1")
     assert sorted(map(tuple, jobs.current_documents(spark, index, compacted).collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_batch_times_are_shared_and_never_go_back(spark, sf01, scratch):
+    log = spark.read.parquet(f"{sf01}/topic_records.parquet")
+    for i, (lo, hi) in enumerate([(0, 4000100), (4000100, 4000300), (4000300, 10**9)]):
+        log.where((F.col("offset") >= lo) & (F.col("offset") < hi)).write.parquet(f"{scratch}/in/{i}")
+    stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in/*")
+    writer = jobs.idempotent_batch_writer(f"{scratch}/out")
+    jobs.run_available(stream, None, f"{scratch}/ck", foreach_batch=lambda b, i: writer(jobs.tag_batch_time(b), i))
+    out = spark.read.parquet(f"{scratch}/out")
+    assert out.count() == log.count()
+    per_batch = out.groupBy("batch_id").agg(F.countDistinct("batch_time").alias("n"), F.min("batch_time").alias("t"))
+    rows = sorted(per_batch.collect(), key=lambda r: r.batch_id)
+    assert len(rows) >= 2 and all(r.n == 1 for r in rows)
+    assert [r.t for r in rows] == sorted(r.t for r in rows)
