@@ -47,6 +47,24 @@ def run_available(
     return query
 
 
+def start_every(
+    df: DataFrame,
+    sink_path: str | None,
+    checkpoint: str,
+    interval: str = "500 milliseconds",
+    fmt: str = "parquet",
+    mode: str = "append",
+    foreach_batch: Callable[[DataFrame, int], None] | None = None,
+) -> StreamingQuery:
+    """Starts a query that runs a micro-batch every ``interval`` (batches with no new data
+    are skipped) and returns it; stop it with :func:`drain`."""
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(processingTime=interval)
+    if foreach_batch is not None:
+        return writer.foreachBatch(foreach_batch).start()
+    writer = writer.format(fmt)
+    return writer.start(sink_path) if sink_path is not None else writer.start()
+
+
 def drain(query: StreamingQuery) -> None:
     """Finishes the records a running query has received, then stops it."""
     query.processAllAvailable()

@@ -89,13 +89,7 @@ def test_drain_finishes_received_records(spark, sf001, scratch):
     log = spark.read.parquet(f"{sf001}/topic_records.parquet")
     log.write.parquet(f"{scratch}/in/a")
     stream = spark.readStream.schema(log.schema).parquet(f"{scratch}/in/*")
-    query = (
-        jobs.relay(stream)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{scratch}/ck")
-        .trigger(processingTime="200 milliseconds")
-        .start(f"{scratch}/out")
-    )
+    query = jobs.start_every(jobs.relay(stream), f"{scratch}/out", f"{scratch}/ck", "200 milliseconds")
     log.write.parquet(f"{scratch}/in/b")
     jobs.drain(query)
     assert not query.isActive
