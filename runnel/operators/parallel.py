@@ -12,7 +12,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Large inputs already arrive in many splits, so on a cluster this adds no shuffle;
     small inputs feeding parsing, tokenising or Python steps get every core instead of one.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect): leave the plan as it is
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
