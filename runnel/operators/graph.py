@@ -59,7 +59,7 @@ def resolve_paths(edges: DataFrame, paths: list[list[str]]) -> DataFrame:
     return result.distinct()
 
 
-def reachable(edges: DataFrame, start_kind: str, max_rounds: int = 1000) -> DataFrame:
+def reachable(edges: DataFrame, start_kind: str) -> DataFrame:
     """Every node reachable along directed edges from each ``start_kind`` node, with the
     fewest hops: (start, kind, value, hops). The start node itself is not listed.
 
@@ -80,7 +80,7 @@ def reachable(edges: DataFrame, start_kind: str, max_rounds: int = 1000) -> Data
         .checkpoint()
     )
     reached = frontier
-    for _ in range(max_rounds):
+    while True:
         nxt = (
             frontier.join(step, (frontier["kind"] == step["src_kind"]) & (frontier["value"] == step["src_value"]))
             .select(
@@ -98,38 +98,60 @@ def reachable(edges: DataFrame, start_kind: str, max_rounds: int = 1000) -> Data
             return reached
         reached = reached.unionByName(nxt).checkpoint()
         frontier = nxt
-    raise RuntimeError(f"reachability did not converge in {max_rounds} rounds")
 
 
 def node_id(kind, value):
     return F.concat(kind, F.lit(":"), value)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Component label of every node: the smallest node id in its connected component.
+def component_roots(links: DataFrame) -> DataFrame:
+    """(id, root) for every vertex that has a link; the vertices of one connected component
+    share a root, which is one of them.
 
-    ``nodes`` has column ``id``; ``edges`` has ``a`` and ``b`` (direction ignored). Each
-    round takes the minimum label over a node and its neighbours, then jumps every label
-    to its own label's label, which halves chain lengths; it stops when no label changes.
+    ``links`` has columns ``a`` and ``b`` of one type; direction, repeats, loops and nulls
+    are ignored. Each round every vertex picks the vertex with the smallest hash among
+    itself and its neighbours, with a new hash each round, and links are redrawn between
+    the picks. That shrinks the graph by a constant factor a round, whatever its shape, so
+    a chain of any length ends after a logarithmic number of ever cheaper rounds. The picks
+    of all rounds, followed from the last to the first, give the roots.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        own = labels.select("id", "label", F.lit(True).alias("own"))
-        offered = both.join(labels, both["a"] == labels["id"]).select(F.col("b").alias("id"), "label", F.lit(False).alias("own"))
-        # the smallest label seen by each node, keeping its previous label alongside
-        best = own.unionByName(offered).groupBy("id").agg(
-            F.min("label").alias("label"), F.max(F.when(F.col("own"), F.col("label"))).alias("old")
+    ends = links.where(F.col("a") != F.col("b")).select("a", "b")
+    edges = ends.unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    picks: list[DataFrame] = []
+    while not edges.isEmpty():
+        turn = F.lit(len(picks))
+        pick = (
+            edges.groupBy(F.col("a").alias("id"))
+            .agg(F.min(F.struct(F.xxhash64("b", turn).alias("h"), F.col("b").alias("v"))).alias("other"))
+            .select("id", F.least("other", F.struct(F.xxhash64("id", turn).alias("h"), F.col("id").alias("v")))["v"].alias("root"))
+            .checkpoint()
         )
-        parent = best.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        nxt = (
-            best.join(parent, best["label"] == parent["pid"], "left")
-            .select("id", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"), "old")
-            .withColumn("moved", F.col("label") != F.col("old"))
+        picks.append(pick)
+        left = pick.select(F.col("id").alias("a"), F.col("root").alias("new_a"))
+        right = pick.select(F.col("id").alias("b"), F.col("root").alias("new_b"))
+        edges = (
+            edges.join(left, "a")
+            .join(right, "b")
+            .where(F.col("new_a") != F.col("new_b"))
+            .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
+            .distinct()
             .checkpoint()
         )
-        labels = nxt.select("id", "label")
-        if nxt.where("moved").isEmpty():
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    if not picks:
+        return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
+    roots = picks.pop()
+    while picks:
+        later = roots.select(F.col("id").alias("root"), F.col("root").alias("last"))
+        roots = picks.pop().join(later, "root", "left").select("id", F.coalesce("last", "root").alias("root"))
+    return roots
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Component label of every node: the smallest node id in its connected component.
+
+    ``nodes`` has column ``id``; ``edges`` has ``a`` and ``b`` (direction ignored).
+    """
+    roots = component_roots(edges).checkpoint()
+    smallest = roots.groupBy("root").agg(F.min("id").alias("label"))
+    labels = roots.join(smallest, "root").select("id", "label")
+    return nodes.select("id").distinct().join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (coalesces small
 # shuffle partitions and splits skewed join partitions at run time), Arrow for the few
@@ -61,3 +61,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_work_path(spark: SparkSession, job: str) -> str:
     """A fresh, never-used folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/runnel/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet to a new work folder and read back.
+
+    Cuts the lineage like a checkpoint, survives lost executors, and keeps column pruning
+    and size statistics for whatever reads it next.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
