@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see --list")
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"runnel {args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"runnel {args.job}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
     result = jobs[args.job](spark, args.tables_dir)
     result.write.mode("errorifexists").format(args.format).save(args.output)
     return 0

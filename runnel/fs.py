@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -37,3 +39,31 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 def committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write into ``folder`` completed (its success marker exists)."""
     return path_exists(spark, f"{folder}/_SUCCESS")
+
+
+def _committed_attempts(spark: SparkSession, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in child_names(spark, folder) if name.startswith("attempt=") and committed(spark, f"{folder}/{name}")]
+
+
+def write_once(spark: SparkSession, build: Callable[[], DataFrame], folder: str, fmt: str = "parquet") -> None:
+    """Saves ``build()`` below ``folder`` unless an earlier attempt finished.
+
+    Each attempt writes to a folder of its own, so a retry neither meets nor deletes the
+    files of one that broke off; :func:`read_committed` reads the finished one only.
+    """
+    if not _committed_attempts(spark, folder):
+        attempt = len([name for name in child_names(spark, folder) if name.startswith("attempt=")])
+        build().write.mode("errorifexists").format(fmt).save(f"{folder}/attempt={attempt}")
+
+
+def read_committed(spark: SparkSession, *folders: str, base: str | None = None) -> DataFrame:
+    """What :func:`write_once` saved in ``folders``; with ``base``, the names between it and
+    a folder become columns."""
+    paths = [path for folder in folders for path in _committed_attempts(spark, folder)]
+    return spark.read.option("basePath", base or folders[0]).parquet(*paths).drop("attempt")
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of every finished micro-batch below ``root``, with their ``batch_id``."""
+    names = [name for name in child_names(spark, root) if name.startswith("batch_id=")]
+    return read_committed(spark, *[f"{root}/{name}" for name in names], base=root)

@@ -6,9 +6,13 @@ then read by JSON type, so a number never passes for a string or the other way r
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END = "end of the text"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -20,10 +24,33 @@ def _path(field: str) -> str:
 
 
 def parse_object(text: Column | str) -> Column:
-    """VARIANT of ``text`` when it is a JSON object, else null (arrays, scalars, broken text)."""
+    """VARIANT of ``text`` when it is one JSON object and nothing else, else null.
+
+    The parser stops after the first value, so the text is parsed as the first element of
+    an array: only if nothing follows the object is the end mark the second element.
+    Repeated names need ``spark.sql.variant.allowDuplicateKeys`` (see ``runnel.session``).
+    """
+    t = _col(text)
+    v = F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{_END}"]')))
+    whole = F.try_variant_get(v, "$[1]", "string") == F.lit(_END)
+    return F.when(t.rlike(r"^[ \t\n\r]*\{") & whole, F.try_variant_get(v, "$[0]", "variant"))
+
+
+def text_fields(text: Column | str, names: list[str]) -> Column:
+    """A struct with a field ``f<i>`` for each name of a JSON object: strings as written, other
+    values as their JSON text (numbers as the document writes them: ``1.50`` stays ``1.50``),
+    missing and null as null."""
     t = _col(text)
-    v = F.try_parse_json(t)
-    return F.when(t.rlike(r"^[ \t\n\r]*\{") & v.isNotNull(), v)
+    values = F.from_json(t, "map<string,string>")
+
+    def value(name: str) -> Column:
+        parsed = F.try_element_at(values, F.lit(name))
+        # the parser shortens numbers, so the one of equal value after the name is taken instead
+        written = F.regexp_extract_all(t, F.lit(rf'(?<!\\)"{re.escape(name)}"\s*:\s*(-?\d[0-9.eE+-]*)'), F.lit(1))
+        same = F.filter(written, lambda w: w.try_cast("double") == parsed.try_cast("double"))
+        return F.coalesce(F.get(same, F.lit(0)), parsed)
+
+    return F.struct(*[value(name).alias(f"f{i}") for i, name in enumerate(names)])
 
 
 def field(v: Column, name: str) -> Column:
@@ -48,16 +75,6 @@ def integer_field(v: Column, name: str) -> Column:
     return F.when(json_type(f) == F.lit("BIGINT"), F.try_variant_get(f, "$", "bigint"))
 
 
-def text_field(v: Column, name: str) -> Column:
-    """Strings as written; other non-null values as their JSON text (1994 gives '1994')."""
-    f = field(v, name)
-    t = json_type(f)
-    return (
-        F.when(t == F.lit("STRING"), F.try_variant_get(f, "$", "string"))
-        .when(f.isNotNull() & (t != F.lit("VOID")), F.to_json(f))
-    )
-
-
 def string_array_field(v: Column, name: str) -> Column:
     """The field as array<string> when it is a JSON array; non-string elements become null."""
     f = field(v, name)

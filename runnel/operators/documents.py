@@ -90,8 +90,7 @@ def field_names(docs: DataFrame, body: str = "body") -> list[str]:
 def flatten_fields(docs: DataFrame, fields: list[str], body: str = "body") -> DataFrame:
     """One column per field: strings as written, other JSON values as their JSON text,
     missing fields and JSON null as null."""
-    parsed = docs.select(J.parse_object(F.col(body)).alias("doc"))
-    return parsed.select(*[J.text_field(F.col("doc"), f).alias(f"f{i}") for i, f in enumerate(fields)])
+    return docs.select(J.text_fields(body, fields).alias("doc")).select("doc.*") if fields else docs.select()
 
 
 def route_template(template: str, field_value: Column) -> Column:
@@ -109,12 +108,6 @@ def template_field(template: str) -> str:
     return m.group(1)
 
 
-def word_pattern(term: str) -> Column:
-    """Regex matching ``term``, lower-cased by Spark, as a whole run of letters and digits."""
-    quoted = F.concat(F.lit("\\Q"), F.replace(F.lower(F.lit(term)), F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
-    return F.concat(F.lit(r"(?<![\p{L}\p{N}])"), quoted, F.lit(r"(?![\p{L}\p{N}])"))
-
-
 def string_values(doc: Column) -> Column:
     """Array of every top-level string value of a VARIANT object."""
     as_map = F.try_variant_get(doc, "$", "map<string,variant>")
@@ -127,5 +120,6 @@ def string_values(doc: Column) -> Column:
 
 def holds_word(doc: Column, term: str) -> Column:
     """True when a top-level string value of ``doc`` holds ``term`` as a whole word, any case."""
-    pattern = word_pattern(term)
-    return F.exists(string_values(doc), lambda s: F.regexp_like(F.lower(s), pattern))
+    words = lambda s: F.split(F.lower(s), r"[^\p{L}\p{N}]+")
+    wanted = F.lower(F.lit(term))
+    return F.exists(string_values(doc), lambda s: F.array_contains(words(s), wanted)) & (wanted != "")

@@ -31,7 +31,8 @@ class UnreadableFile(Exception):
     """The file is not a complete .docx archive within the size limit."""
 
 
-def _open(content: bytes, max_unpacked: int) -> zipfile.ZipFile:
+def _open(content: bytes, max_unpacked: int, part: str = "") -> zipfile.ZipFile:
+    """The archive, if its entries that start with ``part`` stay within the size limit."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
     except Exception as exc:
@@ -39,7 +40,7 @@ def _open(content: bytes, max_unpacked: int) -> zipfile.ZipFile:
     infos = archive.infolist()
     if DOCUMENT_PART not in {i.filename for i in infos}:
         raise UnreadableFile(f"missing {DOCUMENT_PART}")
-    if sum(i.file_size for i in infos) > max_unpacked:
+    if sum(i.file_size for i in infos if i.filename.startswith(part)) > max_unpacked:
         raise UnreadableFile(f"unpacked size exceeds {max_unpacked} bytes")
     return archive
 
@@ -55,7 +56,7 @@ def _read(archive: zipfile.ZipFile, name: str) -> bytes:
 
 def paragraphs(content: bytes, max_unpacked: int = DEFAULT_MAX_UNPACKED) -> list[str]:
     """Non-empty paragraph texts of a .docx in document order; raises UnreadableFile."""
-    archive = _open(content, max_unpacked)
+    archive = _open(content, max_unpacked, DOCUMENT_PART)
     try:
         root = ElementTree.fromstring(_read(archive, DOCUMENT_PART))
     except (ElementTree.ParseError, ValueError) as exc:
@@ -63,12 +64,19 @@ def paragraphs(content: bytes, max_unpacked: int = DEFAULT_MAX_UNPACKED) -> list
     body = root.find(f"{W_NS}body")
     if body is None:
         raise UnreadableFile("document has no body")
-    texts = []
-    for p in body.iter(f"{W_NS}p"):
-        text = "".join(t.text or "" for t in p.iter(f"{W_NS}t"))
-        if text:
-            texts.append(text)
-    return texts
+    # runs by the paragraph right around them; a text box holds paragraphs of its own and is
+    # stored a second time for older programs, which is passed over
+    texts: list[list[str]] = []
+    todo: list[tuple] = [(body, [])]
+    while todo:
+        element, own = todo.pop()
+        if element.tag == f"{W_NS}p":
+            own = []
+            texts.append(own)
+        elif element.tag == f"{W_NS}t":
+            own.append(element.text or "")
+        todo.extend((child, own) for child in reversed(element) if not child.tag.endswith("}Fallback"))
+    return [text for own in texts if (text := "".join(own))]
 
 
 def pictures(content: bytes, max_unpacked: int = DEFAULT_MAX_UNPACKED) -> list[tuple[str, str, bytes]]:
@@ -102,37 +110,23 @@ def _text_batches(batches: Iterator[pd.DataFrame], max_unpacked: int) -> Iterato
 
 def _image_batches(batches: Iterator[pd.DataFrame], max_unpacked: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
         for path, content in zip(batch["path"], batch["content"]):
+            rows = []
             try:
                 for name, ext, data in pictures(bytes(content), max_unpacked):
                     rows.append((path, name, ext, data, None))
             except UnreadableFile as exc:
                 rows.append((path, None, None, None, str(exc)))
-        yield pd.DataFrame(rows, columns=["path", "name", "ext", "bytes", "error"])
-
-
-ARROW_BATCH_BYTES = 64 * 1024 * 1024
-
-
-def limit_arrow_batch(spark: SparkSession, max_bytes: int = ARROW_BATCH_BYTES) -> None:
-    """Caps the bytes per Arrow batch so a batch of whole files stays small in Python
-    memory. Only oversized batches are split, so other pandas steps are unaffected."""
-    key = "spark.sql.execution.arrow.maxBytesPerBatch"
-    current = int(spark.conf.get(key, str(2**31 - 1)))
-    if current > max_bytes:
-        spark.conf.set(key, str(max_bytes))
+            yield pd.DataFrame(rows, columns=["path", "name", "ext", "bytes", "error"])
 
 
 def extract_text(files: DataFrame, max_unpacked: int = DEFAULT_MAX_UNPACKED) -> DataFrame:
     """(path, paragraph, text, error): one row per non-empty paragraph, or one error row."""
-    limit_arrow_batch(files.sparkSession)
     return files.select("path", "content").mapInPandas(lambda it: _text_batches(it, max_unpacked), TEXT_SCHEMA)
 
 
 def extract_images(files: DataFrame, max_unpacked: int = DEFAULT_MAX_UNPACKED) -> DataFrame:
     """(path, name, ext, bytes, error): one row per embedded picture, or one error row."""
-    limit_arrow_batch(files.sparkSession)
     return files.select("path", "content").mapInPandas(lambda it: _image_batches(it, max_unpacked), IMAGE_SCHEMA)
 
 

@@ -1,11 +1,11 @@
-"""Folds, keyed sums, joins with a checked broadcast, ordered ranges and snapshots."""
+"""Folds, keyed sums, joins, ordered ranges and snapshots."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.fs import committed
+from runnel.fs import read_committed, write_once
 
 
 def fold_max(df: DataFrame, col: str, zero: float = 0.0, alias: str = "max_value") -> DataFrame:
@@ -37,16 +37,6 @@ def sum_by_key(df: DataFrame, key: str, value: str, alias: str = "total") -> Dat
     return df.groupBy(key).agg(F.sum(value).alias(alias))
 
 
-def bounded_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Hints a broadcast only after checking the row count; otherwise Spark chooses the join."""
-    return F.broadcast(df) if bounded_rows(df, max_rows) else df
-
-
 def join_inner(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Inner equi-join on differently named keys; null keys never match."""
     return left.join(right, left[left_key] == right[right_key], "inner")
@@ -87,8 +77,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def save_or_restore_snapshot(spark: SparkSession, build, path: str) -> DataFrame:
     """Rows of the snapshot at ``path``; ``build()`` computes and saves them when absent.
 
-    A later run, in any session, reads the saved Parquet instead of recomputing.
+    A later run, in any session, reads the saved Parquet instead of recomputing. What a
+    run that was killed has left behind is passed over.
     """
-    if not committed(spark, path):
-        build().write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    write_once(spark, build, path)
+    return read_committed(spark, path)

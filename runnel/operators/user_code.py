@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -19,14 +20,10 @@ def scalar(fn: Callable[[pd.Series], pd.Series], return_type: DataType | str) ->
     return F.pandas_udf(fn, return_type)
 
 
-def per_partition(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Applies ``fn`` to each Arrow batch of every partition; ``fn`` sees whole batches."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield fn(batch)
-
-    return df.mapInPandas(run, schema)
+def per_partition(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """Applies ``fn`` once to every partition, as an iterator over its rows in batches, so
+    state can run through a partition of any size."""
+    return df.mapInPandas(fn, schema)
 
 
 def flat_map(df: DataFrame, table_function, name: str, args: list[str], keep: list[str] | None = None) -> DataFrame:
@@ -52,36 +49,29 @@ def fold_by_key(
 ) -> DataFrame:
     """Folds ``value`` with a user's seed, step and merge functions, per ``key`` or overall.
 
-    Each partition first folds its own rows per key (``mapInPandas``), so only one
-    partial per key and partition is shuffled; ``applyInPandas`` then merges a key's
+    Each batch of rows first folds its own values per key, so one partial per key and batch
+    is shuffled and a task holds the keys of one batch; ``applyInPandas`` then merges a key's
     partials. ``step(acc, x)`` folds a value in; ``merge(a, b)`` combines partials. As in
     any parallel fold, ``zero`` must be neutral for ``merge`` and both functions
-    associative, so the result does not depend on partitioning.
+    associative, so the result does not depend on partitioning. Keys and values reach the
+    user's functions as plain Python values, so large integers stay exact beside nulls.
     """
     key_col = key or "_all"
     src = df.select((F.col(key) if key else F.lit(0)).alias(key_col), F.col(value).alias("_v"))
     key_type = dict(src.dtypes)[key_col]
+    schema = f"`{key_col}` {key_type}, _p {result_type}"
+    arrow_schema = df.sparkSession.createDataFrame([], schema).toArrow().schema
 
-    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
-        null_acc = None
-        seen_null = False
+    def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, v in zip(batch[key_col], batch["_v"]):
-                missing = v is None or pd.isna(v)
-                if k is None or pd.isna(k):
-                    current = null_acc if seen_null else zero
-                    null_acc = current if missing else step(current, v)
-                    seen_null = True
-                else:
-                    current = acc.get(k, zero)
-                    acc[k] = current if missing else step(current, v)
-        rows = list(acc.items())
-        if seen_null:
-            rows.append((None, null_acc))
-        yield pd.DataFrame(rows, columns=[key_col, "_p"])
-
-    part = src.mapInPandas(partials, f"`{key_col}` {key_type}, _p {result_type}")
+            acc: dict = {}
+            for k, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                current = acc.get(k, zero)
+                acc[k] = current if v is None else step(current, v)
+            columns = [pa.array(list(part), field.type) for part, field in zip((acc.keys(), acc.values()), arrow_schema)]
+            yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+
+    part = src.mapInArrow(partials, schema)
 
     def merged(pdf: pd.DataFrame) -> pd.DataFrame:
         acc = zero

@@ -80,7 +80,7 @@ def join_dimension_stats(spark: SparkSession, tables_dir: str, min_age_exclusive
     """
     staff = read_table(spark, tables_dir, "staff").where(F.col("age") > min_age_exclusive)
     depts = read_table(spark, tables_dir, "departments").select(F.col("id"), F.col("name").alias("dept_name"))
-    joined = staff.join(rel.broadcast_if_small(depts), staff["dept_id"] == depts["id"], "inner")
+    joined = staff.join(depts, staff["dept_id"] == depts["id"], "inner")
     return joined.groupBy("dept_name", "gender").agg(
         F.avg("salary").alias("avg_salary"), F.max("age").alias("max_age")
     )

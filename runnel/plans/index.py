@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from runnel.functions import json as J
 from runnel.operators import documents as docs
-from runnel.operators.parallel import spread
 from runnel.session import ensure_checkpoint_dir, new_work_path
 from runnel.sinks import files
 from runnel.sources.tables import read_table
@@ -27,8 +26,8 @@ SELECT index_name, doc_id AS _id, write_id, body FROM (
 
 
 def _writes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Index writes, spread over the cluster: every job parses their JSON bodies."""
-    return spread(read_table(spark, tables_dir, "index_writes"))
+    """Index writes in the order of the table."""
+    return read_table(spark, tables_dir, "index_writes")
 
 
 def _index_folder(df: DataFrame, path: str) -> None:
@@ -137,9 +136,9 @@ def scan_index_table(spark: SparkSession, tables_dir: str, index: str = "airport
     # the documents are read twice (field names, then values): save them once
     ensure_checkpoint_dir(spark)
     current = current.select("_id", "body").checkpoint()
-    fields = docs.field_names(current)
-    flat = current.select("_id", J.parse_object(F.col("body")).alias("doc"))
-    return flat.select("_id", *[J.text_field(F.col("doc"), f).alias(f) for f in fields])
+    fields = [name for name in docs.field_names(current) if name != "_id"]  # the document's own id is the column
+    flat = current.select("_id", J.text_fields("body", fields).alias("doc")) if fields else current.select("_id")
+    return flat.select("_id", *[F.col(f"doc.f{i}").alias(name) for i, name in enumerate(fields)])
 
 
 def filter_term(spark: SparkSession, tables_dir: str, term: str = "t000-0000001") -> DataFrame:

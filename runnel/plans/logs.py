@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.operators import text as text_ops
-from runnel.operators.parallel import spread
 from runnel.sources.tables import read_table
 
 LANDING_ROOT = "/landing/applogs/"
@@ -50,7 +49,7 @@ _DUCKDB_TOKENS = (
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every space-separated token over all landed log lines, case-sensitive: (word, count)."""
-    return text_ops.word_count(spread(_log_lines(spark, tables_dir).select("line")))
+    return text_ops.word_count(_log_lines(spark, tables_dir).select("line"))
 
 
 WORD_COUNT_SQL = f"""
@@ -77,7 +76,7 @@ SELECT rank::INTEGER AS rank, word, count FROM (
 def log_word_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts per landing day taken from the dated folders: (day, word, count)."""
     lines = _log_lines(spark, tables_dir).select(landing_day().alias("day"), "line").where(F.col("day").isNotNull())
-    return text_ops.word_count(spread(lines), by=["day"])
+    return text_ops.word_count(lines, by=["day"])
 
 
 LOG_WORD_COUNT_BY_DAY_SQL = f"""
@@ -137,4 +136,4 @@ REBALANCE_SQL = "SELECT file_path, line FROM log_lines"
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct tokens of all log lines (HyperLogLog++, 1% standard error)."""
-    return text_ops.approx_distinct_tokens(spread(_log_lines(spark, tables_dir).select("line")), relative_sd=0.01)
+    return text_ops.approx_distinct_tokens(_log_lines(spark, tables_dir).select("line"), relative_sd=0.01)

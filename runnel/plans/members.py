@@ -94,7 +94,7 @@ def member_role_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     # one row per listed code, or one row with a null code for a user listing none; users
     # stay partitioned by oid from their de-duplication, so the final grouping adds no shuffle
     listed = users.select("oid", F.explode_outer(J.string_array_field(F.col("doc"), "roles")).alias("code"))
-    matched = listed.join(rel.broadcast_if_small(roles), "code", "left")
+    matched = listed.join(roles, "code", "left")
     return matched.groupBy("oid").agg(F.array_sort(F.collect_list("title")).alias("role_titles"))
 
 

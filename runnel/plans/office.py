@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.operators import office
-from runnel.operators.parallel import spread
 from runnel.session import new_work_path
 from runnel.sources.tables import read_table
 
@@ -18,7 +17,7 @@ def _word_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_docx_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paragraph text of every readable .docx, one row per non-empty paragraph; any other
     file gives one row with an error: (path, paragraph, text, error)."""
-    return office.extract_text(spread(_word_files(spark, tables_dir).select("path", "content")))
+    return office.extract_text(_word_files(spark, tables_dir).select("path", "content"))
 
 
 def extract_docx_images(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -30,7 +29,7 @@ def extract_docx_images(spark: SparkSession, tables_dir: str, out_path: str | No
     are read from them.
     """
     out_path = out_path or new_work_path(spark, "extract_docx_images")
-    images = office.extract_images(spread(_word_files(spark, tables_dir).select("path", "content")))
+    images = office.extract_images(_word_files(spark, tables_dir).select("path", "content"))
     images.write.mode("errorifexists").parquet(f"{out_path}/rows")
     rows = spark.read.parquet(f"{out_path}/rows")
     distinct = rows.where(F.col("error").isNull()).select("name", "ext", "bytes").dropDuplicates(["name"])

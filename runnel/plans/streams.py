@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.fs import child_names
+from runnel.fs import child_names, read_batches
 from runnel.functions import json as J
 from runnel.session import new_work_path
 from runnel.sources.tables import read_table, table_path
@@ -84,7 +84,7 @@ def stream_batch_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
         writer(jobs.tag_batch_time(batch), batch_id)
 
     jobs.run_available(_topic_stream(spark, tables_dir), None, f"{base}/checkpoint", foreach_batch=apply)
-    return spark.read.parquet(f"{base}/out").select("topic", "partition", "offset", "batch_time")
+    return read_batches(spark, f"{base}/out").select("topic", "partition", "offset", "batch_time")
 
 
 def parse_trip(batch: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def replay_by_day(spark: SparkSession, df: DataFrame, ts_col: str, base: str) ->
     for d in days:
         spark.read.schema(schema).parquet(f"{prepared}/_day={d}").write.mode("append").parquet(stage)
         jobs.run_available(stream, None, f"{base}/checkpoint", foreach_batch=writer)
-    return spark.read.parquet(f"{base}/out")
+    return read_batches(spark, f"{base}/out")
 
 
 def stream_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,8 +208,13 @@ def stream_progress(spark: SparkSession, tables_dir: str, show_rows: int = 5) ->
         finally:
             batch.unpersist()
 
-    query = jobs.run_available(observed, None, f"{base}/checkpoint", foreach_batch=show_and_write)
-    return jobs.progress_table(spark, query)
+    progress = jobs.BatchProgress()
+    spark.streams.addListener(progress)
+    try:
+        query = jobs.run_available(observed, None, f"{base}/checkpoint", foreach_batch=show_and_write)
+        return jobs.progress_table(spark, progress.of(query))
+    finally:
+        spark.streams.removeListener(progress)
 
 
 # ---- windowed aggregations over any stream ---------------------------------------------

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.operators import text as text_ops
-from runnel.operators.parallel import spread
 from runnel.sources.tables import read_table
 
 LINE_BREAK = "\r\n|\r|\n"
@@ -27,7 +26,7 @@ def text_lines(text: Column) -> Column:
 
 def document_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every space-separated token of every line of every document: (word, count)."""
-    docs = spread(read_table(spark, tables_dir, "documents").select("text"))
+    docs = read_table(spark, tables_dir, "documents").select("text")
     lines = docs.select(F.explode(text_lines(F.col("text"))).alias("line"))
     return text_ops.word_count(lines)
 

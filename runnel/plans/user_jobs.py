@@ -5,6 +5,7 @@ side effect."""
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import udtf
 
 from runnel.operators import user_code
-from runnel.operators.parallel import spread
 from runnel.sources.tables import read_table
 
 
@@ -38,10 +38,11 @@ def udf_scalar(spark: SparkSession, tables_dir: str) -> DataFrame:
 UDF_SCALAR_SQL = "SELECT id, floor(balance * 100)::BIGINT AS balance_cents FROM db_accounts WHERE balance > 0"
 
 
-def normalise_gender(batch: pd.DataFrame) -> pd.DataFrame:
+def normalise_gender(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Gender codes trimmed of spaces and upper-cased; anything but M or F becomes null."""
-    g = batch["gender"].str.strip(" ").str.upper()
-    return pd.DataFrame({"user_id": batch["user_id"], "gender": g.where(g.isin(["M", "F"]), None)})
+    for batch in rows:
+        g = batch["gender"].str.strip(" ").str.upper()
+        yield pd.DataFrame({"user_id": batch["user_id"], "gender": g.where(g.isin(["M", "F"]), None)})
 
 
 def udf_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ class KeyValuePairs:
 def udtf_flat_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ``name=digits`` pair written in the log lines, from a user table function:
     (file_path, key, value)."""
-    lines = spread(read_table(spark, tables_dir, "log_lines").select("file_path", "line"))
+    lines = read_table(spark, tables_dir, "log_lines").select("file_path", "line")
     return user_code.flat_map(lines, KeyValuePairs, "key_value_pairs", ["line"], keep=["file_path"])
 
 

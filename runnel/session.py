@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (coalesces small
@@ -15,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # a JSON object may repeat a name; its last value counts
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Arrow batches handed to Python stay below 64 MiB even when rows hold whole files
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     # checkpoint files of iterative jobs are removed once nothing refers to them
@@ -23,13 +26,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "runnel") -> SparkSession:
-    """A local session with the recommended settings, for tests and single-machine runs."""
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "runnel", checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with the recommended settings, for tests and single-machine runs.
+
+    ``checkpoint_dir`` is the folder for checkpoints and work tables, unless one is configured.
+    """
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", "8g")
+    if checkpoint_dir and not SparkConf().get("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -19,8 +19,8 @@ def clean_line(line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """Number of fields: commas outside double-quoted spans, plus one; trailing empty
-    fields count."""
-    unquoted = F.regexp_replace(line, '"[^"]*"', "")
+    fields count. A quote that is never closed runs to the end of the line."""
+    unquoted = F.regexp_replace(line, r'"[^"]*(?:"|\z)', "")
     return F.size(F.split(unquoted, ",", -1))
 
 

@@ -9,13 +9,14 @@ its last committed batch ended, and sinks only see each batch once.
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from runnel.fs import child_names, committed
+from runnel.fs import read_batches, write_once
 from runnel.functions import json as J
 from runnel.functions.text import concat_suffix, split_whitespace
 
@@ -72,14 +73,12 @@ def drain(query: StreamingQuery) -> None:
 
 
 def idempotent_batch_writer(out_path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer that stores batch ``n`` under ``batch_id=n`` once: a retried
-    batch whose folder already committed is skipped."""
+    """foreachBatch writer that stores batch ``n`` under ``batch_id=n`` once: a retry of a
+    batch that finished is skipped, and one that broke off is written anew. Read the result
+    with :func:`runnel.fs.read_batches`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{out_path}/batch_id={batch_id}"
-        if committed(batch.sparkSession, folder):
-            return
-        batch.write.mode("append").format(fmt).save(folder)
+        write_once(batch.sparkSession, lambda: batch, f"{out_path}/batch_id={batch_id}", fmt)
 
     return write
 
@@ -182,72 +181,62 @@ def upsert_deltas_writer(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        folder = f"{index_path}/batch_id={batch_id}"
-        if committed(spark, folder):
-            return
         # the parsed batch feeds two writes; keep it so the batch is parsed once
         parsed = parse(batch).persist()
         try:
-            parsed.where(F.col("id").isNull()).drop("id").write.mode("append").parquet(
-                f"{quarantine_path}/batch_id={batch_id}"
-            )
+            unkeyed = parsed.where(F.col("id").isNull()).drop("id")
+            write_once(spark, lambda: unkeyed, f"{quarantine_path}/batch_id={batch_id}")
             docs = parsed.where(F.col("id").isNotNull())
             winners = docs.groupBy("id").agg(F.max(F.struct("_order", "_doc")).alias("w")).select("id", "w._order", "w._doc")
-            winners.write.mode("append").parquet(folder)
+            write_once(spark, lambda: winners, f"{index_path}/batch_id={batch_id}")
         finally:
             parsed.unpersist()
 
     return write
 
 
-def _latest_compaction(spark: SparkSession, compacted_root: str | None) -> tuple[str | None, int]:
-    if not compacted_root:
-        return None, -1
-    done = [
-        int(name.split("=", 1)[1])
-        for name in child_names(spark, compacted_root)
-        if name.startswith("upto=") and committed(spark, f"{compacted_root}/{name}")
-    ]
-    if not done:
-        return None, -1
-    upto = max(done)
-    return f"{compacted_root}/upto={upto}", upto
-
-
-def _winners(spark: SparkSession, index_path: str, compacted_root: str | None) -> tuple[DataFrame, int]:
-    base, upto = _latest_compaction(spark, compacted_root)
-    deltas = spark.read.parquet(index_path).where(F.col("batch_id") > F.lit(upto))
-    newest = deltas.agg(F.max("batch_id")).first()[0]
-    rows = deltas.select("id", "_order", "_doc")
-    if base is not None:
-        rows = spark.read.parquet(base).select("id", "_order", "_doc").unionByName(rows)
-    latest = rows.groupBy("id").agg(F.max(F.struct("_order", "_doc")).alias("w")).select("id", "w._order", "w._doc")
-    return latest, max(upto, newest if newest is not None else -1)
-
-
-def current_documents(spark: SparkSession, index_path: str, compacted_root: str | None = None) -> DataFrame:
-    """Winner per id over the newest compaction and every committed delta after it."""
-    latest, _ = _winners(spark, index_path, compacted_root)
-    return latest.select("id", "_doc.*")
-
-
-def compact_documents(spark: SparkSession, index_path: str, compacted_root: str) -> str:
-    """Writes the current winners as a new compaction ``upto=<newest batch id>`` and
-    returns its path. Readers then scan it plus only the later deltas, so reading the
-    index stays proportional to its size, not to its history. Earlier compactions and
-    deltas stay in place."""
-    latest, upto = _winners(spark, index_path, compacted_root)
-    target = f"{compacted_root}/upto={upto}"
-    if not committed(spark, target):
-        latest.write.mode("errorifexists").parquet(target)
-    return target
-
-
-def progress_table(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """Per-batch progress figures of a finished or running query."""
+def current_documents(spark: SparkSession, index_path: str) -> DataFrame:
+    """The winner per id over every finished batch."""
+    latest = read_batches(spark, index_path).groupBy("id").agg(F.max(F.struct("_order", "_doc")).alias("w"))
+    return latest.select("id", "w._doc.*")
+
+
+class BatchProgress(StreamingQueryListener):
+    """Keeps the progress figures of every micro-batch of the queries it listens to.
+
+    A query itself remembers only its latest batches. Add it with ``spark.streams.addListener``
+    before the query starts.
+    """
+
+    def __init__(self) -> None:
+        self.batches: dict[str, dict[int, dict]] = {}
+        self.ended: set[str] = set()
+
+    def onQueryStarted(self, event) -> None:
+        self.batches.setdefault(str(event.runId), {})
+
+    def onQueryProgress(self, event) -> None:
+        found = json.loads(event.progress.json)
+        self.batches.setdefault(str(event.progress.runId), {})[int(found["batchId"])] = found
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.add(str(event.runId))
+
+    def of(self, query: StreamingQuery, patience: float = 30.0) -> list[dict]:
+        """The figures of an ended query, by batch, once its last event has arrived."""
+        until = time.monotonic() + patience
+        while str(query.runId) not in self.ended and time.monotonic() < until:
+            time.sleep(0.05)
+        return [found for _, found in sorted(self.batches.get(str(query.runId), {}).items())]
+
+
+def progress_table(spark: SparkSession, batches: list[dict]) -> DataFrame:
+    """A row of figures for each micro-batch that :class:`BatchProgress` kept."""
     rows = []
-    for entry in query.recentProgress:
-        p = json.loads(entry.json) if hasattr(entry, "json") else dict(entry)
+    for p in batches:
         observed = (p.get("observedMetrics") or {}).get("batch_metrics") or {}
         rows.append(
             (

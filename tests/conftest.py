@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from runnel.session import local_session
+from runnel.session import ensure_checkpoint_dir, local_session
 
 
 def _data_root() -> str:
@@ -19,13 +19,8 @@ def _data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("*", shuffle_partitions=8, app="runnel-tests")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        scratch = tempfile.mkdtemp(prefix="runnel-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
-    elif not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    session = local_session("*", shuffle_partitions=8, app="runnel-tests", checkpoint_dir=tempfile.mkdtemp(prefix="runnel-tests-"))
+    ensure_checkpoint_dir(session)
     yield session
 
 

@@ -91,9 +91,8 @@ def test_json_typing(spark):
     v = J.parse_object(F.col("b"))
     rows = df.select(
         J.string_field(v, "s"), J.string_field(v, "i"), J.integer_field(v, "i"), J.integer_field(v, "d"),
-        J.text_field(v, "i"), J.text_field(v, "n"), J.text_field(v, "o"), J.text_field(v, "missing"),
     ).collect()
-    assert tuple(rows[0]) == ("x", None, 5, None, "5", None, '{"a":1}', None)
+    assert tuple(rows[0]) == ("x", None, 5, None)
     assert all(x is None for x in rows[1]) and all(x is None for x in rows[2])
 
 
@@ -179,3 +178,25 @@ def test_scan_index_table_brute_force(spark, sf01, odd):
                 v = body.get(f)
                 expect = None if v is None else (v if isinstance(v, str) else pyjson.dumps(v, separators=(",", ":")))
                 assert row[f] == expect, (key, f)
+
+
+def test_only_one_whole_json_object_counts(spark):
+    whole = ['{"a": 1}', ' {"a": 1} ', '{"a": 1, "a": 2}', "{}"]
+    broken = ['{"a": 1} junk', '{"a": 1} ]', '{"a": 1}, {"b": 2}', '{"a": 1} {"b": 2}', "[1]", "5", "", "{", None]
+    df = spark.createDataFrame([(t,) for t in whole + broken], "t string")
+    found = [r.t for r in df.where(J.parse_object("t").isNotNull()).collect()]
+    assert found == whole
+
+
+def test_field_texts_stay_as_written(spark):
+    body = '{"a": 1.50, "b": 1994.0, "c": 1e3, "d": "x\\ny", "e": null, "f": {"g": [1, 2]}, "_id": "own"}'
+    df = spark.createDataFrame([(body,)], "body string")
+    row = docs.flatten_fields(df, ["a", "b", "c", "d", "e", "f", "missing"]).first()
+    assert tuple(row)[:5] == ("1.50", "1994.0", "1e3", "x\ny", None)
+    assert row[5].replace(" ", "") == '{"g":[1,2]}' and row[6] is None
+
+
+def test_a_term_is_one_word(spark):
+    doc = J.parse_object(F.lit('{"t": "A Field day!"}'))
+    hits = spark.range(1).select(*[docs.holds_word(doc, t).alias(str(i)) for i, t in enumerate(["field", "DAY", "field day", "", "fiel"])])
+    assert tuple(hits.first()) == (True, True, False, False, False)

@@ -102,3 +102,16 @@ def test_unsupported_entry_gives_error_row(spark):
     df = spark.createDataFrame([("/f/odd.docx", data)], "path string, content binary")
     rows = office.extract_text(df).collect()
     assert len(rows) == 1 and rows[0].error is not None
+
+
+def test_text_box_is_read_once_and_pictures_do_not_count(spark):
+    box = "<w:txbxContent><w:p><w:r><w:t>boxed</w:t></w:r></w:p></w:txbxContent>"
+    xml = DOC_XML.replace(
+        "<w:drawing/>",
+        f'<w:t>around</w:t><mc:AlternateContent xmlns:mc="mc"><mc:Choice>{box}</mc:Choice><mc:Fallback>{box}</mc:Fallback></mc:AlternateContent>',
+    )
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("word/document.xml", xml)
+        z.writestr("word/media/big.png", PNG + bytes(100_000))
+    assert office.paragraphs(buf.getvalue(), max_unpacked=10_000) == ["Hello A & B <c>", "around", "boxed", "second"]

@@ -11,15 +11,16 @@ from runnel.functions.text import null_to_empty
 from runnel.operators import office
 from runnel.operators.relational import cut_lineage
 from runnel.sinks import files
+from runnel.sources.csv import field_count
 from runnel.sources.tables import scan_json, scan_orc, scan_parquet, table_from_rows
 
 
 def test_json_lines_with_inferred_schema(spark, scratch):
     with open(f"{scratch}/docs.json", "w") as out:
-        out.write('{"name": "kdg","age": 20}\n')
+        out.write('{"name": "ann","age": 20}\n')
     df = scan_json(spark, f"{scratch}/docs.json")
     assert df.dtypes == [("age", "bigint"), ("name", "string")]
-    assert [tuple(r) for r in df.collect()] == [(20, "kdg")]
+    assert [tuple(r) for r in df.collect()] == [(20, "ann")]
 
 
 def test_timestamps_read_with_the_pattern(spark, scratch):
@@ -30,13 +31,13 @@ def test_timestamps_read_with_the_pattern(spark, scratch):
 
 
 def test_appended_folders_read_back(spark, scratch):
-    rows = table_from_rows(spark, [(1, "kdg1"), (2, "kdg2"), (3, "kdg3")], "id int, name string")
+    rows = table_from_rows(spark, [(1, "ann1"), (2, "ann2"), (3, "ann3")], "id int, name string")
     files.write_orc_append(rows, f"{scratch}/orc")
     assert scan_orc(spark, f"{scratch}/orc").count() == 3
     files.write_orc_append(rows, f"{scratch}/orc")
     assert scan_orc(spark, f"{scratch}/orc").count() == 6
     files.write_parquet(rows, f"{scratch}/pq")
-    assert sorted(tuple(r) for r in scan_parquet(spark, [f"{scratch}/pq"]).collect()) == [(1, "kdg1"), (2, "kdg2"), (3, "kdg3")]
+    assert sorted(tuple(r) for r in scan_parquet(spark, [f"{scratch}/pq"]).collect()) == [(1, "ann1"), (2, "ann2"), (3, "ann3")]
 
 
 def test_null_to_empty(spark):
@@ -66,3 +67,15 @@ def test_word_files_from_a_folder(spark, scratch):
     listed = office.read_binary_files(spark, scratch, "*.docx")
     rows = office.extract_text(listed).collect()
     assert [(r.paragraph, r.text, r.error) for r in rows] == [(0, "one", None)]
+
+
+def test_text_files_give_the_rows_again(spark, scratch):
+    rows = table_from_rows(spark, [(1, "a,b"), (None, None)], "id int, name string")
+    files.write_by_format(rows, f"{scratch}/txt", "TXT")
+    back = files.read_by_format(spark, f"{scratch}/txt", "TXT", rows.schema)
+    assert sorted(map(tuple, back.collect()), key=str) == [(1, "a,b"), (None, None)]
+
+
+def test_an_open_quote_runs_to_the_end_of_the_line(spark):
+    lines = table_from_rows(spark, [('1,"a,b',), ('1,"a,b",c',), ("1,a,",)], "line string")
+    assert [r[0] for r in lines.select(field_count(F.col("line"))).collect()] == [2, 3, 3]

@@ -92,14 +92,14 @@ def test_relay_suffixes_topic_and_value(spark):
 
 
 def test_name_match_is_exact(spark, scratch):
-    rows = [("o1", "users", '{"name": "KDG"}'), ("o2", "users", '{"name": "kdg"}'), ("o3", "users", '{"name": null}')]
+    rows = [("o1", "users", '{"name": "ANN"}'), ("o2", "users", '{"name": "ann"}'), ("o3", "users", '{"name": null}')]
     df = spark.createDataFrame(rows, "oid string, collection string, body string")
-    options = {"collection": "users", "field": "name", "value": "KDG", "target": scratch + "/out"}
+    options = {"collection": "users", "field": "name", "value": "ANN", "target": scratch + "/out"}
     assert [r.oid for r in members.export_matching(spark, df, options).collect()] == ["o1"]
 
 
 def test_parquet_target_is_never_overwritten(spark, scratch):
-    df = spark.createDataFrame([(1, "kdg1"), (2, "kdg2"), (3, "kdg3")], "id int, name string")
+    df = spark.createDataFrame([(1, "ann1"), (2, "ann2"), (3, "ann3")], "id int, name string")
     files.write_parquet(df, scratch + "/p")
     with pytest.raises(Exception):
         files.write_parquet(df, scratch + "/p")

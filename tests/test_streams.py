@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from oracle import assert_same
 from pyspark.sql import functions as F
 
+from runnel.fs import read_batches
+from runnel.operators.relational import save_or_restore_snapshot
 from runnel.plans import streams
 from runnel.streaming import jobs
 from runnel.streaming.sources import file_stream, log_feed_stream
@@ -96,30 +99,6 @@ def test_drain_finishes_received_records(spark, sf001, scratch):
     assert spark.read.parquet(f"{scratch}/out").count() == 2 * log.count()
 
 
-def test_compaction_keeps_the_current_documents(spark, sf01, scratch):
-    from runnel.plans.streams import parse_trip
-
-    log = spark.read.parquet(f"{sf01}/topic_records.parquet").where(F.col("topic") == "trip-updates")
-    log.where(F.col("offset") < 4000300).write.parquet(f"{scratch}/in/a")
-    index, quarantine, ck, compacted = f"{scratch}/index", f"{scratch}/q", f"{scratch}/ck", f"{scratch}/compacted"
-    writer = jobs.upsert_deltas_writer(index, quarantine, parse_trip)
-
-    def run() -> None:
-        jobs.run_available(spark.readStream.schema(log.schema).parquet(f"{scratch}/in/*"), None, ck, foreach_batch=writer)
-
-    run()
-    first = jobs.compact_documents(spark, index, compacted)
-    assert first.endswith("upto=0")
-    log.where(F.col("offset") >= 4000300).write.parquet(f"{scratch}/in/b")
-    run()
-    plain = jobs.current_documents(spark, index)
-    with_base = jobs.current_documents(spark, index, compacted)
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, with_base.collect()))
-    second = jobs.compact_documents(spark, index, compacted)
-    assert second.endswith("upto=1")
-    assert sorted(map(tuple, jobs.current_documents(spark, index, compacted).collect())) == sorted(map(tuple, plain.collect()))
-
-
 def test_batch_times_are_shared_and_never_go_back(spark, sf01, scratch):
     log = spark.read.parquet(f"{sf01}/topic_records.parquet")
     for i, (lo, hi) in enumerate([(0, 4000100), (4000100, 4000300), (4000300, 10**9)]):
@@ -127,9 +106,43 @@ def test_batch_times_are_shared_and_never_go_back(spark, sf01, scratch):
     stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in/*")
     writer = jobs.idempotent_batch_writer(f"{scratch}/out")
     jobs.run_available(stream, None, f"{scratch}/ck", foreach_batch=lambda b, i: writer(jobs.tag_batch_time(b), i))
-    out = spark.read.parquet(f"{scratch}/out")
+    out = read_batches(spark, f"{scratch}/out")
     assert out.count() == log.count()
     per_batch = out.groupBy("batch_id").agg(F.countDistinct("batch_time").alias("n"), F.min("batch_time").alias("t"))
     rows = sorted(per_batch.collect(), key=lambda r: r.batch_id)
     assert len(rows) >= 2 and all(r.n == 1 for r in rows)
     assert [r.t for r in rows] == sorted(r.t for r in rows)
+
+
+def test_a_batch_that_broke_off_is_written_anew(spark, scratch):
+    rows = spark.range(10)
+    rows.write.parquet(f"{scratch}/out/batch_id=0/attempt=0")
+    os.remove(f"{scratch}/out/batch_id=0/attempt=0/_SUCCESS")  # as a killed writer leaves it
+    write = jobs.idempotent_batch_writer(f"{scratch}/out")
+    write(rows, 0)
+    write(rows, 0)
+    assert sorted(r.id for r in read_batches(spark, f"{scratch}/out").collect()) == list(range(10))
+
+
+def test_a_broken_off_snapshot_does_not_block_later_runs(spark, scratch):
+    os.makedirs(f"{scratch}/snapshot/attempt=0/_temporary")
+    for _ in range(2):
+        assert save_or_restore_snapshot(spark, lambda: spark.range(3), f"{scratch}/snapshot").count() == 3
+
+
+def test_progress_keeps_every_batch(spark, scratch):
+    for i in range(5):
+        spark.range(i + 1).write.parquet(f"{scratch}/in/{i}")
+    recent = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(recent, "2")
+    progress = jobs.BatchProgress()
+    spark.streams.addListener(progress)
+    try:
+        stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in/*")
+        query = jobs.run_available(stream, f"{scratch}/out", f"{scratch}/ck")
+        batches = jobs.progress_table(spark, progress.of(query)).collect()
+    finally:
+        spark.streams.removeListener(progress)
+        spark.conf.unset(recent)
+    assert len(batches) >= 5 and sum(b.input_rows for b in batches) == 15
+    assert [b.batch_id for b in batches] == list(range(len(batches)))

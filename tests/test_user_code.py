@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from oracle import assert_same
+from pyspark.sql import functions as F
 
 from runnel.operators import user_code
 from runnel.plans import user_jobs
@@ -29,3 +30,21 @@ def test_fold_per_key_independent_of_partitions(spark):
     for n in (1, 3, 5):
         got = {r.k: r.result for r in user_code.fold_by_key(df.repartition(n), "k", "v", 0, lambda a, b: a + b, lambda a, b: a + b, "bigint").collect()}
         assert got == {"cat": 5, "mouse": 2, None: 5, "dog": 0}
+
+
+def test_partition_code_sees_the_whole_partition(spark):
+    def running(rows):
+        seen = 0
+        for batch in rows:
+            yield batch.assign(id=range(seen, seen + len(batch)))
+            seen += len(batch)
+
+    counted = user_code.per_partition(spark.range(25_000).coalesce(1), running, "id long")
+    assert counted.agg(F.max("id")).first()[0] == 24_999
+
+
+def test_large_integers_stay_exact_beside_nulls(spark):
+    big = 2**60
+    df = spark.createDataFrame([(big, big + 1), (big + 1, 5), (None, 7), (big, None)], "k long, v long")
+    out = user_code.fold_by_key(df, "k", "v", 0, lambda a, x: a + x, lambda a, b: a + b, "long")
+    assert {r.k: r.result for r in out.collect()} == {big: big + 1, big + 1: 5, None: 7}
