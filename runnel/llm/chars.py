@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 300_000
 
 
 def chunks(texts: Sequence[str], size: int = CHUNK_CHARS) -> Iterator[tuple[int, int]]:

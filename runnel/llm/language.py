@@ -84,7 +84,7 @@ class LanguageModel:
     transitions: np.ndarray
 
     def _labelled(self, texts: list[str]) -> Iterator[tuple[int, Words, np.ndarray, np.ndarray, np.ndarray]]:
-        for start, stop in chunks(texts):
+        for start, stop in chunks(texts, 2_000_000):
             codes, begins = joined([t.lower() for t in texts[start:stop]], 1)
             words = Words.of(codes)
             owner = np.searchsorted(begins, words.at, side="right") - 1

@@ -85,7 +85,7 @@ def _described(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     after = np.where(last[:, None], outside, np.concatenate([own[1:], outside]))
     traits = np.concatenate([own, before, after], axis=1)
     sizes = np.diff(starts, append=codes.size) - 1
-    return traits + np.arange(traits.shape[1]) * (BINS + 1), np.maximum(sizes, 1), np.diff(np.flatnonzero(first), append=starts.size)
+    return (traits + np.arange(traits.shape[1]) * (BINS + 1)).astype(np.int16), np.maximum(sizes, 1), np.diff(np.flatnonzero(first), append=starts.size)
 
 
 @dataclass(frozen=True)
@@ -106,10 +106,11 @@ class QualityModel:
 
 def fit(texts: Sequence[str], good: Sequence[int], epochs: int = 60) -> QualityModel:
     """Train on texts whose lines all take the text's label."""
-    features, _, lines = _described(texts) if len(texts) else (np.zeros((0, 21), dtype=np.int64), None, np.zeros(0, dtype=np.int64))
     size = 21 * (BINS + 1)
     if not len(texts):
         return QualityModel(np.zeros((size, 2)), np.zeros((2, 2)))
+    parts = [_described(texts[start:stop]) for start, stop in chunks(texts)]
+    features, lines = np.concatenate([p[0] for p in parts]), np.concatenate([p[2] for p in parts])
 
     def gather(by_item: np.ndarray) -> np.ndarray:
         return np.stack([np.bincount(features.ravel(), np.repeat(by_item[:, k], features.shape[1]), minlength=size) for k in (0, 1)], axis=1)
