@@ -77,24 +77,25 @@ def fit(texts: Sequence[str], toxic: Sequence[int], smoothing: float = 0.5, leas
     chi2 = cross**2 * len(texts) / np.maximum(n_toxic * n_clean * in_all * (len(texts) - in_all), 1)
     clear = (chi2 >= least_chi2) & (in_all >= 3)
 
-    number, ratio32 = (np.cumsum(clear) - 1).astype(np.int32), ratio.astype(np.float32)
-    kept = [(owner.astype(np.int32), number[bucket], ratio32[bucket]) for owner, bucket in _present(texts, clear)]
-    owner, column, value = (np.concatenate(x) for x in zip(*kept))
+    number, value = (np.cumsum(clear) - 1).astype(np.int32), ratio[clear]
+    kept = [(owner.astype(np.int32), number[bucket]) for owner, bucket in _present(texts, clear)]
+    owner, column = (np.concatenate(x) for x in zip(*kept))
     del kept
     trust, bias = np.zeros(int(clear.sum())), base
     # accelerated gradient descent on the mean logistic loss
-    step = 4 / max(np.bincount(owner, value**2, minlength=len(texts)).mean() + 1, 1)
+    spread = np.bincount(owner, (value**2)[column], minlength=len(texts)).mean() + 1
+    step, bias_step = 2 / spread, 2.0  # as if the bias had a feature as large as all others together
     ahead, ahead_bias, last, last_bias = trust, bias, trust, bias
-    for turn in range(1, 151):
-        odds = ahead_bias + np.bincount(owner, value * ahead.astype(np.float32)[column], minlength=len(texts))
+    for turn in range(1, 401):
+        odds = ahead_bias + np.bincount(owner, (value * ahead)[column], minlength=len(texts))
         error = 1 / (1 + np.exp(-odds.clip(-50, 50))) - toxic
-        slope = np.bincount(column, error.astype(np.float32)[owner] * value, minlength=trust.size) / len(texts) + ridge * ahead
-        trust, bias = ahead - step * slope, ahead_bias - step * error.mean()
+        slope = value * np.bincount(column, error[owner], minlength=trust.size) / len(texts) + ridge * ahead
+        trust, bias = ahead - step * slope, ahead_bias - bias_step * error.mean()
         pace = turn / (turn + 3)
         ahead, ahead_bias = trust + pace * (trust - last), bias + pace * (bias - last_bias)
         last, last_bias = trust, bias
     weights = np.zeros(size, dtype=np.float32)
-    weights[clear] = trust * ratio[clear]
+    weights[clear] = trust * value
     return ToxicityModel(weights, float(bias))
 
 

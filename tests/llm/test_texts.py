@@ -1,0 +1,160 @@
+"""Contamination, surrogates, packing, page text and URLs on small rows."""
+
+from __future__ import annotations
+
+import os
+import random
+import zlib
+
+import numpy as np
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from runnel.llm import decontaminate, html_text, packing, pii, url_filter
+from runnel.llm.queries import URL_RULES, tokenizer_path
+
+DOCS = "doc_id long, text string"
+
+
+def test_benchmark_hits_match_brute_force(spark):
+    draw = random.Random(2)
+    text = lambda n: " ".join(draw.choices(["a", "b", "C", "d1", "é"], k=n))
+    items = [(1, text(6)), (2, text(5)), (3, "only three words"), (4, ""), (5, None), (None, "a b"), (6, "only three words")]
+    texts = [*(text(draw.randint(0, 80)) for _ in range(60)), None, "", "...", "x ONLY, three; words y", "only three", "only three words"]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS + ", hits int")
+    for block_chars in (10**6, 10):  # in one block, and item by item
+        for row in decontaminate.benchmark_hits(docs, benchmark, window=4, block_chars=block_chars).collect():
+            words, hit, names = decontaminate.words_of(texts[row.doc_id]), set(), set()
+            for item, passage in items:
+                wanted = decontaminate.words_of(passage)
+                size = min(4, len(wanted))
+                for i in range(len(wanted) - size + 1 if wanted and item is not None else 0):
+                    for j in range(len(words) - size + 1):
+                        if words[j : j + size] == wanted[i : i + size]:
+                            hit.update(range(j, j + size))
+                            names.add(str(item))
+            assert {k for a, b in row.hits.spans for k in range(a, b)} == hit
+            assert row.hits["items"] == sorted(names) and row.hits.n_words == len(words)
+    clean = decontaminate.without_benchmark(docs, benchmark, window=4)
+    assert decontaminate.benchmark_hits(clean, benchmark, window=4).where("size(hits.spans) > 0").count() == 0
+    assert clean.where("doc_id = 64").first().text == "only three"
+
+
+def test_surrogates(spark):
+    # all persons and numbers here are made up for the test
+    rows = [
+        (1, "Write to Anna.Berg@mail.example.com or ANNA.BERG@MAIL.EXAMPLE.COM, card 4111 1111 1111 1112"),
+        (2, "card 4111111111111112, ip 10.1.2.3, Mr. John Smith met Mrs Smith; call +1 (414) 555-1791"),
+        (3, "nothing to hide on 2024-01-01, 12.5 % of it"),
+        (4, None),
+        (5, ""),
+        (6, 'token = "9742a250774262d69ad6a86100194ed53da5a0ef" and госпожа Иванова'),
+    ]
+    docs = spark.createDataFrame([(i, t, "own") for i, t in rows], DOCS + ", turns string")
+    got = {r.doc_id: r.text for r in pii.with_surrogates(docs, "key").collect()}
+    again = {r.doc_id: r.text for r in pii.with_surrogates(docs, "key").collect()}
+    assert got == again and [got[i] for i in (3, 4, 5)] == [rows[2][1], None, ""]
+    everything = " ".join(t for t in got.values() if t).lower()
+    for secret in ("anna", "berg", "4111", "10.1.2.3", "smith", "555-1791", "9742a250", "иванова"):
+        assert secret not in everything
+    mail = got[1].split()[2], got[1].split()[4].rstrip(",")
+    assert mail[0].upper() == mail[1]
+    assert got[1].split("card ")[1].replace(" ", "") == got[2].split("card ")[1].split(",")[0]
+    him, her = got[2].split("Mr. ")[1].split(" met Mrs "), got[6].split("госпожа ")[1]
+    assert him[0].split()[1] == her_name(him[1]) and all("а" <= c.lower() <= "я" for c in her)
+
+
+def her_name(text: str) -> str:
+    return text.split(";")[0]
+
+
+def test_clashing_surrogates_move_on(spark):
+    values = spark.createDataFrame([("code", str(n)) for n in range(8)], "kind string, normal string")
+    later = {r.normal: r.turn for r in pii._later_turns(values.where("normal < '4'"), "key").collect()}
+    kinds, made = F.col("kind"), {}
+    for normal in "0123":
+        one = values.where(F.col("normal") == normal)
+        made[normal] = one.select(pii._surrogate(kinds, F.col("normal"), F.lit(later.get(normal, 0)), "key")).first()[0]
+    assert len(set(made.values())) == 4 and not set(made.values()) & set("0123")
+
+
+def test_packing_round_trip(spark):
+    texts = [None, "", "short", "word " * 3_000, "é ß 漢字 <|endoftext|> x", "a" * 5_000, *[f"text number {i} " * i for i in range(60)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    rows = packing.pack(docs, tokenizer_path(), capacity=128).collect()
+    plain = Tokenizer.from_file(tokenizer_path())
+    for i, text in enumerate(texts):
+        ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 2], dtype="<u4")
+        at = 0
+        for r in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece):
+            assert (r.start, r.ids_crc32) == (at, zlib.crc32(ids[at : at + r.length].tobytes()))
+            assert r.piece == 0 or r.length == 128
+            at += r.length
+        assert at == ids.size
+    sequences: dict[int, list] = {}
+    for r in sorted(rows, key=lambda r: r.offset):
+        sequences.setdefault(r.sequence_id, []).append(r)
+    for held in sequences.values():
+        ends = [0, *np.cumsum([r.length for r in held])]
+        assert [r.offset for r in held] == ends[:-1] and ends[-1] <= 128
+    assert len(sequences) <= 1.05 * sum(r.length for r in rows) / 128 + 1
+
+
+def test_plan_holds_every_piece():
+    draw = random.Random(4)
+    for _ in range(50):
+        counts = {draw.randint(1, 100): draw.randint(1, 40) for _ in range(draw.randint(1, 30))}
+        held: dict[int, int] = {}
+        for fill in packing.plan(counts, 100, groups=draw.choice([2, 7, 100])):
+            assert 0 < fill.used <= 100 and fill.count > 0
+            for length, times in fill.holds:
+                held[length] = held.get(length, 0) + times * fill.count
+        assert held == counts
+
+
+def test_main_text():
+    page = """<html><head><title>T</title><script>var x = "</p>";</script></head><body><header>Site</header><div id=nav><a href=/>Home</a></div>
+    <div class="content"><h1>A  title</h1><p>The cat sat on the mat &amp; it was happy with that for a long time, as we all know.<p>Yes.
+    <p>It is one of the things that he had to do before he was able to go to the sea with her.</div>
+    <div class="comments"><p>The user said that it was not the case and that he was right about the thing all along.</div>
+    <form><label>The name of the one who is to be told about the news from all of us</label></form><footer>&copy; Site</footer></body></html>"""
+    assert html_text.main_text(page).split("\n") == [
+        "A title",
+        "The cat sat on the mat & it was happy with that for a long time, as we all know.",
+        "Yes.",
+        "It is one of the things that he had to do before he was able to go to the sea with her.",
+    ]
+    assert html_text.main_text("<article><p>### $$$</p><p>a<b>b</b><br>c</p></article><aside>x</aside>") == "### $$$\nab c"
+    assert [html_text.main_text(x) for x in (None, "", "<!-- x -->", "<script>x</script>")] == [""] * 4
+
+
+def test_url_verdicts(spark):
+    urls = {
+        None: ("", "", None), "no scheme": ("", "", None), "http://A.org/x?y": ("a.org", "/x", "org/"), "http://b.example.org/en/12#t": ("b.example.org", "/en/12", "example.org/en/1"),
+        "https://example.org/es/": ("example.org", "/es/", "example.org/es/"), "http://notexample.org/es/": ("notexample.org", "/es/", "org/"), "x://y.com": ("y.com", "", None),
+        "http://a.com/de/1/2/3/4/5": ("a.com", "/de/1/2/3/4/5", "com/de/"),
+    }
+    pages = spark.createDataFrame([(u, 1) for u in urls], "url string, rejected int")
+    got = url_filter.judged_urls(pages, URL_RULES).collect()
+    assert {r.url: (r.judged.host, r.judged.path, r.judged.rule) for r in got} == urls
+    assert {r.judged.verdict for r in got if r.judged.rule in ("com/de/", "example.org/es/", "example.org/en/1")} == {"block"}
+
+
+def test_templates_learn_from_the_rules(spark):
+    # one section of a host is blocked by rule under one name, and found again on another host
+    urls = [f"http://a.com/{s}/{i}" for s in ("de", "fr") for i in range(60)] + [f"http://b.net/{s}/{i}" for s in ("de", "fr") for i in range(60)]
+    rules = [("block", "a.com/de/"), ("allow", "a.com/fr/"), ("block", "b.net/de/1"), ("allow", "b.net/fr/1")]
+    judged = url_filter.judged_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    free = {(r.judged.path.split("/")[1], r.judged.verdict) for r in judged if r.judged.rule is None}
+    assert free == {("de", "block"), ("fr", "allow")}
+
+
+def test_empty_tables(spark):
+    docs = spark.createDataFrame([], DOCS)
+    benchmark = spark.createDataFrame([], "item_id long, text string")
+    assert decontaminate.benchmark_hits(docs, benchmark).count() == 0
+    assert pii.with_surrogates(docs, "key").count() == 0
+    assert packing.pack(docs, os.path.join(tokenizer_path())).count() == 0
+    assert url_filter.judged_urls(spark.createDataFrame([], "url string"), URL_RULES).count() == 0
+    assert html_text.with_main_text(spark.createDataFrame([], "html string")).count() == 0
