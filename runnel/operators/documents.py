@@ -24,18 +24,17 @@ def with_object(df: DataFrame, body: str = "body", alias: str = "doc") -> DataFr
     return df.withColumn(alias, J.parse_object(F.col(body)))
 
 
+def with_reject_reason(writes: DataFrame, require_id: bool = True) -> DataFrame:
+    """Adds ``reason``, why a write is rejected: null id or body not a JSON object; null for a valid write."""
+    no_id = F.col("doc_id").isNull() & F.lit(require_id)
+    no_object = J.parse_object(F.col("body")).isNull()
+    return writes.withColumn("reason", F.when(no_id, "null doc_id").when(no_object, "body is not a JSON object"))
+
+
 def split_valid_writes(writes: DataFrame, require_id: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(valid, rejects). Rejects carry a ``reason``: null id or body not a JSON object."""
-    parsed = with_object(writes)
-    ok = F.col("doc").isNotNull()
-    if require_id:
-        ok = ok & F.col("doc_id").isNotNull()
-    reason = F.when(F.col("doc_id").isNull() & F.lit(require_id), F.lit("null doc_id")).otherwise(
-        F.lit("body is not a JSON object")
-    )
-    valid = parsed.where(ok).drop("doc")
-    rejects = parsed.where(~ok | ok.isNull()).drop("doc").withColumn("reason", reason)
-    return valid, rejects
+    """(valid, rejects); rejects carry their ``reason``."""
+    checked = with_reject_reason(writes, require_id)
+    return checked.where(F.col("reason").isNull()).drop("reason"), checked.where(F.col("reason").isNotNull())
 
 
 def latest_by_id(valid: DataFrame, identity: list[str], order: str = "write_id") -> DataFrame:
@@ -48,8 +47,13 @@ def upsert_state(writes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(state, rejects): the last valid write per (index_name, doc_id), as
     (index_name, _id, write_id, body)."""
     valid, rejects = split_valid_writes(writes, require_id=True)
+    return latest_documents(valid), rejects
+
+
+def latest_documents(valid: DataFrame) -> DataFrame:
+    """The last of the valid writes per (index_name, doc_id): (index_name, _id, write_id, body)."""
     state = latest_by_id(valid, ["index_name", "doc_id"]).withColumnRenamed("doc_id", "_id")
-    return state.select("index_name", "_id", "write_id", "body"), rejects
+    return state.select("index_name", "_id", "write_id", "body")
 
 
 def generated_id(*parts: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from runnel.functions import json as J
 from runnel.operators import documents as docs
-from runnel.session import ensure_checkpoint_dir, new_work_path
+from runnel.session import ensure_checkpoint_dir, new_work_path, stored_apart
 from runnel.sinks import files
 from runnel.sources.tables import read_table
 
@@ -34,14 +34,20 @@ def _index_folder(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").partitionBy("index_name").parquet(path)
 
 
+def _read_index_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Documents in folders by index; an index named like a number stays text."""
+    return spark.read.schema("index_name string, _id string, write_id bigint, body string").parquet(path)
+
+
 def doc_upsert(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """The final content of every index after applying all writes, keyed by (index, id):
     (index_name, _id, write_id, body). Invalid writes go to a reject table."""
     out_path = out_path or new_work_path(spark, "doc_upsert")
-    state, rejects = docs.upsert_state(_writes(spark, tables_dir))
+    checked = docs.with_reject_reason(_writes(spark, tables_dir))
+    valid, rejects = stored_apart(checked, F.col("reason").isNull(), "doc_upsert_checked")
     rejects.write.mode("errorifexists").parquet(f"{out_path}/rejects")
-    _index_folder(state, f"{out_path}/state")
-    return spark.read.parquet(f"{out_path}/state").select("index_name", "_id", "write_id", "body")
+    _index_folder(docs.latest_documents(valid), f"{out_path}/state")
+    return _read_index_folder(spark, f"{out_path}/state").select("index_name", "_id", "write_id", "body")
 
 
 DOC_UPSERT_SQL = _UPSERT_STATE_SQL
@@ -58,7 +64,7 @@ def doc_append(spark: SparkSession, tables_dir: str, out_path: str | None = None
         "write_id", "index_name", docs.generated_id(F.lit(send_id), F.col("write_id")).alias("_id"), "body"
     )
     appended.write.mode("append").partitionBy("index_name").parquet(out_path)
-    return spark.read.parquet(out_path).select("write_id", "index_name", "_id", "body")
+    return _read_index_folder(spark, out_path).select("write_id", "index_name", "_id", "body")
 
 
 def doc_route(
@@ -69,12 +75,10 @@ def doc_route(
     out_path = out_path or new_work_path(spark, "doc_route")
     field = docs.template_field(template)
     media = docs.with_object(_writes(spark, tables_dir).where(F.col("index_name") == "media"))
-    media = media.where(F.col("doc").isNotNull()).withColumn("route", J.string_field(F.col("doc"), field))
-    routed = media.where(F.col("route").isNotNull()).select(
-        "write_id", docs.route_template(template, F.col("route")).alias("target_index"), "body"
-    )
-    quarantined = media.where(F.col("route").isNull()).select("write_id", "body")
-    quarantined.write.mode("errorifexists").parquet(f"{out_path}/quarantine")
+    target = docs.route_template(template, J.string_field(F.col("doc"), field))  # null without a string value
+    media = media.where(F.col("doc").isNotNull()).select("write_id", target.alias("target_index"), "body")
+    routed, quarantined = stored_apart(media, F.col("target_index").isNotNull(), "doc_route_checked")
+    quarantined.select("write_id", "body").write.mode("errorifexists").parquet(f"{out_path}/quarantine")
     routed.write.mode("errorifexists").partitionBy("target_index").parquet(f"{out_path}/indexes")
     return routed
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from runnel.functions import json as J
 from runnel.operators import relational as rel
-from runnel.session import new_work_path
+from runnel.session import new_work_path, stored_apart
 from runnel.sources.tables import read_table, scan_json
 
 _VALID = "json_valid(body) AND json_type(body) = 'OBJECT'"
@@ -53,11 +53,11 @@ def export_matching(spark: SparkSession, docs: DataFrame, options: dict) -> Data
     field, value, target = options["field"], options["value"], options["target"]
     chosen = docs.where(F.col("collection") == F.lit(options["collection"])).select("oid", "body")
     parsed = chosen.withColumn("doc", J.parse_object(F.col("body")))
-    parsed.where(F.col("doc").isNull()).select("oid", "body").write.mode("append").parquet(f"{target}/_quarantine")
-    matched = parsed.where(J.string_field(F.col("doc"), field) == F.lit(value)).dropDuplicates(["oid"])
-    matched.select("oid", J.string_field(F.col("doc"), field).alias(field), "body").write.mode("append").parquet(
-        f"{target}/documents"
-    )
+    found = parsed.select("oid", J.string_field(F.col("doc"), field).alias(field), "body", F.col("doc").isNotNull().alias("is_object"))
+    wanted = found.where(~F.col("is_object") | (F.col(field) == F.lit(value)))
+    matched, others = stored_apart(wanted, F.col("is_object"), "export_matching")
+    others.select("oid", "body").write.mode("append").parquet(f"{target}/_quarantine")
+    matched.drop("is_object").dropDuplicates(["oid"]).write.mode("append").parquet(f"{target}/documents")
     return spark.read.parquet(f"{target}/documents")
 
 

@@ -7,8 +7,12 @@ Checkpoints live next to the sink below the shared work folder.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from runnel.fs import child_names, read_batches
 from runnel.functions import json as J
@@ -148,6 +152,41 @@ SELECT DISTINCT topic, "partition", "offset", value, "timestamp" FROM topic_reco
 """
 
 
+def drained_and_resumed(
+    records: DataFrame, interval: str = "500 milliseconds", while_finishing: Callable[[], None] = lambda: None
+) -> DataFrame:
+    """Copies a stream of broker records in two runs: (topic, partition, offset, timestamp, value, run).
+
+    Run 1 takes a batch every ``interval``, is asked to stop after its first batch, and finishes
+    what has arrived by then. Run 2 starts from the checkpoint and takes the rest.
+    ``while_finishing`` is called once, when run 1 has settled what it still takes.
+    """
+    spark = records.sparkSession
+    base = new_work_path(spark, "stream_drain")
+    write = jobs.idempotent_batch_writer(f"{base}/out")
+    waiting = [while_finishing]
+
+    def copy(batch: DataFrame, batch_id: int, run: int) -> None:
+        write(batch.select("topic", "partition", "offset", "timestamp", "value", F.lit(run).alias("run")), batch_id)
+
+    def copy_last(batch: DataFrame, batch_id: int) -> None:
+        while waiting:
+            waiting.pop()()
+        copy(batch, batch_id, 1)
+
+    def available(foreach_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        return jobs.run_available(records, None, f"{base}/checkpoint", foreach_batch=foreach_batch)
+
+    query = jobs.start_every(records, None, f"{base}/checkpoint", interval, foreach_batch=lambda batch, n: copy(batch, n, 1))
+    while query.isActive and not query.lastProgress and query.status["message"] != "Waiting for data to arrive":
+        time.sleep(0.05)
+    jobs.drain(query, lambda: available(copy_last))
+    while waiting:  # nothing was left to finish
+        waiting.pop()()
+    available(lambda batch, n: copy(batch, n, 2))
+    return read_batches(spark, f"{base}/out").select("topic", "partition", "offset", "timestamp", "value", "run")
+
+
 def replay_by_day(spark: SparkSession, df: DataFrame, ts_col: str, base: str) -> DataFrame:
     """Feeds ``df`` into a stream one UTC day at a time, earliest first: each day is staged
     as its own files and taken by one trigger. Returns the rows with their ``batch_id``.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runnel.functions import json as J
 from runnel.functions.keys import route_partition
-from runnel.session import new_work_path
+from runnel.session import new_work_path, stored_apart
 from runnel.sources.profile import profile_files
 from runnel.sources.tables import read_table, table_path
 
@@ -86,8 +86,9 @@ def route_by_prefix(
         raise ValueError("routing needs at least 2 partitions")
     routed = route(_records(spark, tables_dir).select("topic", "partition", "offset", key_text().alias("key")), partitions, reserved)
     rejects_path = rejects_path or new_work_path(spark, "route_by_prefix_rejects")
-    routed.where(F.col("reject_reason").isNotNull()).drop("target_partition").write.mode("errorifexists").parquet(rejects_path)
-    return routed.where(F.col("reject_reason").isNull()).select("topic", "partition", "offset", "key", "target_partition")
+    kept, rejected = stored_apart(routed, F.col("reject_reason").isNull(), "route_by_prefix")
+    rejected.drop("target_partition").write.mode("errorifexists").parquet(rejects_path)
+    return kept.select("topic", "partition", "offset", "key", "target_partition")
 
 
 _ROUTE_SQL = """
@@ -183,8 +184,14 @@ def parse_json_fields(spark: SparkSession, tables_dir: str, quarantine: str | No
     chosen = _records(spark, tables_dir).where(F.col("topic").isin(JSON_TOPICS))
     parsed = parse_trip_fields(chosen.select("topic", "partition", "offset", "value"))
     quarantine = quarantine or new_work_path(spark, "parse_json_fields_quarantine")
-    parsed.where(F.col("doc").isNull()).select("topic", "partition", "offset", "value").write.mode("errorifexists").parquet(quarantine)
-    return parsed.where(F.col("doc").isNotNull()).select(
+    is_object = F.col("doc").isNotNull()
+    parsed = parsed.select(
+        "topic", "partition", "offset", *TRIP_STRING_FIELDS, "participants", "ts",
+        F.when(~is_object, F.col("value")).alias("value"), is_object.alias("is_object"),
+    )
+    typed, others = stored_apart(parsed, F.col("is_object"), "parse_json_fields")
+    others.select("topic", "partition", "offset", "value").write.mode("errorifexists").parquet(quarantine)
+    return typed.select(
         "topic", "partition", "offset", *TRIP_STRING_FIELDS, "participants", "ts"
     )
 

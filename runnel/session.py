@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark import SparkConf
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC wall clock, adaptive execution (coalesces small
 # shuffle partitions and splits skewed join partitions at run time), Arrow for the few
@@ -81,3 +82,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = new_work_path(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_apart(df: DataFrame, accepted: Column, job: str) -> tuple[DataFrame, DataFrame]:
+    """(rows where ``accepted`` is true, all other rows) of ``df``, computed in one pass.
+
+    The two kinds are saved in folders of their own, so reading one leaves out the other.
+    """
+    marked = df.withColumn("_accepted", F.coalesce(accepted, F.lit(False)))
+    path = new_work_path(df.sparkSession, job)
+    marked.write.partitionBy("_accepted").parquet(path)
+    back = df.sparkSession.read.schema(marked.schema).parquet(path)
+    return back.where("_accepted").drop("_accepted"), back.where("NOT _accepted").drop("_accepted")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runnel.session import stored_apart
+
 BOM = "\ufeff"
 
 
@@ -35,7 +37,7 @@ CSV_PARSE_OPTIONS = {
 
 
 def checked_csv(lines: DataFrame, header: str, line_col: str = "line", keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejects) from CSV text lines.
+    """(rows, rejects) from CSV text lines, which are measured once and stored.
 
     Lines equal to ``header`` (after cleaning) are dropped wherever they sit. A line with
     exactly as many fields as the header is parsed: quotes around a value are removed,
@@ -48,10 +50,11 @@ def checked_csv(lines: DataFrame, header: str, line_col: str = "line", keep: lis
     cleaned = lines.select(*keep, clean_line(F.col(line_col)).alias("_line"))
     body = cleaned.where(F.col("_line") != F.lit(header)).withColumn("_width", field_count(F.col("_line")))
     schema = ", ".join(f"`{n}` string" for n in names)
-    rows = body.where(F.col("_width") == width).select(
+    fitting, others = stored_apart(body, F.col("_width") == width, "checked_csv")
+    rows = fitting.select(
         *keep, F.from_csv(F.col("_line"), schema, CSV_PARSE_OPTIONS).alias("_r")
     ).select(*keep, *[F.col("_r").getField(n).alias(n) for n in names])
-    rejects = body.where(F.col("_width") != width).select(
+    rejects = others.select(
         *keep, F.col("_line").alias("line"), F.col("_width").alias("fields")
     )
     return rows, rejects

@@ -66,10 +66,21 @@ def start_every(
     return writer.start(sink_path) if sink_path is not None else writer.start()
 
 
-def drain(query: StreamingQuery) -> None:
-    """Finishes the records a running query has received, then stops it."""
-    query.processAllAvailable()
+def drain(query: StreamingQuery, finish: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Stops a running query when its present batch has ended, then finishes what has arrived.
+
+    ``finish`` is a :func:`run_available` of the same stream on the same checkpoint. It settles
+    at its start how far it reads, so draining ends even while records keep arriving; a later
+    run on the checkpoint takes those.
+    """
+    latest = lambda: query.lastProgress and query.lastProgress["batchId"]
+    present = latest()
+    while query.isActive and query.status["isTriggerActive"] and latest() == present:
+        time.sleep(0.02)
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {query.exception()}")
     query.stop()
+    return finish()
 
 
 def idempotent_batch_writer(out_path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:

@@ -94,11 +94,21 @@ def test_drain_finishes_received_records(spark, sf001, scratch):
     stream = spark.readStream.schema(log.schema).parquet(f"{scratch}/in/*")
     query = jobs.start_every(jobs.relay(stream), f"{scratch}/out", f"{scratch}/ck", "200 milliseconds")
     log.write.parquet(f"{scratch}/in/b")
-    jobs.drain(query)
+    jobs.drain(query, lambda: jobs.run_available(jobs.relay(stream), f"{scratch}/out", f"{scratch}/ck"))
     assert not query.isActive
     assert spark.read.parquet(f"{scratch}/out").count() == 2 * log.count()
 
 
+def test_a_stopped_stream_leaves_what_comes_later_to_the_next_run(spark, scratch):
+    schema = "topic string, partition int, offset long, timestamp timestamp, value binary"
+    # made-up records, one file each
+    land = lambda lo, hi: [spark.createDataFrame([("t", 0, i, dt.datetime(2024, 1, 1), b"v")], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in") for i in range(lo, hi)]
+    land(0, 4)
+    stream = file_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
+    out = streams.drained_and_resumed(stream, "200 milliseconds", lambda: land(4, 6))
+    assert sorted((r.offset, r.run) for r in out.collect()) == [(0, 1), (1, 1), (2, 1), (3, 1), (4, 2), (5, 2)]
+
+
 def test_batch_times_are_shared_and_never_go_back(spark, sf01, scratch):
     log = spark.read.parquet(f"{sf01}/topic_records.parquet")
     for i, (lo, hi) in enumerate([(0, 4000100), (4000100, 4000300), (4000300, 10**9)]):
