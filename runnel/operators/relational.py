@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.fs import read_committed, write_once
@@ -42,17 +42,20 @@ def join_inner(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
     return left.join(right, left[left_key] == right[right_key], "inner")
 
 
-def sort_into_ranges(df: DataFrame, order: list[Column], tie_break: list[Column], ranges: int) -> DataFrame:
-    """Total order split into ``ranges`` ordered ranges, each sorted, with ``range_id``.
+def sort_into_ranges(df: DataFrame, key: str, tie_break: str, ranges: int) -> DataFrame:
+    """Rows by ``key`` descending (nulls last), then ``tie_break``, with their ``range_id``.
 
-    Range partitioning on ``order`` alone keeps equal keys in one range; the tie-break
-    columns only order rows inside a range. Range ``i`` holds keys ordered before range
-    ``i + 1``.
+    Approximate quantiles cut the keys into ``ranges`` ranges of similar size; equal keys share
+    a range, and range ``i`` holds greater keys than range ``i + 1``. Each range is sorted by
+    many tasks, and the tie-break lets even the rows of one key spread over several.
     """
     if ranges < 1:
         raise ValueError("ranges must be at least 1")
-    ranged = df.repartitionByRange(ranges, *order).sortWithinPartitions(*order, *tie_break)
-    return ranged.withColumn("range_id", F.spark_partition_id())
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = (df.agg(F.percentile_approx(key, shares, 10_000)).first()[0] if shares else None) or []
+    passed = sum((F.when(F.col(key) >= F.lit(cut), 0).otherwise(1) for cut in cuts), F.lit(0))
+    order = [F.col("range_id"), F.col(key).desc_nulls_last(), F.col(tie_break)]
+    return df.withColumn("range_id", passed).repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def drop_key(df: DataFrame, key: str, value) -> DataFrame:

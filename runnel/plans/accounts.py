@@ -75,8 +75,7 @@ def join_dimension_stats(spark: SparkSession, tables_dir: str, min_age_exclusive
     """People older than 30 joined to their department: average salary and top age per
     department name and gender.
 
-    Departments are a small dimension; it is broadcast only after its row count is
-    checked, otherwise Spark plans a shuffle join.
+    Adaptive execution chooses the join from the measured size of the departments.
     """
     staff = read_table(spark, tables_dir, "staff").where(F.col("age") > min_age_exclusive)
     depts = read_table(spark, tables_dir, "departments").select(F.col("id"), F.col("name").alias("dept_name"))
@@ -119,15 +118,13 @@ FROM db_accounts ORDER BY id LIMIT 20
 def sort_by(spark: SparkSession, tables_dir: str, ranges: int = 3) -> DataFrame:
     """Accounts by balance descending (nulls last) in ``ranges`` ordered ranges.
 
-    Writes one sorted file per range, then returns (id, balance, range_id) read back in
+    Writes a folder of sorted files per range, then returns (id, balance, range_id) read back in
     range order, each range by balance descending then id.
     """
     accounts = read_table(spark, tables_dir, "db_accounts").select("id", "balance")
-    order = [F.col("balance").desc_nulls_last()]
-    ranged = rel.sort_into_ranges(accounts, order, [F.col("id").asc()], ranges)
     path = new_work_path(spark, "sort_by")
-    ranged.write.mode("errorifexists").parquet(path)
-    back = spark.read.parquet(path)
+    rel.sort_into_ranges(accounts, "balance", "id", ranges).write.partitionBy("range_id").parquet(path)
+    back = spark.read.schema("id bigint, balance double, range_id int").parquet(path)
     return back.orderBy(F.col("range_id"), F.col("balance").desc_nulls_last(), F.col("id")).select(
         "id", "balance", F.col("range_id").cast("int").alias("range_id")
     )

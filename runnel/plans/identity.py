@@ -7,7 +7,7 @@ phone meet a hot key; adaptive execution splits such skewed join partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runnel.operators import graph
@@ -86,3 +86,43 @@ def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     labels = graph.connected_components(nodes.select("id"), edges)
     return nodes.join(labels, "id").select("kind", "value", F.col("label").alias("component"))
+
+
+def _periods(seen: DataFrame, within: list[str]) -> DataFrame:
+    """Neighbouring rows of ``seen`` with the same imsi, in the order of time, made one."""
+    in_time = Window.partitionBy(*within).orderBy("first_seen", "imsi")
+    starts = F.coalesce(F.lag("imsi").over(in_time) != F.col("imsi"), F.lit(True)).cast("int")
+    numbered = seen.withColumn("starts", starts).withColumn("period", F.sum("starts").over(in_time))
+    return numbered.groupBy(*within, "period", "imsi").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("observations").alias("observations")
+    ).drop("period")
+
+
+def phone_sim_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SIM each phone used over time, a row per period without a change:
+    (phone, imsi, first_seen, last_seen, observations, is_current).
+
+    Periods are found within each day first and then joined over the days, so that a phone
+    seen very often is the work of many tasks.
+    """
+    links = read_table(spark, tables_dir, "identity_links")
+    kind = lambda c: F.lower(F.trim(c))
+    used = links.where((kind("src_kind") == "phone") & (kind("dst_kind") == "imsi") & F.col("dst_value").isNotNull())
+    seen = used.groupBy(F.trim("src_value").alias("phone"), F.trim("dst_value").alias("imsi"), F.col("observed_at").alias("first_seen")).agg(
+        F.count("*").alias("observations")
+    )
+    by_day = _periods(seen.withColumn("last_seen", F.col("first_seen")).withColumn("day", F.to_date("first_seen")), ["phone", "day"])
+    later = F.lead("first_seen").over(Window.partitionBy("phone").orderBy("first_seen", "imsi"))
+    periods = _periods(by_day.drop("day"), ["phone"]).withColumn("is_current", later.isNull())
+    return periods.select("phone", "imsi", "first_seen", "last_seen", "observations", "is_current")
+
+
+PHONE_SIM_HISTORY_SQL = """
+WITH o AS (SELECT trim(src_value) AS phone, trim(dst_value) AS imsi, observed_at FROM identity_links
+           WHERE lower(trim(src_kind)) = 'phone' AND lower(trim(dst_kind)) = 'imsi' AND dst_value IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY phone ORDER BY observed_at, imsi)
+              - row_number() OVER (PARTITION BY phone, imsi ORDER BY observed_at) AS run FROM o),
+p AS (SELECT phone, imsi, min(observed_at) AS first_seen, max(observed_at) AS last_seen, count(*)::BIGINT AS observations
+      FROM n GROUP BY phone, imsi, run)
+SELECT *, lead(first_seen) OVER (PARTITION BY phone ORDER BY first_seen, imsi) IS NULL AS is_current FROM p
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from runnel.functions import json as J
 from runnel.operators import documents as docs
-from runnel.session import ensure_checkpoint_dir, new_work_path, stored_apart
+from runnel.session import ensure_checkpoint_dir, new_work_path, stored, stored_apart
 from runnel.sinks import files
 from runnel.sources.tables import read_table
 
@@ -227,3 +227,45 @@ SELECT write_id,
        | (row_number() OVER (PARTITION BY ms, worker ORDER BY write_id) - 1) AS id
 FROM b
 """
+
+
+def trip_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per route, with the names that the airport documents give both ends:
+    (departure, arrival, departure_name, arrival_name, trips).
+
+    A field of an airport document is a code with its name; the latest document that names a
+    code counts. A missing or non-text end of a trip is null.
+    """
+    writes = _writes(spark, tables_dir).where(F.col("index_name").isin("trips", "airports"))
+    current = docs.with_object(stored(docs.index_state(writes), "trip_routes"))
+    ends = [J.string_field(F.col("doc"), end).alias(end) for end in ("departure", "arrival")]
+    routes = current.where(F.col("index_name") == "trips").select(*ends).groupBy("departure", "arrival").agg(F.count("*").alias("trips"))
+    fields = current.where(F.col("index_name") == "airports").select(
+        "write_id", F.explode(F.try_variant_get("doc", "$", "map<string,variant>")).alias("code", "name")
+    )
+    named = fields.where(F.schema_of_variant("name") == "STRING").select("write_id", "code", F.try_variant_get("name", "$", "string").alias("name"))
+    names = named.groupBy("code").agg(F.max(F.struct("write_id", "name")).alias("latest")).select("code", "latest.name")
+    for end in ("departure", "arrival"):
+        routes = routes.join(names.select(F.col("code").alias(end), F.col("name").alias(f"{end}_name")), end, "left")
+    return routes.select("departure", "arrival", "departure_name", "arrival_name", "trips")
+
+
+TRIP_ROUTES_SQL = f"""
+WITH v AS (SELECT * FROM index_writes WHERE {_VALID}),
+cur AS (
+  SELECT index_name, write_id, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY index_name, doc_id ORDER BY write_id DESC) AS rn FROM v WHERE doc_id IS NOT NULL)
+  WHERE rn = 1
+  UNION ALL SELECT index_name, write_id, body FROM v WHERE doc_id IS NULL),
+trips AS (
+  SELECT CASE WHEN json_type(body, '$.departure') = 'VARCHAR' THEN body->>'$.departure' END AS departure,
+         CASE WHEN json_type(body, '$.arrival') = 'VARCHAR' THEN body->>'$.arrival' END AS arrival
+  FROM cur WHERE index_name = 'trips'),
+fields AS (SELECT write_id, body, unnest(json_keys(body)) AS code FROM cur WHERE index_name = 'airports'),
+names AS (
+  SELECT code, arg_max(json_extract_string(body, '$."' || code || '"'), write_id) AS name
+  FROM fields WHERE json_type(json_extract(body, '$."' || code || '"')) = 'VARCHAR' GROUP BY code)
+SELECT departure, arrival, d.name AS departure_name, a.name AS arrival_name, count(*)::BIGINT AS trips
+FROM trips LEFT JOIN names d ON d.code = departure LEFT JOIN names a ON a.code = arrival
+GROUP BY ALL
+"""
