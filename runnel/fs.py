@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -28,6 +29,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString()
 
 
+def path_below(spark: SparkSession, file: str, folder: str) -> Column:
+    """The path of a ``_metadata.file_path`` column below ``folder``, with a leading slash."""
+    fs, p = _fs_path(spark, folder.rstrip("/"))
+    root = fs.makeQualified(p).toUri().getPath()
+    # the column is URL-encoded, but a plus sign in it is a plus sign
+    whole = F.url_decode(F.replace(F.regexp_replace(file, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    return F.substr(whole, F.lit(len(root) + 1))
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path``; empty when it does not exist."""
     fs, p = _fs_path(spark, path)

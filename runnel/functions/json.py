@@ -6,10 +6,13 @@ then read by JSON type, so a number never passes for a string or the other way r
 
 from __future__ import annotations
 
+import json
 import re
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, MapType, StringType
 
 _END = "end of the text"
 
@@ -83,3 +86,28 @@ def string_array_field(v: Column, name: str) -> Column:
         F.startswith(json_type(f), F.lit("ARRAY")),
         F.transform(arr, lambda e: F.when(json_type(e) == F.lit("STRING"), F.try_variant_get(e, "$", "string"))),
     )
+
+
+_SPACE = re.compile(r"[ \t\n\r]*")
+_DECODER = json.JSONDecoder(parse_int=str, parse_float=str, strict=False)  # numbers are not needed as such
+
+
+def written_fields(text: str) -> dict[str, bytes]:
+    """The fields of a JSON object that are not null: a string's characters, or else the JSON
+    text exactly as written, in UTF-8. Of a repeated name the last value counts."""
+    fields, skip = {}, lambda at: _SPACE.match(text, at).end()
+    at = skip(skip(0) + 1)
+    while text[at] != "}":
+        name, at = _DECODER.raw_decode(text, at)
+        start = skip(skip(at) + 1)  # after the colon
+        value, at = _DECODER.raw_decode(text, start)
+        fields[name] = None if value is None else value if text[start] == '"' else text[start:at]
+        at = skip(at)
+        at = skip(at + 1) if text[at] == "," else at
+    return {name: value.encode("utf-8", "replace") for name, value in fields.items() if value is not None}
+
+
+@F.pandas_udf(MapType(StringType(), BinaryType()))
+def object_fields(texts: pd.Series) -> pd.Series:
+    """``written_fields`` of each text, null for null. The texts must be JSON objects."""
+    return texts.map(written_fields, na_action="ignore")

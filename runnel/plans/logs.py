@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runnel.fs import path_below
 from runnel.operators import text as text_ops
-from runnel.sources.tables import read_table
+from runnel.session import new_work_path
+from runnel.sources.tables import read_table, scan_text
 
 LANDING_ROOT = "/landing/applogs/"
 _DAY_RE = r"/landing/applogs/([0-9]{4})/([0-9]{2})/([0-9]{2})/"
@@ -137,3 +139,60 @@ REBALANCE_SQL = "SELECT file_path, line FROM log_lines"
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct tokens of all log lines (HyperLogLog++, 1% standard error)."""
     return text_ops.approx_distinct_tokens(_log_lines(spark, tables_dir).select("line"), relative_sd=0.01)
+
+
+# date, time, level, [worker], message
+_ENTRY_RE = (
+    r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2})[ \t]+([0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3})[ \t]+"
+    r"([A-Za-z]+)[ \t]+\[([^\]]+)\][ \t]+(.*)"
+)
+
+
+def log_entries(lines: DataFrame) -> DataFrame:
+    """Lines (file_path, line) as (file_path, day, logged_at, level, worker, message), one row each.
+
+    ``day`` comes from the dated folders. A line that is no entry, such as one of a stack
+    trace, or whose time does not exist keeps its whole text as ``message``; the other
+    three columns are null.
+    """
+    text = F.regexp_replace("line", "\r\\z", "")
+    part = lambda number: F.regexp_extract("line", _ENTRY_RE, number)
+    stamp = F.try_to_timestamp(F.concat_ws(" ", part(1), part(2), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ss.SSS X"))
+    timed = lines.select("file_path", text.alias("line")).withColumn("logged_at", stamp)
+    of_entry = lambda value: F.when(F.col("logged_at").isNotNull(), value)
+    return timed.select(
+        "file_path",
+        landing_day().alias("day"),
+        "logged_at",
+        of_entry(F.upper(part(3))).alias("level"),
+        of_entry(part(4)).alias("worker"),
+        F.coalesce(of_entry(part(5)), "line").alias("message"),
+    )
+
+
+def ingest_landed_logs(spark: SparkSession, landing: str, table_path: str | None = None) -> DataFrame:
+    """The log files below the folder ``landing`` as a new table split by day, read back.
+
+    ``file_path`` is each file's path below ``landing``. Only a line feed ends a line. The
+    rows of a day are spread over as many files as their size needs.
+    """
+    lines = scan_text(spark, landing).withColumn("file_path", path_below(spark, "file_path", landing))
+    entries = log_entries(lines)
+    table_path = table_path or new_work_path(spark, "ingest_landed_logs")
+    entries.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(table_path)
+    return spark.read.schema(entries.schema).parquet(table_path).select(*entries.columns)
+
+
+INGEST_LANDED_LOGS_SQL = f"""
+WITH l AS (SELECT file_path, regexp_replace(line, '\r$', '') AS line FROM log_lines),
+e AS (SELECT *, regexp_extract(line, '{_ENTRY_RE}', ['d', 't', 'level', 'worker', 'message']) AS e FROM l),
+t AS (SELECT *, timezone('UTC', try_strptime(e.d || ' ' || e.t, '%Y-%m-%d %H:%M:%S.%g')) AS logged_at FROM e)
+SELECT file_path,
+       try_cast(regexp_extract(file_path, '{_DAY_RE}', 1) || '-' || regexp_extract(file_path, '{_DAY_RE}', 2) || '-' ||
+                regexp_extract(file_path, '{_DAY_RE}', 3) AS DATE) AS day,
+       logged_at,
+       CASE WHEN logged_at IS NOT NULL THEN upper(e.level) END AS level,
+       CASE WHEN logged_at IS NOT NULL THEN e.worker END AS worker,
+       CASE WHEN logged_at IS NOT NULL THEN e.message ELSE line END AS message
+FROM t
+"""

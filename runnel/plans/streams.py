@@ -140,6 +140,38 @@ SELECT id, departure, arrival, reason, participants, ts FROM r WHERE rn = 1
 """
 
 
+def stream_wide_put(
+    spark: SparkSession, tables_dir: str, topic: str = "trip-updates", store: tuple[str, dict[str, str]] | None = None
+) -> DataFrame:
+    """The latest known fields of each trip as cells of a wide table:
+    (row_key, family, qualifier, ts, value).
+
+    A record changes only the fields it carries; the one with the greatest (timestamp,
+    partition, offset) counts for each, so redelivered records and replays change nothing.
+    ``store`` also puts the cells into a wide-column store, by format name and options.
+    """
+    base = new_work_path(spark, "stream_wide_put")
+    records = _topic_stream(spark, tables_dir).where(F.col("topic") == F.lit(topic))
+    writer = jobs.cell_writer(f"{base}/cells", f"{base}/quarantine", store)
+    jobs.run_available(records, None, f"{base}/checkpoint", foreach_batch=writer)
+    return jobs.current_cells(spark, f"{base}/cells")
+
+
+STREAM_WIDE_PUT_SQL = """
+WITH t AS (SELECT "timestamp" AS t0, "partition" AS p, "offset" AS o, try(decode(value)) AS v
+           FROM topic_records WHERE topic = 'trip-updates'),
+d AS (SELECT * FROM t WHERE v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT'
+                            AND json_type(v, '$.id') IN ('BIGINT', 'UBIGINT')),
+k AS (SELECT *, unnest(json_keys(v)) AS qualifier FROM d),
+f AS (SELECT *, json_extract(v, '$."' || qualifier || '"') AS j FROM k WHERE qualifier <> 'id'),
+r AS (SELECT *, row_number() OVER (PARTITION BY v->>'$.id', qualifier ORDER BY t0 DESC, p DESC, o DESC) AS rn
+      FROM f WHERE json_type(j) <> 'NULL')
+SELECT v->>'$.id' AS row_key, 'B' AS family, qualifier, floor(epoch_us(t0) / 1000)::BIGINT AS ts,
+       encode(CASE WHEN json_type(j) = 'VARCHAR' THEN j->>'$' ELSE j::VARCHAR END) AS value
+FROM r WHERE rn = 1
+"""
+
+
 def stream_custom_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the broker log read through a custom offset-range feed, each address once:
     (topic, partition, offset, value, timestamp)."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from runnel.fs import read_batches, write_once
+from runnel.fs import read_batches, read_committed, write_once
 from runnel.functions import json as J
 from runnel.functions.text import concat_suffix, split_whitespace
 
@@ -206,6 +206,53 @@ def upsert_deltas_writer(
     return write
 
 
+def cell_writer(
+    cells_path: str, quarantine_path: str, store: tuple[str, dict[str, str]] | None = None, family: str = "B"
+) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer that puts the fields of JSON objects into the cells of a wide table.
+
+    The object's integer ``id`` is the row key; each other field that is not null is a cell.
+    A batch adds its newest cell per row and field below ``cells_path`` (see
+    :func:`current_cells`), and to ``store``, the (format, options) of a wide-column store,
+    if given; putting a cell again changes nothing there. Other values are quarantined.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        text = F.try_validate_utf8(F.col("value").cast("string"))
+        parsed = batch.withColumn("id", J.integer_field(J.parse_object(text), "id")).persist()
+        try:
+            write_once(spark, lambda: parsed.where("id IS NULL").drop("id"), f"{quarantine_path}/batch_id={batch_id}")
+            order = F.struct("timestamp", "partition", "offset").alias("_order")
+            fields = parsed.where("id IS NOT NULL").select(
+                F.col("id").cast("string").alias("row_key"), order, F.explode(J.object_fields(text)).alias("qualifier", "value")
+            )
+            newest = _newest_cells(fields.where("qualifier <> 'id'"))
+            write_once(spark, lambda: newest, f"{cells_path}/batch_id={batch_id}")
+            if store:
+                saved = read_committed(spark, f"{cells_path}/batch_id={batch_id}")
+                _as_cells(saved, family).write.format(store[0]).options(**store[1]).mode("append").save()
+        finally:
+            parsed.unpersist()
+
+    return write
+
+
+def _newest_cells(fields: DataFrame) -> DataFrame:
+    newest = fields.groupBy("row_key", "qualifier").agg(F.max(F.struct("_order", "value")).alias("cell"))
+    return newest.select("row_key", "qualifier", "cell.*")
+
+
+def _as_cells(newest: DataFrame, family: str) -> DataFrame:
+    ts = F.unix_millis("_order.timestamp").alias("ts")
+    return newest.select("row_key", F.lit(family).alias("family"), "qualifier", ts, "value")
+
+
+def current_cells(spark: SparkSession, cells_path: str, family: str = "B") -> DataFrame:
+    """The newest cell per row and field over every finished batch, in cell columns."""
+    return _as_cells(_newest_cells(read_batches(spark, cells_path)), family)
+
+
 def current_documents(spark: SparkSession, index_path: str) -> DataFrame:
     """The winner per id over every finished batch."""
     latest = read_batches(spark, index_path).groupBy("id").agg(F.max(F.struct("_order", "_doc")).alias("w"))
