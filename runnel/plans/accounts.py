@@ -187,10 +187,7 @@ def write_by_format(spark: SparkSession, tables_dir: str, fmt: str = "ORC") -> D
     accounts = read_table(spark, tables_dir, "db_accounts").select(*ACCOUNT_COLUMNS)
     path = new_work_path(spark, "write_by_format")
     files.write_by_format(accounts, path, fmt)
-    back = files.read_by_format(spark, path, fmt, ACCOUNT_SCHEMA)
-    if files.spark_format(fmt) == "text":
-        return back
-    return back.select(*ACCOUNT_COLUMNS)
+    return files.read_by_format(spark, path, fmt, ACCOUNT_SCHEMA).select(*ACCOUNT_COLUMNS)
 
 
 WRITE_BY_FORMAT_SQL = f"SELECT {', '.join(ACCOUNT_COLUMNS)} FROM db_accounts"

@@ -77,15 +77,17 @@ def test_appends_accumulate(spark, sf01, odd):
         assert_same(accounts.write_by_format(spark, d), d, accounts.WRITE_BY_FORMAT_SQL)
 
 
-@pytest.mark.parametrize("fmt", ["orc", "Parquet", "JSON", "csv"])
+@pytest.mark.parametrize("fmt", ["orc", "Parquet", "JSON", "csv", "TXT"])
 def test_write_by_format_round_trips(spark, odd, fmt):
     assert_same(accounts.write_by_format(spark, odd, fmt), odd, accounts.WRITE_BY_FORMAT_SQL)
 
 
 def test_write_by_format_txt_and_unknown(spark, sf001, scratch):
-    back = accounts.write_by_format(spark, sf001, "txt")
+    rows = spark.read.parquet(f"{sf001}/db_accounts.parquet")
+    files.write_by_format(rows, f"{scratch}/txt", "txt")
+    back = files.read_by_format(spark, f"{scratch}/txt", "txt")
     assert back.columns == ["value"]
-    assert back.count() == spark.read.parquet(f"{sf001}/db_accounts.parquet").count()
+    assert back.count() == rows.count()
     with pytest.raises(ValueError):
         files.write_by_format(spark.range(1), f"{scratch}/x", "XLS")
 
