@@ -1,11 +1,13 @@
 """Near-duplicate embeddings by spherical-cap filters.
 
-A filter is a direction; it holds the vectors whose angle to it is small. The directions are
-a product code: each is put together from one random unit vector per half of the dimensions,
-so many directions need few dot products, and the filters of a vector are listed by combining
-the best halves only. Similar vectors share filters; vectors that meet in a filter are compared
-exactly in double precision. The number of directions follows from the number of vectors, so
-filters stay equally full and the share of links found stays the same at any size.
+A filter is a direction; it holds the vectors whose angle to it is small. Directions come in
+randomly turned product codes: each is put together from one random unit vector per half of the
+turned dimensions, so many directions need few dot products, and the filters of a vector are
+listed by combining the best halves only. Similar vectors share filters; vectors that meet in a
+filter are compared exactly in double precision. Since the codes are turned at random, the chance
+that two vectors meet depends on their angle alone: it is measured on random pairs, and codes are
+added until nearly all pairs meet. Where filters would save nothing, as for few vectors or few
+dimensions, all vectors are compared.
 
 Equal vectors are compared once. A pair is counted in the first filter it shares, so no list
 of pairs is ever written, and very full filters are split over several tasks.
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from statistics import NormalDist
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,41 +30,77 @@ from runnel.session import ensure_checkpoint_dir, stored
 
 PART = 8_192  # vectors of one filter that a task holds on either side
 ROWS = 1_024
+TURNS = 16
+
+
+@lru_cache(maxsize=8)
+def _directions(codes: int, size: int, seed: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each turn, ``codes`` random unit vectors in either of two orthogonal halves of the space."""
+    draw, out = np.random.default_rng([seed, size]), []
+    for _ in range(TURNS):
+        turn = np.linalg.qr(draw.normal(size=(size, size)))[0]
+        halves = [half @ draw.normal(size=(half.shape[1], codes)) for half in np.split(turn, [size - size // 2], axis=1)]
+        out.append(tuple((h / np.linalg.norm(h, axis=0)).astype(np.float32) for h in halves))
+    return out
 
 
 @dataclass(frozen=True)
 class CapFilters:
-    """``codes`` unit vectors for each half of the dimensions; a vector is in the filters whose
-    direction it meets with a standardised dot product of ``height`` or more."""
+    """Filters for vectors of ``size`` dimensions, from ``codes`` unit vectors for each half and
+    turn; a vector is in those whose direction it meets with a cosine of ``least`` or more.
+    Without codes there is one filter, which holds every vector."""
 
-    codes: int
-    height: float
+    size: int
+    codes: int = 0
+    least: float = 0.0
     seed: int = 11
 
     @classmethod
-    def for_size(cls, vectors: int, similarity: float, members: int = 200, shared: float = 9.0) -> CapFilters:
-        """Filters with about ``members`` of ``vectors`` random vectors each, such that two
-        vectors of cosine ``similarity`` share about ``shared`` filters."""
-        normal = NormalDist()
-        part = min(members / max(vectors, 1), 0.01)
-        height = normal.inv_cdf(1 - part)
-        both = normal.cdf((similarity * (height + 1 / height) - height) / max(1 - similarity**2, 1e-6) ** 0.5)
-        return cls(int(np.ceil((shared / both / part) ** 0.5)), height)
-
-    def _halves(self, size: int) -> list[np.ndarray]:
-        draw = np.random.default_rng([self.seed, size])
-        halves = [draw.normal(size=(self.codes, n)) for n in (size - size // 2, size // 2)]
-        return [h / np.maximum(np.linalg.norm(h, axis=1, keepdims=True), 1e-300) for h in halves]
+    def for_size(cls, vectors: int, size: int, similarity: float, members: int = 200, recall: float = 0.99) -> CapFilters:
+        """Filters with about ``members`` of ``vectors`` random vectors each, or as many as are
+        similar to one vector if that is more, such that a share ``recall`` of the pairs of
+        cosine ``similarity`` have a filter in common."""
+        if vectors <= PART or size < 4:
+            return cls(size)
+        similarity = min(similarity, 1.0)
+        angles = np.linspace(0, np.pi, 100_001)
+        within = np.cumsum(np.sin(angles) ** (size - 2))  # share of the sphere within an angle of a direction
+        within /= within[-1]
+        angle = max(np.interp(members / vectors, within, angles), np.arccos(similarity))
+        part = np.interp(angle, angles, within)
+        draw = np.random.default_rng(size)
+        one, other = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in draw.normal(size=(2, ROWS, size)))
+        other -= (one * other).sum(axis=1, keepdims=True) * one
+        other *= (1 - similarity**2) ** 0.5 / np.linalg.norm(other, axis=1, keepdims=True)
+        codes = int(np.ceil((4 / part / TURNS) ** 0.5))
+        while TURNS * (codes * part) ** 2 < 1:  # else the filters take more comparisons than all pairs
+            caps = cls(size, codes, float(np.cos(angle)))
+            if caps.shared(one, similarity * one + other).mean() >= recall:
+                return caps
+            codes += codes // 8 + 1
+        return cls(size)
 
     def of(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(vector, filter) numbers for unit vectors in rows, by vector."""
-        one, two = self._halves(unit.shape[1])
-        first, second = unit[:, : one.shape[1]] @ one.T, unit[:, one.shape[1] :] @ two.T
-        least = self.height * (2 / unit.shape[1]) ** 0.5
-        # only first halves that some second half can lift over the limit are combined
-        row, i = np.nonzero(first >= least - second.max(axis=1, keepdims=True))
-        pair, j = np.nonzero(second[row] >= (least - first[row, i])[:, None])
-        return row[pair], i[pair] * self.codes + j
+        if not self.codes:
+            return np.arange(len(unit)), np.zeros(len(unit), dtype=np.int64)
+        unit, least, rows, numbers = unit.astype(np.float32), np.float32(self.least * 2**0.5), [], []
+        for turn, (one, two) in enumerate(_directions(self.codes, self.size, self.seed)):
+            first, second = unit @ one, unit @ two
+            # only first halves that some second half can lift over the limit are combined
+            row, i = np.nonzero(first >= least - second.max(axis=1, keepdims=True))
+            pair, j = np.nonzero(second[row] >= (least - first[row, i])[:, None])
+            rows.append(row[pair])
+            numbers.append((turn * self.codes + i[pair]) * self.codes + j)
+        row = np.concatenate(rows)
+        order = np.argsort(row, kind="stable")
+        return row[order], np.concatenate(numbers)[order]
+
+    def shared(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether unit vectors in the same row of ``a`` and ``b`` have a filter in common."""
+        filters = TURNS * self.codes**2 + 1
+        both = np.intersect1d(*(row * filters + number for row, number in (self.of(a), self.of(b))))
+        return np.isin(np.arange(len(a)), both // filters)
 
 
 def _unit_vectors(vectors: pd.Series) -> np.ndarray:
@@ -112,7 +150,8 @@ def embedding_components(vectors: DataFrame, similarity: float = 0.9) -> DataFra
     Rows link at a cosine of ``similarity`` or more; ``n_links`` counts other rows linked
     directly, ``component_id`` is the smallest vec_id reachable. Null, empty and zero vectors,
     and those with null or non-finite parts, link with nothing; vectors of different lengths
-    never link. Filters may miss a few links between different vectors and never add any.
+    never link. Filters may miss about one in a hundred links of cosine ``similarity``, fewer of
+    closer vectors, and never add any.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -125,20 +164,21 @@ def embedding_components(vectors: DataFrame, similarity: float = 0.9) -> DataFra
         .withColumn("id", F.monotonically_increasing_id())
     )
     distinct = stored(distinct, "embeddings")
-    caps = CapFilters.for_size(distinct.count(), similarity)
+    sizes = distinct.groupBy(F.size("embedding").alias("size")).count().collect()
+    caps = {r["size"]: CapFilters.for_size(r["count"], r["size"], similarity) for r in sizes}
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, same in batch.groupby(batch["embedding"].map(len)):
                 for at in range(0, len(same), ROWS):
                     part = same.iloc[at : at + ROWS]
-                    row, number = caps.of(_unit_vectors(part["embedding"]))
+                    row, number = caps[size].of(_unit_vectors(part["embedding"]))
                     ends = np.cumsum(np.bincount(row, minlength=len(part)))[:-1]
                     yield part.assign(size=size, filters=np.split(number, ends))
 
     schema = f"id long, copies long, embedding {distinct.schema['embedding'].dataType.simpleString()}, size int, filters array<bigint>"
-    members = distinct.select("id", "copies", "embedding").mapInPandas(listed, schema).withColumn("filter", F.explode("filters"))
-    members = stored(members, "embeddings")
+    members = distinct.select("id", "copies", "embedding").mapInPandas(listed, schema)
+    members = stored(members, "embeddings").withColumn("filter", F.explode("filters"))
     full = members.groupBy("size", "filter").agg(F.ceil(F.count("*") / PART).alias("parts")).where("parts > 1")
     dealt = members.join(stored(full, "embeddings"), ["size", "filter"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))

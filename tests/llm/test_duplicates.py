@@ -76,6 +76,25 @@ def test_embedding_links_match_brute_force(spark):
     assert len(got) == len(rows)
 
 
+def test_similar_embeddings_share_filters_at_any_table_size():
+    draw = np.random.default_rng(8)
+    for size in (5, 64):
+        a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in draw.normal(size=(2, 1_000, size)))
+        b -= (a * b).sum(axis=1, keepdims=True) * a
+        b = 0.9 * a + 0.19**0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
+        for vectors in (20_000, 200_000, 2_000_000, 20_000_000):
+            caps = embedding_dedup.CapFilters.for_size(vectors, size, 0.9)
+            assert caps.shared(a, b).mean() >= 0.97, (vectors, size)
+
+
+def test_embeddings_of_few_dimensions_link(spark):
+    vectors = np.random.default_rng(9).normal(size=(300, 3))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    got = {r.vec_id: r.n_links for r in embedding_dedup.embedding_components(df).collect()}
+    assert [got[i] for i in range(300)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
 def test_empty_tables(spark):
     assert simhash.simhash_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert embedding_dedup.embedding_components(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
