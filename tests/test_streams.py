@@ -77,6 +77,16 @@ def test_custom_feed_restart_neither_skips_nor_repeats(spark, sf01, scratch):
     assert back.select("topic", "partition", "offset").distinct().count() == back.count()
 
 
+def test_custom_feed_spreads_a_long_partition_over_tasks(spark, scratch):
+    # made-up records of one partition, the first 300 delivered twice
+    rows = spark.range(1000).union(spark.range(300)).selectExpr("'t' AS topic", "0 AS partition", "id AS offset", "encode(id, 'UTF-8') AS value", "timestamp_seconds(id) AS timestamp")
+    rows.write.parquet(f"{scratch}/a log")
+    jobs.run_available(log_feed_stream(spark, f"{scratch}/a log", offsets_per_task=100), f"{scratch}/out", f"{scratch}/ck")
+    back = spark.read.parquet(f"{scratch}/out")
+    assert sorted(r.offset for r in back.collect()) == list(range(1000))
+    assert len(back.inputFiles()) == 10  # one file a task
+
+
 def test_relay_restart_from_checkpoint(spark, sf01, scratch):
     log = spark.read.parquet(f"{sf01}/topic_records.parquet")
     log.where(F.col("offset") < 4000100).write.parquet(f"{scratch}/in/a")
