@@ -2,7 +2,8 @@
 
 A page is cut into blocks at block-level tags. The first pass decides blocks by length, link
 density and stop-word density; what lies in navigation, adverts, forms and the like is never
-text, and inside an article a block needs no stop words. The second pass gives short blocks
+text, and inside an article a block needs no stop words. Nor does it on pages in languages
+without a list of them, where length and link density decide. The second pass gives short blocks
 that stay open the label of the nearest decided neighbours.
 """
 
@@ -54,6 +55,8 @@ _NOISE = re.compile(
     re.IGNORECASE,
 )
 _WORD = re.compile(r"[^\W\d_]+")
+# Chinese, Japanese and Korean characters, which say about as much as three letters
+_DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\U00020000-\U0003ffff]")
 
 
 @dataclass
@@ -126,8 +129,14 @@ def blocks_of(html: str) -> list[Block]:
     return blocks
 
 
-def _decided(block: Block) -> bool | None:
-    """Good, bad, or None where a block is too short to tell."""
+def _stop_share(texts: list[str]) -> float:
+    words = [w for text in texts for w in _WORD.findall(text.lower())]
+    return sum(w in STOP_WORDS for w in words) / max(len(words), 1)
+
+
+def _decided(block: Block, listed: bool) -> bool | None:
+    """Good, bad, or None where a block is too short to tell; ``listed`` says whether the stop
+    words are those of the page's language."""
     size = len(block.text)
     if block.noise or block.linked > LINKS * size and not (block.article and size > block.linked):
         return False
@@ -135,10 +144,11 @@ def _decided(block: Block) -> bool | None:
         return False
     if block.article and (size >= SHORT or block.heading):
         return True
-    if size < SHORT:
+    if size + 2 * len(_DENSE.findall(block.text)) < SHORT:
         return None
-    words = _WORD.findall(block.text.lower())
-    stops = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
+    if not listed:
+        return True
+    stops = _stop_share([block.text])
     if stops >= MANY_STOPS or size >= LONG and stops >= FEW_STOPS:
         return True
     return None if stops >= FEW_STOPS else False
@@ -152,7 +162,9 @@ def main_text(html: str | None) -> str:
     """
     blocks = blocks_of(html) if html else []
     # noise never speaks for what stands beside it
-    first = [_decided(b) for b in blocks]
+    free = [b.text for b in blocks if not b.noise and not b.article and b.linked <= LINKS * len(b.text)]
+    listed = _stop_share(free) >= FEW_STOPS
+    first = [_decided(b, listed) for b in blocks]
     speaks = [label if not b.noise else None for label, b in zip(first, blocks)]
     before, after, last = [], [], None
     for label in speaks:

@@ -129,6 +129,14 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<!-- x -->", "<script>x</script>")] == [""] * 4
 
 
+def test_main_text_in_languages_without_stop_words():
+    russian = "Вчера вечером жители города собрались на площади, чтобы послушать музыку и посмотреть на огни."
+    chinese = "昨天晚上,城里的居民聚集在广场上听音乐,看灯光,一直待到深夜才回家。"
+    for text in (russian, chinese):
+        page = f"<body><div><a href='/a'>{text}</a></div><div><p>{text}</p><p>{text}</p></div><footer>{text}</footer></body>"
+        assert html_text.main_text(page) == f"{text}\n{text}"
+
+
 def test_url_verdicts(spark):
     urls = {
         None: ("", "", None), "no scheme": ("", "", None), "http://A.org/x?y": ("a.org", "/x", "org/"), "http://b.example.org/en/12#t": ("b.example.org", "/en/12", "example.org/en/1"),
