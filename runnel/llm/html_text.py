@@ -32,7 +32,7 @@ STOP_WORDS = frozenset(
     ha la las lo los más me muy no para pero por si sin su sus también una y ya""".split()
 )
 
-_SKIPPED = "script|style|noscript|template|svg|math|iframe|object|title|textarea|select|button"
+_SKIPPED = "script|style|noscript|template|svg|annotation-xml|annotation|iframe|object|title|textarea|select|button"
 # attributes end before the next "<", so a stray quote never makes the scan run ahead
 _ATTRIBUTES = r"(?:[^<>\"']++|\"[^<\"]*+\"|'[^<']*+')*+"
 _TOKEN = re.compile(
@@ -138,7 +138,7 @@ def _decided(block: Block, listed: bool) -> bool | None:
     """Good, bad, or None where a block is too short to tell; ``listed`` says whether the stop
     words are those of the page's language."""
     size = len(block.text)
-    if block.noise or block.linked > LINKS * size and not (block.article and size > block.linked):
+    if block.noise or block.linked > LINKS * size and not block.article:
         return False
     if "\N{COPYRIGHT SIGN}" in block.text[:40] and not block.article:
         return False

@@ -129,6 +129,12 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<!-- x -->", "<script>x</script>")] == [""] * 4
 
 
+def test_main_text_keeps_links_and_formulas_of_an_article():
+    page = """<nav><a href="/">Home</a></nav><article><h2><a href="/t">Title</a></h2><p>Let <math><semantics><mi>x</mi><annotation encoding="t">\\x</annotation>
+    </semantics></math> be.</p><ul><li><a href="/1">One</a></li><li><a href="/2">Two</a></li></ul></article>"""
+    assert html_text.main_text(page) == "Title\nLet x be.\nOne\nTwo"
+
+
 def test_main_text_in_languages_without_stop_words():
     russian = "Вчера вечером жители города собрались на площади, чтобы послушать музыку и посмотреть на огни."
     chinese = "昨天晚上,城里的居民聚集在广场上听音乐,看灯光,一直待到深夜才回家。"
