@@ -40,14 +40,14 @@ class Phrases:
     holders: dict[int, list[list[str]]]
 
     @classmethod
-    def of(cls, items: list[tuple[str, str | None]], size: int) -> Phrases:
+    def of(cls, items: list[tuple[str | None, str | None]], size: int) -> Phrases:
         numbers: dict[bytes, int] = {}
         held: dict[int, dict[tuple[int, ...], set[str]]] = {}
         for item, text in items:
             words = [numbers.setdefault(w, len(numbers) + 1) for w in words_of(text)]
             length = min(size, len(words))
             for i in range(len(words) - length + 1 if words else 0):
-                held.setdefault(length, {}).setdefault(tuple(words[i : i + length]), set()).add(item)
+                held.setdefault(length, {}).setdefault(tuple(words[i : i + length]), set()).update([] if item is None else [item])
         return cls(numbers, {n: np.array(list(w), dtype=np.int64) for n, w in held.items()}, {n: [sorted(x) for x in w.values()] for n, w in held.items()})
 
     def occurrences(self, texts: list[list[bytes]]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -127,10 +127,10 @@ def _shards(texts: list[str | None]) -> Iterator[tuple[int, list[list[bytes]]]]:
         yield start, shard
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[str, str | None]]]:
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[str | None, str | None]]]:
     """The items in blocks of bounded size, one block at a time on the driver."""
     block, held = [], 0
-    for row in benchmark.select(F.col("item_id").cast("string"), "text").where("item_id IS NOT NULL").toLocalIterator():
+    for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         block.append((row[0], row[1]))
         held += len(row[1] or "")
         if held >= block_chars:
@@ -154,8 +154,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
     ``spans`` are the merged ranges [first word, end) of ``text`` inside occurrences of item
     windows; ``items`` the ids, as sorted strings, of items with a window in the text. An item
-    of fewer words than ``window`` is one window; items without words, a text or an id match
-    nothing. Null texts have no words. The benchmark goes over all texts in blocks of about
+    of fewer words than ``window`` is one window; items without words or a text match
+    nothing, and those without an id give spans only. Null texts have no words. The benchmark goes over all texts in blocks of about
     ``block_chars`` characters.
     """
 

@@ -29,11 +29,11 @@ def test_benchmark_hits_match_brute_force(spark):
             for item, passage in items:
                 wanted = decontaminate.words_of(passage)
                 size = min(4, len(wanted))
-                for i in range(len(wanted) - size + 1 if wanted and item is not None else 0):
+                for i in range(len(wanted) - size + 1 if wanted else 0):
                     for j in range(len(words) - size + 1):
                         if words[j : j + size] == wanted[i : i + size]:
                             hit.update(range(j, j + size))
-                            names.add(str(item))
+                            names.update([] if item is None else [str(item)])
             assert {k for a, b in row.hits.spans for k in range(a, b)} == hit
             assert row.hits["items"] == sorted(names) and row.hits.n_words == len(words)
     clean = decontaminate.without_benchmark(docs, benchmark, window=4)
@@ -41,6 +41,14 @@ def test_benchmark_hits_match_brute_force(spark):
     assert clean.where("doc_id = 64").first().text == "only three"
 
 
+def test_passages_of_items_without_ids_are_found_and_cut(spark):
+    docs = spark.createDataFrame([(1, "Before. one two three four. After")], DOCS)
+    benchmark = spark.createDataFrame([(None, "one two three four")], "item_id long, text string")
+    hits = decontaminate.benchmark_hits(docs, benchmark, window=4).first().hits
+    assert (hits.spans, hits["items"]) == ([[1, 5]], [])
+    assert "two" not in decontaminate.without_benchmark(docs, benchmark, window=4).first().text
+
+
 def test_surrogates(spark):
     # all persons and numbers here are made up for the test
     rows = [
