@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.llm import decontaminate, embedding_dedup, html_text, language, packing, pii, quality, simhash, toxicity, url_filter
+from runnel.llm import decontaminate, embedding_dedup, html_text, language, packing, pii, quality, simhash, toxicity, url_filter, vector_codes
 from runnel.llm.samples import id_remainder
+from runnel.session import stored
 from runnel.sources.tables import read_table
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
@@ -101,3 +102,16 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.train(docs, docs.select("doc_id", "lang").where(~held_out))
     named = language.with_language(docs.select("doc_id", "text"), model)
     return named.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings as codes of 8 parts with 16 entries each: (vec_id, code, error, label_error,
+    codebooks_sha256). Embeddings with null or non-finite components are left out."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = vector_codes.learn(vectors, "embedding", order="vec_id")
+    if books is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    coded = stored(vector_codes.with_codes(vectors, books, "embedding").select("vec_id", "label", "codes.*"), "embedding_codes")
+    errors = coded.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    joined = coded.join(errors, F.col("label").eqNullSafe(F.col("same_label")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"))
