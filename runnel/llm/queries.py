@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.llm import decontaminate, embedding_dedup, html_text, language, packing, pii, quality, simhash, toxicity, url_filter, vector_codes
+from runnel.llm import collocations, decontaminate, embedding_dedup, html_text, language, packing, pii, quality, simhash, toxicity, url_filter, vector_codes, word_model
 from runnel.llm.samples import id_remainder
 from runnel.session import stored
 from runnel.sources.tables import read_table
@@ -115,3 +115,16 @@ def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     errors = coded.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
     joined = coded.join(errors, F.col("label").eqNullSafe(F.col("same_label")))
     return joined.select("vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"))
+
+
+def document_word_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document's words are in this corpus: (doc_id, held_out, n_tokens, n_known,
+    train_tokens, base_score, score)."""
+    held_out = _held_out(7, 2)
+    scored = word_model.word_scores(read_table(spark, tables_dir, "documents"), learned=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language: (lang, rank, phrase, a, l, r, n, score)."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
