@@ -128,7 +128,7 @@ def _named(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, longest: int
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["lang", "size", "key", "phrase", "words"])
 
 
-def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int = 4, slots: int = 1 << 24, text: str = "text", lang: str = "lang") -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int = 4, slots: int = 1 << 22, text: str = "text", lang: str = "lang") -> DataFrame:
     """Phrases of up to ``longest`` words that occur at least ``least`` times in the texts of a
     language: (lang, size, phrase, f), and as size 0 the number ``f`` of all its words.
 
@@ -162,7 +162,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int
         new = found[frequent_since[found] == NEVER]
         frequent_since[new] = scan + 1
         last = scan + 1 if len(new) else last
-        table.unpersist()
+        table.destroy()
         scan += 1
 
     totals = counts.select("keys", "counts").mapInArrow(lambda batches: _frequent_rows(batches, least), "key long, f long")
