@@ -46,6 +46,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Deletes a working folder that the caller made in this run and no longer reads."""
+    fs, p = _fs_path(spark, folder)
+    fs.delete(p, True)
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write into ``folder`` completed (its success marker exists)."""
     return path_exists(spark, f"{folder}/_SUCCESS")
