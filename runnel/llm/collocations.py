@@ -7,8 +7,8 @@ for as many scans as there are shards: so phrases of all lengths are counted sid
 in every shard once.
 
 Which phrases were seen often enough, and since when, is kept in a table of one byte for each of
-a fixed number of slots, which every task gets. Phrases that share a slot only cause more to be
-counted: a phrase is still counted in every shard once, so no count is ever wrong or missing.
+a fixed number of slots, two for a phrase, which every task gets. Phrases that share slots only
+cause more to be counted: a phrase is still counted in every shard once, so no count is ever wrong or missing.
 Counts travel as packed arrays by ranges of the phrases' hashes.
 """
 
@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runnel.fs import remove
 from runnel.llm.words import Words, from_bytes, in_slices, mixed, summed, to_bytes, words
 from runnel.session import new_work_path, stored
 
@@ -61,8 +62,22 @@ def _phrases(chunk: pa.RecordBatch, longest: int) -> Iterator[tuple[int, Words,
         yield size, found, keys, piece[: len(keys)] == piece[size - 1 :]
 
 
-def _slot(keys: np.ndarray, slots: int) -> np.ndarray:
-    return keys & np.uint64(slots - 1)
+def _places(keys: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two slots of each phrase."""
+    return keys & np.uint64(slots - 1), (keys >> np.uint64(24)) & np.uint64(slots - 1)
+
+
+def _since(keys: np.ndarray, frequent_since: np.ndarray) -> np.ndarray:
+    """The scan since when both slots of a phrase are taken."""
+    one, two = _places(keys, len(frequent_since))
+    return np.maximum(frequent_since[one], frequent_since[two])
+
+
+def _taken(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether both slots of a phrase are set in a table of one bit a slot."""
+    bit = lambda place: (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+    one, two = _places(keys, 8 * len(bits))
+    return bit(one) & bit(two)
 
 
 def _counted(batches: Iterator[pa.RecordBatch], scan: int, shards: int, frequent_since: np.ndarray, longest: int, slices: int) -> Iterator[pa.RecordBatch]:
@@ -74,7 +89,7 @@ def _counted(batches: Iterator[pa.RecordBatch], scan: int, shards: int, frequent
                 since = np.zeros(len(keys), np.uint8)
             else:
                 since = np.maximum(shorter[:-1], shorter[1:])
-            shorter = frequent_since[_slot(keys, len(frequent_since))]
+            shorter = _since(keys, frequent_since)
             for start in range(max(scan - shards + 1, 0), scan + 1):
                 found, counts = summed(chosen := keys[fits & (since == start)], np.ones(len(chosen), np.int64))
                 rows += [(size, start, i, to_bytes(found[part]), to_bytes(counts[part])) for i, part in in_slices(found, slices)]
@@ -101,7 +116,7 @@ def _frequent(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[tuple[n
 
 def _frequent_slots(batches: Iterator[pa.RecordBatch], least: int, slots: int) -> Iterator[pa.RecordBatch]:
     for keys, _ in _frequent(batches, least):
-        yield pa.RecordBatch.from_arrays([pa.array(np.unique(_slot(keys, slots)).astype(np.int32))], ["slot"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(_places(keys, slots))).astype(np.int32))], ["slot"])
 
 
 def _frequent_rows(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -120,7 +135,7 @@ def _named(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, longest: int
                 rows += [(lang, 0, 0, "", n) for lang, n in zip(langs, per_text) if n]
             else:
                 fits = fits & parts[:-1] & parts[1:]
-            parts = frequent[_slot(keys, len(frequent))]
+            parts = _taken(keys, frequent)
             places = np.flatnonzero(fits & parts)
             different, first = np.unique(keys[places], return_index=True)
             rows += [(langs[found.text[i]], size, key, found.phrase(i, size), 0) for key, i in zip(different.view(np.int64).tolist(), places[first].tolist())]
@@ -140,7 +155,8 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int
         raise ValueError("too many shards")
     spark = docs.sparkSession
     rows = docs.select(F.col(text).alias("text"), F.coalesce(lang, F.lit("und")).alias("lang"))
-    path = new_work_path(spark, "phrases/shards")
+    base = new_work_path(spark, "phrases")
+    path = f"{base}/shards"
     rows.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards))).write.partitionBy("shard").parquet(path)
     dealt = spark.read.schema("text string, lang string, shard long").parquet(path)
     size = dealt.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
@@ -155,7 +171,10 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int
             lambda batches: _counted(batches, scan, shards, table.value, longest, slices), COUNTS
         )
         together = counts.unionByName(found).groupBy("size", "since", "slice")
-        counts = stored(together.applyInArrow(lambda part: _merged(part, scan, shards, least), COUNTS), "phrases/counts")
+        together.applyInArrow(lambda part: _merged(part, scan, shards, least), COUNTS).write.parquet(f"{base}/counts-{scan}")
+        counts = spark.read.schema(COUNTS).parquet(f"{base}/counts-{scan}")
+        if scan:
+            remove(spark, f"{base}/counts-{scan - 1}")
         shorter = counts.where(F.col("size") < longest).select("keys", "counts")
         found = shorter.mapInArrow(lambda batches: _frequent_slots(batches, least, slots), "slot int").distinct().toPandas()["slot"].to_numpy()
         frequent_since = frequent_since.copy()
@@ -166,16 +185,20 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int
         scan += 1
 
     totals = counts.select("keys", "counts").mapInArrow(lambda batches: _frequent_rows(batches, least), "key long, f long")
-    found = counts.select("keys", "counts").mapInArrow(lambda batches: _frequent_slots(batches, least, slots), "slot int").distinct().toPandas()["slot"]
-    frequent = np.zeros(slots, bool)
+    found = counts.select("keys", "counts").mapInArrow(lambda batches: _frequent_slots(batches, least, 8 * slots), "slot int").distinct().toPandas()["slot"]
+    frequent = np.zeros(8 * slots, bool)
     frequent[found.to_numpy()] = True
-    table = spark.sparkContext.broadcast(frequent)
+    table = spark.sparkContext.broadcast(np.packbits(frequent, bitorder="little"))
     named = dealt.select("text", "lang").mapInArrow(
         lambda batches: _named(batches, table.value, longest), "lang string, size long, key long, phrase string, words long"
     )
     named = named.groupBy("lang", "size", "key", "phrase").agg(F.sum("words").alias("words"))
     joined = named.join(totals, "key", "left").where("size = 0 OR f IS NOT NULL")
-    return stored(joined.select("lang", "size", "phrase", F.when(F.col("size") == 0, F.col("words")).otherwise(F.col("f")).alias("f")), "phrases/frequent")
+    frequency = F.when(F.col("size") == 0, F.col("words")).otherwise(F.col("f"))
+    result = stored(joined.select("lang", "size", "phrase", frequency.alias("f")), "frequent_phrases")
+    table.destroy()
+    remove(spark, base)
+    return result
 
 
 def _joined_words(first, length):
