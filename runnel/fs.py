@@ -29,6 +29,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString()
 
 
+def file_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI, for readers other than Spark's."""
+    fs, p = _fs_path(spark, path.rstrip("/"))
+    return fs.makeQualified(p).toUri().toString()
+
+
 def path_below(spark: SparkSession, file: str, folder: str) -> Column:
     """The path of a ``_metadata.file_path`` column below ``folder``, with a leading slash."""
     fs, p = _fs_path(spark, folder.rstrip("/"))

@@ -19,7 +19,9 @@ from runnel.functions import json as J
 from runnel.session import new_work_path
 from runnel.sources.tables import read_table, table_path
 from runnel.streaming import jobs
-from runnel.streaming.sources import file_stream, log_feed_stream
+from runnel.streaming.documents import json_documents, read_documents, save_documents
+from runnel.streaming.feed import feed_appender, feed_stream
+from runnel.streaming.sources import file_stream
 
 TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
@@ -175,7 +177,9 @@ FROM r WHERE rn = 1
 def stream_custom_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the broker log read through a custom offset-range feed, each address once:
     (topic, partition, offset, value, timestamp)."""
-    out, _ = _run(log_feed_stream(spark, table_path(tables_dir, "topic_records")), "stream_custom_source")
+    base = new_work_path(spark, "feed")
+    jobs.run_available(_topic_stream(spark, tables_dir), None, f"{base}/landed", foreach_batch=feed_appender(f"{base}/feed"))
+    out, _ = _run(feed_stream(spark, f"{base}/feed"), "stream_custom_source")
     return out.select("topic", "partition", "offset", "value", "timestamp")
 
 
@@ -184,6 +188,26 @@ SELECT DISTINCT topic, "partition", "offset", value, "timestamp" FROM topic_reco
 """
 
 
+def save_topic_documents(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The JSON objects among the broker records as documents of a store, one collection per
+    topic, as read back: (collection, _id, body).
+
+    ``store`` is the folder of the store. A failed task, a batch that comes again and a restart
+    leave nothing twice, and readers see whole micro-batches only.
+    """
+    base = new_work_path(spark, "save_topic_documents")
+    store = store or f"{base}/store"
+    save_documents(json_documents(_topic_stream(spark, tables_dir)), f"{base}/checkpoint", store)
+    return read_documents(spark, store)
+
+
+SAVE_TOPIC_DOCUMENTS_SQL = """
+WITH t AS (SELECT DISTINCT topic, "partition" AS p, "offset" AS o, try(decode(value)) AS body FROM topic_records)
+SELECT topic AS collection, p || '-' || o AS _id, body FROM t
+WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+"""
+
+
 def drained_and_resumed(
     records: DataFrame, interval: str = "500 milliseconds", while_finishing: Callable[[], None] = lambda: None
 ) -> DataFrame:

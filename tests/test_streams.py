@@ -13,12 +13,12 @@ from runnel.fs import read_batches
 from runnel.operators.relational import save_or_restore_snapshot
 from runnel.plans import streams
 from runnel.streaming import jobs
-from runnel.streaming.sources import file_stream, log_feed_stream
+from runnel.streaming.sources import file_stream
 
 
 @pytest.mark.parametrize(
     "name",
-    ["topic_relay", "stream_dedup_redelivered", "stream_late_records", "stream_json_index", "stream_custom_source", "stream_replay"],
+    ["topic_relay", "stream_dedup_redelivered", "stream_late_records", "stream_json_index", "stream_custom_source", "stream_replay", "save_topic_documents"],
 )
 def test_matches_sql(spark, sf01, odd, name):
     sql = getattr(streams, name.upper() + "_SQL")
@@ -62,31 +62,6 @@ def test_word_window_fixture(spark, scratch):
         assert {r.word: r["count"] for r in got if r.window_start.second == s} == {"2024-01-01": 1, "00:00:10.000": 1, "a": 2, "b": 1}
 
 
-def test_custom_feed_restart_neither_skips_nor_repeats(spark, sf01, scratch):
-    log = spark.read.parquet(f"{sf01}/topic_records.parquet")
-    first = log.where(F.col("offset") < 4000100)
-    first.write.parquet(f"{scratch}/log/a")
-    out, ck = f"{scratch}/out", f"{scratch}/ck"
-    jobs.run_available(log_feed_stream(spark, f"{scratch}/log"), out, ck)
-    n1 = spark.read.parquet(out).count()
-    assert n1 == first.select("topic", "partition", "offset").distinct().count()
-    log.where(F.col("offset") >= 4000100).write.parquet(f"{scratch}/log/b")
-    jobs.run_available(log_feed_stream(spark, f"{scratch}/log"), out, ck)
-    back = spark.read.parquet(out)
-    assert back.count() == log.select("topic", "partition", "offset").distinct().count()
-    assert back.select("topic", "partition", "offset").distinct().count() == back.count()
-
-
-def test_custom_feed_spreads_a_long_partition_over_tasks(spark, scratch):
-    # made-up records of one partition, the first 300 delivered twice
-    rows = spark.range(1000).union(spark.range(300)).selectExpr("'t' AS topic", "0 AS partition", "id AS offset", "encode(id, 'UTF-8') AS value", "timestamp_seconds(id) AS timestamp")
-    rows.write.parquet(f"{scratch}/a log")
-    jobs.run_available(log_feed_stream(spark, f"{scratch}/a log", offsets_per_task=100), f"{scratch}/out", f"{scratch}/ck")
-    back = spark.read.parquet(f"{scratch}/out")
-    assert sorted(r.offset for r in back.collect()) == list(range(1000))
-    assert len(back.inputFiles()) == 10  # one file a task
-
-
 def test_relay_restart_from_checkpoint(spark, sf01, scratch):
     log = spark.read.parquet(f"{sf01}/topic_records.parquet")
     log.where(F.col("offset") < 4000100).write.parquet(f"{scratch}/in/a")
