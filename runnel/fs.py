@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,3 +90,24 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
     """The rows of every finished micro-batch below ``root``, with their ``batch_id``."""
     names = [name for name in child_names(spark, root) if name.startswith("batch_id=")]
     return read_committed(spark, *[f"{root}/{name}" for name in names], base=root)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Creates the file ``path`` with all of ``text`` at once. Fails if it exists."""
+    fs, final = _fs_path(spark, path)
+    _, draft = _fs_path(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.exists(final) or not fs.rename(draft, final):
+        fs.delete(draft, False)
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs_path(spark, path)
+    source = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()

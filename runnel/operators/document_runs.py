@@ -1,0 +1,74 @@
+"""A search index that grows by many small batches and stays quick to read.
+
+Each batch is stored as a run: one row per document it writes, with the number of its writes and
+the last of them. When there are ``fan_in`` runs of one level, they are merged into one run of the
+next level, so a read opens less than ``fan_in`` runs for each level, and a document is rewritten
+once a level, however many batches came. Numbers of writes add up and the last write is the
+greatest, so merging never changes what a reader gets.
+
+Which runs count, and which batches they hold, is written in a list of its own after every batch.
+A batch that breaks off before its list is written has changed nothing, and a batch that is listed
+is not applied again. One writer at a time; runs that a merge replaced stay for readers of an
+older list.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections import Counter
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from runnel.fs import child_names, read_text, write_text
+from runnel.operators.documents import split_valid_writes
+
+KEY = ["index_name", "_id"]
+SCHEMA = "index_name string, _id string, version long, write_id long, body string"
+
+
+def _added_up(runs: DataFrame) -> DataFrame:
+    last = F.max(F.struct("write_id", "body")).alias("last")
+    return runs.groupBy(*KEY).agg(F.sum("version").alias("version"), last).select(*KEY, "version", "last.*")
+
+
+class DocumentRuns:
+    def __init__(self, spark: SparkSession, folder: str, fan_in: int = 8) -> None:
+        if fan_in < 2:
+            raise ValueError("at least two runs are needed for a merge")
+        self.spark, self.folder, self.fan_in = spark, folder, fan_in
+
+    def _listed(self) -> tuple[int, dict]:
+        numbers = [int(name.removesuffix(".json")) for name in child_names(self.spark, f"{self.folder}/lists") if name.endswith(".json")]
+        if not numbers:
+            return 0, {"runs": [], "batches": []}
+        return max(numbers), json.loads(read_text(self.spark, f"{self.folder}/lists/{max(numbers)}.json"))
+
+    def _read(self, names: list[str]) -> DataFrame:
+        paths = [f"{self.folder}/runs/{name}" for name in names]
+        return self.spark.read.schema(SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], SCHEMA)
+
+    def _store(self, run: DataFrame) -> str:
+        name = uuid.uuid4().hex
+        run.write.parquet(f"{self.folder}/runs/{name}")
+        return name
+
+    def apply(self, batch: str, writes: DataFrame) -> None:
+        """Brings the valid writes (write_id, index_name, doc_id, body) of a named batch into the
+        index, unless the batch was applied before."""
+        number, listed = self._listed()
+        if batch in listed["batches"]:
+            return
+        valid, _ = split_valid_writes(writes)
+        single = valid.select("index_name", F.col("doc_id").alias("_id"), F.lit(1).cast("long").alias("version"), "write_id", "body")
+        runs = [*map(tuple, listed["runs"]), (0, self._store(_added_up(single)))]
+        while full := [level for level, count in Counter(level for level, _ in runs).items() if count >= self.fan_in]:
+            merged = [name for level, name in runs if level == full[0]]
+            runs = [run for run in runs if run[0] != full[0]] + [(full[0] + 1, self._store(_added_up(self._read(merged))))]
+        write_text(self.spark, f"{self.folder}/lists/{number + 1}.json", json.dumps({"runs": runs, "batches": [*listed["batches"], batch]}))
+
+    def documents(self) -> DataFrame:
+        """The last write of every document and how often it was written:
+        (index_name, _id, version, write_id, body)."""
+        return _added_up(self._read([name for _, name in self._listed()[1]["runs"]]))

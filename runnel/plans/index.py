@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runnel.fs import child_names
 from runnel.functions import json as J
 from runnel.operators import documents as docs
+from runnel.operators.document_runs import DocumentRuns
 from runnel.session import ensure_checkpoint_dir, new_work_path, stored, stored_apart
 from runnel.sinks import files
 from runnel.sources.tables import read_table
@@ -269,3 +271,26 @@ SELECT departure, arrival, d.name AS departure_name, a.name AS arrival_name, cou
 FROM trips LEFT JOIN names d ON d.code = departure LEFT JOIN names a ON a.code = arrival
 GROUP BY ALL
 """
+
+
+def maintain_index(spark: SparkSession, tables_dir: str, fan_in: int = 8) -> DataFrame:
+    """An index that took a batch of writes every day, with a version number for each document:
+    (index_name, _id, version, write_id, body).
+
+    The writes are split by UTC day in one pass; each day is then a batch of its own, earliest
+    first. ``fan_in`` batches at a time are merged, so that the index stays quick to read.
+    """
+    base = new_work_path(spark, "maintain_index")
+    day = F.date_format("written_at", "yyyy-MM-dd").alias("day")
+    writes = _writes(spark, tables_dir).select("write_id", "index_name", "doc_id", "body", day)
+    writes.write.partitionBy("day").parquet(f"{base}/days")
+    index = DocumentRuns(spark, f"{base}/index", fan_in)
+    for name in sorted(name for name in child_names(spark, f"{base}/days") if name.startswith("day=")):
+        index.apply(name, spark.read.schema("write_id long, index_name string, doc_id string, body string").parquet(f"{base}/days/{name}"))
+    return index.documents()
+
+
+MAINTAIN_INDEX_SQL = f"""
+SELECT index_name, doc_id AS _id, count(*)::BIGINT AS version, max(write_id) AS write_id, arg_max(body, write_id) AS body
+FROM index_writes WHERE doc_id IS NOT NULL AND {_VALID} GROUP BY index_name, doc_id
+"""

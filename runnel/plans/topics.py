@@ -118,6 +118,55 @@ SELECT target_partition, count(*)::BIGINT AS records, count(*) / sum(count(*)) O
 FROM ({_ROUTE_SQL}) GROUP BY target_partition
 """
 
+ROUTED_ORDER = ["target_partition", "timestamp", "topic", "partition", "offset"]
+
+
+def write_routed(records: DataFrame, path: str) -> None:
+    """Stores records with a ``target_partition`` in a folder for each partition, in the order of
+    time, topic, partition and offset.
+
+    Records are dealt to tasks by ranges of that order, so a partition that holds most of them is
+    the work of many tasks. A task writes a segment of each partition it has; how many records
+    lie before a segment is kept in a small table beside them, and with it every record has its
+    offset in the partition without being numbered in one place.
+    """
+    ranged = records.repartitionByRange(*ROUTED_ORDER).sortWithinPartitions(*ROUTED_ORDER)
+    ranged.withColumn("place", F.monotonically_increasing_id()).write.partitionBy("target_partition").parquet(f"{path}/records")
+    task = F.shiftright("place", 33).alias("segment")
+    segments = records.sparkSession.read.parquet(f"{path}/records").groupBy("target_partition", task).agg(F.min("place").alias("first"), F.count("*").alias("held"))
+    before = F.sum("held").over(Window.partitionBy("target_partition").orderBy("segment")) - F.col("held")
+    segments.select("target_partition", "segment", "first", before.alias("before")).write.parquet(f"{path}/segments")
+
+
+def read_routed(spark: SparkSession, path: str, target_partition: int | None = None) -> DataFrame:
+    """Records stored by :func:`write_routed` with their ``target_offset``, of all partitions or
+    of one, whose folder alone is then read."""
+    chosen = F.lit(True) if target_partition is None else F.col("target_partition") == target_partition
+    records, segments = (spark.read.parquet(f"{path}/{name}").where(chosen) for name in ("records", "segments"))
+    placed = records.withColumn("segment", F.shiftright("place", 33)).join(segments, ["target_partition", "segment"])
+    return placed.withColumn("target_offset", F.col("before") + F.col("place") - F.col("first")).drop("segment", "place", "first", "before")
+
+
+def build_routed_topic(spark: SparkSession, tables_dir: str, partitions: int = 5, reserved: list[str] | None = None) -> DataFrame:
+    """All topics rewritten as one whose partitions follow prefix routing, as read back:
+    (target_partition, target_offset, topic, partition, offset, key, value)."""
+    target, reason = route_partition(key_text(), partitions, RESERVED_KEYS if reserved is None else reserved)
+    records = _records(spark, tables_dir).select("topic", "partition", "offset", "timestamp", "key", "value", target.alias("target_partition")).where(reason.isNull())
+    path = new_work_path(spark, "build_routed_topic")
+    write_routed(records, path)
+    return read_routed(spark, path).select("target_partition", "target_offset", "topic", "partition", "offset", "key", "value")
+
+
+BUILD_ROUTED_TOPIC_SQL = """
+WITH k AS (SELECT *, decode(key) AS k FROM topic_records),
+t AS (SELECT *, CASE WHEN k IN ('10000', '11111') THEN 4 WHEN length(k) >= 3
+                     THEN ((961 * unicode(substr(k, 1, 1)) + 31 * unicode(substr(k, 2, 1)) + unicode(substr(k, 3, 1))) % 4)::INTEGER
+                END AS target_partition FROM k)
+SELECT target_partition, row_number() OVER (PARTITION BY target_partition ORDER BY "timestamp", topic, "partition", "offset") - 1 AS target_offset,
+       topic, "partition", "offset", key, value
+FROM t WHERE target_partition IS NOT NULL
+"""
+
 AUDIT_TARGETS = ["audit-copy", "audit-archive"]
 
 
