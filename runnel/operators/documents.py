@@ -13,10 +13,11 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.functions import json as J
+from runnel.operators.runs import Runs
 
 
 def with_object(df: DataFrame, body: str = "body", alias: str = "doc") -> DataFrame:
@@ -56,6 +57,22 @@ def latest_documents(valid: DataFrame) -> DataFrame:
     return state.select("index_name", "_id", "write_id", "body")
 
 
+def counted_writes(valid: DataFrame) -> DataFrame:
+    """Valid writes as documents of one version each, for :func:`growing_index`."""
+    return valid.select("index_name", F.col("doc_id").alias("_id"), F.lit(1).cast("long").alias("version"), "write_id", "body")
+
+
+def growing_index(spark: SparkSession, folder: str, fan_in: int = 8) -> Runs:
+    """An index that takes batches of :func:`counted_writes`. It holds the last write of every
+    document and the number of its writes: (index_name, _id, version, write_id, body)."""
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        last = F.max(F.struct("write_id", "body")).alias("last")
+        return rows.groupBy("index_name", "_id").agg(F.sum("version").alias("version"), last).select("index_name", "_id", "version", "last.*")
+
+    return Runs(spark, folder, "index_name string, _id string, version long, write_id long, body string", added_up, fan_in)
+
+
 def generated_id(*parts: Column) -> Column:
     """A 32-hex-digit id from a hash of ``parts``; the same parts give the same id on
     every retry of a task."""

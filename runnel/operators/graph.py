@@ -155,3 +155,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     smallest = roots.groupBy("root").agg(F.min("id").alias("label"))
     labels = roots.join(smallest, "root").select("id", "label")
     return nodes.select("id").distinct().join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+
+
+def regrouped(groups: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The labels (id, label) that are new or changed when ``nodes`` and ``edges`` are added to
+    stored components ``groups`` (id, label), labelled by their smallest node.
+
+    Only the new links are read: they join groups, not nodes, so the graph to solve has a vertex
+    for each group they touch.
+    """
+    found = nodes.select("id").distinct().join(groups, "id", "left")
+    touched = found.select("id", F.coalesce("label", "id").alias("group"), F.col("label").isNull().alias("is_new")).checkpoint()
+    side = lambda name: touched.select(F.col("id").alias(name), F.col("group").alias(f"{name}_group"))
+    joined = edges.select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
+    merged = connected_components(touched.select(F.col("group").alias("id")), joined.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
+    merged = merged.select(F.col("id").alias("group"), F.col("label").alias("new_label")).checkpoint()
+    new = touched.where("is_new").join(merged, "group").select("id", F.col("new_label").alias("label"))
+    moved = groups.join(merged.where("group != new_label"), groups["label"] == merged["group"]).select("id", F.col("new_label").alias("label"))
+    return new.unionByName(moved)

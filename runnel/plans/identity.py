@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runnel.fs import child_names
 from runnel.operators import graph
-from runnel.session import ensure_checkpoint_dir
+from runnel.operators.runs import Runs
+from runnel.session import ensure_checkpoint_dir, new_work_path
 from runnel.sources.tables import read_table
 
 RESOLVE_PATHS = [["account", "person", "phone", "imsi"], ["account", "phone", "imsi"]]
@@ -68,11 +70,10 @@ GROUP BY account, kind, value
 """
 
 
-def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Connected components of the link graph, direction ignored, each node labelled by
-    the smallest 'kind:value' of its component: (kind, value, component)."""
-    ensure_checkpoint_dir(spark)
-    raw = _links(spark, tables_dir).select(
+def _graph(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes (kind, value, id) and undirected edges (a, b) of links; a link without a
+    destination only adds its source."""
+    raw = links.select(
         F.lower(F.trim("src_kind")).alias("sk"),
         F.trim("src_value").alias("sv"),
         F.lower(F.trim("dst_kind")).alias("dk"),
@@ -84,10 +85,41 @@ def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = raw.where(F.col("dv").isNotNull()).select(
         graph.node_id(F.col("sk"), F.col("sv")).alias("a"), graph.node_id(F.col("dk"), F.col("dv")).alias("b")
     )
+    return nodes, edges
+
+
+def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the link graph, direction ignored, each node labelled by
+    the smallest 'kind:value' of its component: (kind, value, component)."""
+    ensure_checkpoint_dir(spark)
+    nodes, edges = _graph(_links(spark, tables_dir))
     labels = graph.connected_components(nodes.select("id"), edges)
     return nodes.join(labels, "id").select("kind", "value", F.col("label").alias("component"))
 
 
+def identity_groups_daily(spark: SparkSession, tables_dir: str, fan_in: int = 8) -> DataFrame:
+    """Components of the link graph kept up to date day by day: a row for each identifier whose
+    label is new or changed that day, (day, kind, value, component).
+
+    The links are split by UTC day in one pass. Each day joins its links to the labels stored so
+    far, and stores those it changes. A label only ever moves down, so of several stored for an
+    identifier the smallest is the present one.
+    """
+    ensure_checkpoint_dir(spark)
+    base = new_work_path(spark, "identity_groups_daily")
+    links = _links(spark, tables_dir).select("src_kind", "src_value", "dst_kind", "dst_value", F.date_format("observed_at", "yyyy-MM-dd").alias("day"))
+    links.write.partitionBy("day").parquet(f"{base}/days")
+    groups = Runs(spark, f"{base}/groups", "id string, label string", lambda rows: rows.groupBy("id").agg(F.min("label").alias("label")), fan_in)
+    days = sorted(name for name in child_names(spark, f"{base}/days") if name.startswith("day="))
+    for day in days:
+        nodes, edges = _graph(spark.read.schema(links.drop("day").schema).parquet(f"{base}/days/{day}"))
+        graph.regrouped(groups.read(), nodes, edges).write.parquet(f"{base}/changes/{day}")
+        groups.apply(day, lambda: spark.read.schema("id string, label string").parquet(f"{base}/changes/{day}"))
+    changes = spark.read.schema("id string, label string, day date").parquet(f"{base}/changes") if days else spark.createDataFrame([], "id string, label string, day date")
+    kind = F.substring_index("id", ":", 1)
+    return changes.select("day", kind.alias("kind"), F.expr("substring(id, locate(':', id) + 1)").alias("value"), F.col("label").alias("component"))
+
+
 def _periods(seen: DataFrame, within: list[str]) -> DataFrame:
     """Neighbouring rows of ``seen`` with the same imsi, in the order of time, made one."""
     in_time = Window.partitionBy(*within).orderBy("first_seen", "imsi")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from runnel.fs import child_names
 from runnel.functions import json as J
 from runnel.operators import documents as docs
-from runnel.operators.document_runs import DocumentRuns
 from runnel.session import ensure_checkpoint_dir, new_work_path, stored, stored_apart
 from runnel.sinks import files
 from runnel.sources.tables import read_table
@@ -284,10 +283,12 @@ def maintain_index(spark: SparkSession, tables_dir: str, fan_in: int = 8) -> Dat
     day = F.date_format("written_at", "yyyy-MM-dd").alias("day")
     writes = _writes(spark, tables_dir).select("write_id", "index_name", "doc_id", "body", day)
     writes.write.partitionBy("day").parquet(f"{base}/days")
-    index = DocumentRuns(spark, f"{base}/index", fan_in)
+    schema = "write_id long, index_name string, doc_id string, body string"
+    index = docs.growing_index(spark, f"{base}/index", fan_in)
     for name in sorted(name for name in child_names(spark, f"{base}/days") if name.startswith("day=")):
-        index.apply(name, spark.read.schema("write_id long, index_name string, doc_id string, body string").parquet(f"{base}/days/{name}"))
-    return index.documents()
+        valid, _ = docs.split_valid_writes(spark.read.schema(schema).parquet(f"{base}/days/{name}"))
+        index.apply(name, lambda: docs.counted_writes(valid))
+    return index.read()
 
 
 MAINTAIN_INDEX_SQL = f"""

@@ -9,7 +9,7 @@ from oracle import assert_same
 from pyspark.sql import functions as F
 
 from runnel.operators import wide
-from runnel.operators.document_runs import DocumentRuns
+from runnel.operators.documents import counted_writes, growing_index, split_valid_writes
 from runnel.plans import index, topics
 from runnel.plans import wide as wide_jobs
 
@@ -29,28 +29,29 @@ def test_matches_sql(spark, sf01, odd, job, sql):
 
 
 def test_many_batches_leave_few_runs(spark, scratch):
-    runs = DocumentRuns(spark, f"{scratch}/index", fan_in=3)
+    runs = growing_index(spark, f"{scratch}/index", fan_in=3)
     rows = [(i, "trips", f"d{i % 4}", "{}" if i % 5 else "no object") for i in range(40)]
     writes = spark.createDataFrame(rows, "write_id long, index_name string, doc_id string, body string")
+    valid, _ = split_valid_writes(writes)
     for batch in range(20):
-        runs.apply(f"batch {batch}", writes.where(F.col("write_id") % 20 == batch))
-        runs.apply("batch 0", writes)  # was applied before
-    valid = [(i, d) for i, _, d, b in rows if b == "{}"]
-    want = {d: (sum(e == d for _, e in valid), max(i for i, e in valid if e == d)) for _, d in valid}
-    assert {r._id: (r.version, r.write_id) for r in runs.documents().collect()} == want
-    assert len(runs._listed()[1]["runs"]) <= 2 * 3  # of 20 batches: two at most on each of three levels
+        runs.apply(f"batch {batch}", lambda: counted_writes(valid.where(F.col("write_id") % 20 == batch)))
+        runs.apply("batch 0", lambda: counted_writes(valid))  # was applied before
+    good = [(i, d) for i, _, d, b in rows if b == "{}"]
+    want = {d: (sum(e == d for _, e in good), max(i for i, e in good if e == d)) for _, d in good}
+    assert {r._id: (r.version, r.write_id) for r in runs.read().collect()} == want
+    assert len(runs.listed()[1]["runs"]) <= 2 * 3  # of 20 batches: two at most on each of three levels
 
 
 def test_batch_that_breaks_off_changes_nothing(spark, scratch, monkeypatch):
-    runs = DocumentRuns(spark, f"{scratch}/index")
-    writes = spark.createDataFrame([(1, "trips", "a", "{}")], "write_id long, index_name string, doc_id string, body string")
+    runs = growing_index(spark, f"{scratch}/index")
+    writes = counted_writes(spark.createDataFrame([(1, "trips", "a", "{}")], "write_id long, index_name string, doc_id string, body string"))
     with monkeypatch.context() as broken:
-        broken.setattr("runnel.operators.document_runs.write_text", lambda *_: (_ for _ in ()).throw(OSError("made up for the test")))
+        broken.setattr("runnel.operators.runs.write_text", lambda *_: (_ for _ in ()).throw(OSError("made up for the test")))
         with pytest.raises(OSError):
-            runs.apply("a", writes)
-    assert runs.documents().count() == 0
-    runs.apply("a", writes)
-    assert [r.version for r in runs.documents().collect()] == [1]
+            runs.apply("a", lambda: writes)
+    assert runs.read().count() == 0
+    runs.apply("a", lambda: writes)
+    assert [r.version for r in runs.read().collect()] == [1]
 
 
 def test_hot_partition_is_written_by_many_tasks(spark, scratch):
