@@ -21,6 +21,7 @@ from runnel.sources.tables import read_table, table_path
 from runnel.streaming import jobs
 from runnel.streaming.documents import json_documents, read_documents, save_documents
 from runnel.streaming.feed import feed_appender, feed_stream
+from runnel.streaming.sessions import TOPIC_PATH, Fold, sessions
 from runnel.streaming.sources import file_stream
 
 TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
@@ -335,6 +336,32 @@ FROM w GROUP BY s, topic
 """
 
 
+def sessions_by_key(records: DataFrame, fold: Fold = TOPIC_PATH) -> DataFrame:
+    """Each key's records in sessions that end after half an hour of silence, folded by ``fold``,
+    by default to the topics in their order: (key, session_start, session_end, records, path)."""
+    spark = records.sparkSession
+    name, rocksdb = "spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rocksdb)
+    try:
+        out, _ = _run(sessions(records, fold), "key_sessions")
+    finally:
+        spark.conf.set(name, before)
+    return out.withColumnRenamed("result", "path")
+
+
+KEY_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT key, "timestamp" AS t, topic, "partition" AS p, "offset" AS o FROM topic_records WHERE key IS NOT NULL),
+b AS (SELECT *, lag(t) OVER w AS before FROM r WINDOW w AS (PARTITION BY key ORDER BY t, topic, p, o)),
+s AS (SELECT *, sum(CASE WHEN before IS NULL OR epoch_us(t) - epoch_us(before) > 1800000000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY key ORDER BY t, topic, p, o) AS session FROM b),
+c AS (SELECT *, lag(topic) OVER (PARTITION BY key, session ORDER BY t, topic, p, o) AS topic_before FROM s)
+SELECT key, min(t) AS session_start, max(t) AS session_end, count(*)::BIGINT AS records,
+       list(topic ORDER BY t, topic, p, o) FILTER (topic IS DISTINCT FROM topic_before) AS path
+FROM c GROUP BY key, session
+"""
+
+
 def word_counts_by_line_time(lines: DataFrame) -> DataFrame:
     """Whitespace tokens of log lines in 5-second windows sliding every second, by the
     time written at the start of each line: (window_start, window_end, word, count)."""
