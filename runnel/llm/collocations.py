@@ -143,13 +143,14 @@ def _named(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, longest: int
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["lang", "size", "key", "phrase", "words"])
 
 
-def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int = 4, slots: int = 1 << 22, text: str = "text", lang: str = "lang") -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int = 2, slots: int = 1 << 22, text: str = "text", lang: str = "lang") -> DataFrame:
     """Phrases of up to ``longest`` words that occur at least ``least`` times in the texts of a
     language: (lang, size, phrase, f), and as size 0 the number ``f`` of all its words.
 
     Words are separated by spaces and tabs, A-Z count as a-z, and no phrase reaches across a line
     break or one of ``.,;:!?``. Occurrences may overlap. A null language counts as ``und``.
-    ``slots``, a power of two, is the size in bytes of the table of frequent phrases.
+    With more ``shards`` longer phrases are counted sooner, in more and smaller scans. ``slots``, a
+    power of two, is the size in bytes of the table of frequent phrases.
     """
     if shards * longest >= NEVER:
         raise ValueError("too many shards")
@@ -186,9 +187,9 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int
 
     totals = counts.select("keys", "counts").mapInArrow(lambda batches: _frequent_rows(batches, least), "key long, f long")
     found = counts.select("keys", "counts").mapInArrow(lambda batches: _frequent_slots(batches, least, 8 * slots), "slot int").distinct().toPandas()["slot"]
-    frequent = np.zeros(8 * slots, bool)
-    frequent[found.to_numpy()] = True
-    table = spark.sparkContext.broadcast(np.packbits(frequent, bitorder="little"))
+    frequent, place = np.zeros(slots, np.uint8), found.to_numpy()
+    np.bitwise_or.at(frequent, place >> 3, np.left_shift(1, place & 7).astype(np.uint8))
+    table = spark.sparkContext.broadcast(frequent)
     named = dealt.select("text", "lang").mapInArrow(
         lambda batches: _named(batches, table.value, longest), "lang string, size long, key long, phrase string, words long"
     )
