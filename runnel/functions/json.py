@@ -12,7 +12,7 @@ import re
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, MapType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 _END = "end of the text"
 
@@ -111,3 +111,44 @@ def written_fields(text: str) -> dict[str, bytes]:
 def object_fields(texts: pd.Series) -> pd.Series:
     """``written_fields`` of each text, null for null. The texts must be JSON objects."""
     return texts.map(written_fields, na_action="ignore")
+
+
+class _Written(float):
+    """A number written with a fraction or an exponent."""
+
+
+_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", int: "integer", _Written: "double"}
+
+
+def _no_json(constant: str) -> None:
+    raise ValueError(constant)  # NaN and Infinity
+
+
+def value_paths(text: str) -> list[tuple[str, str]] | None:
+    """(path, type) of every value inside a JSON object, each pair once; None for other texts.
+
+    A path joins field names by dots, with [] for an element of a list. Of a repeated name the
+    last value counts.
+    """
+    try:
+        document = json.loads(text, parse_float=_Written, parse_int=lambda _: 0, parse_constant=_no_json, strict=False)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(document, dict):
+        return None
+    found, left = set(), [("", document)]
+    while left:
+        above, value = left.pop()
+        inside = value.items() if isinstance(value, dict) else (("[]", element) for element in value)
+        for name, part in inside:
+            path = f"{above}{name}" if isinstance(value, list) or not above else f"{above}.{name}"
+            found.add((path, _TYPES[type(part)]))
+            if isinstance(part, (dict, list)):
+                left.append((path, part))
+    return sorted(found)
+
+
+@F.pandas_udf(ArrayType(StructType().add("path", StringType()).add("type", StringType())))
+def object_paths(texts: pd.Series) -> pd.Series:
+    """``value_paths`` of each text, null for null."""
+    return texts.map(value_paths, na_action="ignore")

@@ -7,6 +7,7 @@ format round trips and imports from a database.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -213,3 +214,48 @@ def import_jdbc_files(
 
 
 IMPORT_JDBC_FILES_SQL = WRITE_BY_FORMAT_SQL
+
+
+def save_by_id(df: DataFrame, table: str, buckets: int) -> DataFrame:
+    """``df`` as a catalogue table arranged by ``id``. Tables saved with the same number of
+    buckets join on ``id``, and group by it, without a shuffle."""
+    arranged = df.repartition(buckets, "id")  # one file for each bucket
+    arranged.write.bucketBy(buckets, "id").sortBy("id").format("parquet").saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
+def people_of_accounts(accounts: DataFrame, people: DataFrame, departments: DataFrame) -> DataFrame:
+    """Accounts (id, name) with their people (id, dept_id, people): see :func:`account_people`."""
+    named = people.join(departments.select(F.col("id").alias("dept_id"), F.col("name").alias("dept_name")), "dept_id", "left")
+    gathered = named.groupBy("id").agg(F.sum("people").alias("people"), F.array_sort(F.collect_set("dept_name")).alias("dept_names"))
+    both = accounts.withColumn("has_account", F.lit(True)).join(gathered, "id", "full")
+    return both.select(
+        "id",
+        F.coalesce("has_account", F.lit(False)).alias("has_account"),
+        "name",
+        F.coalesce("people", F.lit(0)).cast("long").alias("people"),
+        F.coalesce("dept_names", F.array().cast("array<string>")).alias("dept_names"),
+    )
+
+
+def account_people(spark: SparkSession, tables_dir: str, buckets: int = 64) -> DataFrame:
+    """Every account with the number of its people and their departments, accounts without people
+    and people without an account included: (id, has_account, name, people, dept_names).
+
+    Accounts and people are saved once, both arranged by account id in ``buckets`` buckets. People
+    are counted by department first, so an account with very many people is a few rows.
+    """
+    staff = read_table(spark, tables_dir, "staff").select("user_id", "age", "dept_id", "gender", "salary").distinct()
+    counted = staff.groupBy(F.col("user_id").alias("id"), "dept_id").agg(F.count("*").alias("people"))
+    run = uuid.uuid4().hex
+    accounts = save_by_id(read_table(spark, tables_dir, "db_accounts").select("id", "name"), f"accounts_{run}", buckets)
+    people = save_by_id(counted, f"people_{run}", buckets)
+    return people_of_accounts(accounts, people, read_table(spark, tables_dir, "departments"))
+
+
+ACCOUNT_PEOPLE_SQL = """
+WITH p AS (SELECT s.user_id AS id, count(*)::BIGINT AS people, list(DISTINCT d.name ORDER BY d.name) FILTER (d.name IS NOT NULL) AS dept_names
+           FROM (SELECT DISTINCT * FROM staff) s LEFT JOIN departments d ON s.dept_id = d.id GROUP BY s.user_id)
+SELECT coalesce(a.id, p.id) AS id, a.id IS NOT NULL AS has_account, a.name, coalesce(people, 0) AS people, coalesce(dept_names, []) AS dept_names
+FROM db_accounts a FULL JOIN p ON a.id = p.id
+"""

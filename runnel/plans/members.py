@@ -6,6 +6,8 @@ title, perms). A document exported twice appears as identical rows with one oid.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,54 @@ def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 DISTINCT_ROWS_SQL = "SELECT DISTINCT oid, collection, body FROM member_docs"
 
 
+def whole_collection(docs: DataFrame, collection: str) -> DataFrame:
+    """The documents of ``collection`` as one table with a column for each field found in any.
+
+    The type of a column is the one that all documents share. Where they differ the column, or the
+    field inside it, is a VARIANT that holds each value as it is.
+    """
+    objects = collection_objects(docs, collection).select("oid", "doc")
+    merged = objects.agg(F.expr("schema_of_variant_agg(doc)")).first()[0]
+    if not merged.startswith("OBJECT<"):
+        return objects.select("oid")
+    return objects.select("oid", F.expr(f"variant_get(doc, '$', '{_as_struct(merged)}')").alias("_doc")).select("oid", "_doc.*")
+
+
+def _as_struct(schema: str) -> str:
+    """A merged VARIANT schema as the SQL type to read it by. A field that is null everywhere is text."""
+    named = re.sub(r"`(?:[^`]|``)*`|OBJECT<>|OBJECT<|VOID", lambda m: {"OBJECT<": "STRUCT<", "OBJECT<>": "VARIANT", "VOID": "STRING"}.get(m[0], m[0]), schema)
+    return named.replace("\\", "\\\\").replace("'", "\\'")
+
+
+def document_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field path of each collection with the types of its values and the number of
+    documents that have such a value: (collection, path, type, documents).
+
+    A path joins field names by dots, with [] for an element of a list; numbers written without
+    fraction or exponent are of type integer. Bodies that are no JSON object are left out.
+    """
+    docs = _member_docs(spark, tables_dir).select("oid", "collection", "body").dropDuplicates(["oid"])
+    found = docs.select("collection", F.explode(J.object_paths("body")).alias("at")).select("collection", "at.*")
+    return found.groupBy("collection", "path", "type").agg(F.count("*").alias("documents"))
+
+
+DOCUMENT_SHAPE_SQL = f"""
+WITH RECURSIVE d AS MATERIALIZED (SELECT DISTINCT oid, collection, CASE WHEN json_valid(body) THEN body::JSON END AS v FROM member_docs),
+t(oid, collection, path, v) AS (
+  SELECT oid, collection, '', v FROM d WHERE json_type(v) = 'OBJECT'
+  UNION ALL
+  SELECT oid, collection, CASE WHEN kind = 'ARRAY' THEN path || '[]' WHEN path = '' THEN part.key ELSE path || '.' || part.key END, part.value
+  FROM (SELECT oid, collection, path, json_type(v) AS kind, unnest(CASE json_type(v)
+          WHEN 'OBJECT' THEN list_transform(json_keys(v), lambda k: {{'key': k, 'value': json_extract(v, '$."' || k || '"')}})
+          WHEN 'ARRAY' THEN list_transform(json_extract(v, '$[*]'), lambda e: {{'key': '', 'value': e}}) ELSE [] END) AS part FROM t))
+SELECT collection, path,
+       CASE json_type(v) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                         WHEN 'NULL' THEN 'null' WHEN 'DOUBLE' THEN 'double' ELSE 'integer' END AS type,
+       count(DISTINCT oid)::BIGINT AS documents
+FROM t WHERE path <> '' GROUP BY ALL
+"""
+
+
 def validate_export_options(options: dict) -> None:
     """Checks source and target options before anything is read."""
     for key in ("collection", "field", "value", "target"):

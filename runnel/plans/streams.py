@@ -336,6 +336,25 @@ FROM w GROUP BY s, topic
 """
 
 
+def alerts_with_departures(alerts: DataFrame, trips: DataFrame) -> DataFrame:
+    """Critical gate alerts with the trips leaving their airport within half an hour, from streams
+    of two topics: (alert_partition, alert_offset, alert_time, airport, trip_partition,
+    trip_offset, trip_time)."""
+    out, _ = _run(jobs.departures_after_alerts(alerts, trips), "alert_departures")
+    return out
+
+
+ALERT_DEPARTURES_SQL = f"""
+WITH t AS (SELECT DISTINCT topic, "partition" AS p, "offset" AS o, "timestamp" AS t0, try(decode(value)) AS written FROM topic_records),
+o AS (SELECT *, CASE WHEN json_valid(written) THEN written END AS v FROM t),
+j AS MATERIALIZED (SELECT p, o, t0, topic, {_str("level")}, {_str("airport")}, {_str("departure")} FROM o WHERE json_type(v) = 'OBJECT'),
+a AS (SELECT * FROM j WHERE topic = 'gate-alerts' AND level = 'crit' AND airport IS NOT NULL),
+d AS (SELECT * FROM j WHERE topic = 'trip-updates' AND departure IS NOT NULL)
+SELECT a.p AS alert_partition, a.o AS alert_offset, a.t0 AS alert_time, a.airport, d.p AS trip_partition, d.o AS trip_offset, d.t0 AS trip_time
+FROM a LEFT JOIN d ON a.airport = d.departure AND d.t0 >= a.t0 AND d.t0 <= a.t0 + INTERVAL 30 MINUTES
+"""
+
+
 def sessions_by_key(records: DataFrame, fold: Fold = TOPIC_PATH) -> DataFrame:
     """Each key's records in sessions that end after half an hour of silence, folded by ``fold``,
     by default to the topics in their order: (key, session_start, session_end, records, path)."""

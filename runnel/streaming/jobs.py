@@ -171,6 +171,30 @@ def drop_redelivered(records: DataFrame, identity: list[str], ts: str = "timesta
     return records.withWatermark(ts, bound).dropDuplicatesWithinWatermark(identity)
 
 
+def departures_after_alerts(alerts: DataFrame, trips: DataFrame, within: str = "30 minutes", late: str = "1 hour") -> DataFrame:
+    """Critical gate alerts with the trips that leave their airport up to ``within`` later, from
+    two streams of broker records: (alert_partition, alert_offset, alert_time, airport,
+    trip_partition, trip_offset, trip_time), the trip's columns null for an alert without trips.
+
+    Records may be ``late`` by that much; after that, what can find no partner any more is
+    forgotten.
+    """
+
+    def chosen(records: DataFrame, kind: str, field: str) -> DataFrame:
+        once = drop_redelivered(records, ["topic", "partition", "offset"], bound=late)
+        doc = J.parse_object(F.try_validate_utf8(F.col("value").cast("string")))
+        level = J.string_field(F.col("doc"), "level").alias("level")
+        found = once.select("partition", "offset", "timestamp", doc.alias("doc"))
+        return found.select(
+            F.col("partition").alias(f"{kind}_partition"), F.col("offset").alias(f"{kind}_offset"), F.col("timestamp").alias(f"{kind}_time"), J.string_field(F.col("doc"), field).alias(field), level
+        ).where(F.col(field).isNotNull())
+
+    critical = chosen(alerts, "alert", "airport").where("level = 'crit'").drop("level")
+    leaving = chosen(trips, "trip", "departure").drop("level")
+    paired = F.expr(f"departure = airport AND trip_time >= alert_time AND trip_time <= alert_time + INTERVAL {within}")
+    return critical.join(leaving, paired, "left").drop("departure")
+
+
 # ---- per-batch jobs --------------------------------------------------------------------
 
 
