@@ -128,15 +128,16 @@ def _shards(texts: list[str | None]) -> Iterator[tuple[int, list[list[bytes]]]]:
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[str | None, str | None]]]:
-    """The items in blocks of bounded size, one block at a time on the driver."""
-    block, held = [], 0
+    """The items in blocks of bounded size, one block at a time on the driver; one empty block
+    without items."""
+    block, held, first = [], 0, True
     for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         block.append((row[0], row[1]))
         held += len(row[1] or "")
         if held >= block_chars:
             yield block
-            block, held = [], 0
-    if block:
+            block, held, first = [], 0, False
+    if block or first:
         yield block
 
 

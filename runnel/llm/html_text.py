@@ -68,21 +68,23 @@ class Block:
     heading: bool
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Open:
-    """An open element, and whether it or one around it is noise, an article or a link."""
+    """An open element, and whether it or one around it is noise, an article or a link.
+    ``never`` says whether it is noise by its tag, whatever its names are."""
 
     tag: str
     noise: bool = False
     article: bool = False
     link: bool = False
+    never: bool = False
 
 
 def blocks_of(html: str) -> list[Block]:
     """The blocks of text of a page in order, with white space collapsed."""
     blocks: list[Block] = []
     parts: list[str] = []
-    linked, heading, at = 0, False, 0
+    linked, heading, at, found_article = 0, False, 0, False
     around, depth = [_Open("")], Counter()
 
     def close_block() -> None:
@@ -118,11 +120,16 @@ def blocks_of(html: str) -> list[Block]:
         elif tag not in _VOID and not token[4].endswith("/"):
             if tag in _IMPLIED_END and around[-1].tag == tag:
                 leave(tag)
+            if tag in _ARTICLE and not depth["article"] and not depth["main"] and not found_article:
+                found_article = True
+                for wrapper in around:  # a page's layout may be named after its sidebar or menu
+                    wrapper.noise = wrapper.never
             outer = around[-1]
             named = " ".join(a or b or c for a, b, c in _NAMED.findall(token[4]))
-            noise = tag in _NEVER_TEXT or tag == "header" and not outer.article or tag not in ("html", "body", *_ARTICLE) and bool(_NOISE.search(named))
+            never = outer.never or tag in _NEVER_TEXT or tag == "header" and not outer.article
+            noise = never or tag not in ("html", "body", *_ARTICLE) and bool(_NOISE.search(named))
             if tag in _BLOCKS or tag == "a" or noise:
-                around.append(_Open(tag, outer.noise or noise, outer.article or tag in _ARTICLE, outer.link or tag == "a"))
+                around.append(_Open(tag, outer.noise or noise, outer.article or tag in _ARTICLE, outer.link or tag == "a", never))
                 depth[tag] += 1
     parts.append(html[at:])
     close_block()

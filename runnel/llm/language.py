@@ -138,8 +138,8 @@ def fit(texts: Sequence[str], languages: Sequence[str], epochs: int = 4, seed: i
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = 2_000, max_chars: int = 20_000) -> LanguageModel:
-    """Train on at most ``rows`` documents with a language in ``labels`` (doc_id, lang), each
-    of at most ``max_chars`` characters."""
+    """Train on at most ``rows`` documents with a language in ``labels`` (doc_id, lang), and
+    on at most ``max_chars`` characters of each."""
     sample = labelled_sample(docs, labels, "lang", rows, max_chars)
     return fit(sample["text"].tolist(), sample["label"].tolist())
 

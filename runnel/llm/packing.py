@@ -23,6 +23,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from runnel.session import stored
 
@@ -42,6 +43,20 @@ def byte_bpe(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _whole_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The ids of ``text``. The fast encoder gives up on runs of about a million white spaces;
+    such texts go through the slower library the file is made for."""
+    try:
+        return byte_bpe(path).encode(text, allowed_special="all")
+    except ValueError:
+        return _whole_tokenizer(path).encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, task, number) for the pieces of each document.
 
@@ -51,12 +66,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task = byte_bpe(tokenizer_path).encode, TaskContext.get().partitionId()
+        task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             owner, rows = [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.array([*(encode(text, allowed_special="all") if text else ()), end_id], dtype="<u4")
+                ids = np.array([*(token_ids(text, tokenizer_path) if text else ()), end_id], dtype="<u4")
                 at, end = 0, (ids.size - 1) % capacity + 1
                 piece = 0
                 while at < ids.size:

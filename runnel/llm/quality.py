@@ -120,8 +120,8 @@ def fit(texts: Sequence[str], good: Sequence[int], epochs: int = 60) -> QualityM
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = 5_000, max_chars: int = 20_000) -> QualityModel:
-    """Train on at most ``rows`` documents labelled in ``labels`` (doc_id, quality), each of at
-    most ``max_chars`` characters."""
+    """Train on at most ``rows`` documents labelled in ``labels`` (doc_id, quality), and on at
+    most ``max_chars`` characters of each."""
     sample = labelled_sample(docs, labels, "quality", rows, max_chars)
     return fit(sample["text"].tolist(), sample["label"].tolist())
 

@@ -15,9 +15,9 @@ def id_remainder(doc_id: str, divisor: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, max_chars: int) -> pd.DataFrame:
     """At most ``rows`` labelled texts as a local table (text, label).
 
-    The documents are those of the smallest id hashes among the labelled ones. Texts over
-    ``max_chars`` characters, null texts, null labels and null ids are not learned from, so
-    the sample holds ``rows * max_chars`` characters at most.
+    The documents are those of the smallest id hashes among the labelled ones. Of a long text
+    the first ``max_chars`` characters are learned from, so the sample holds
+    ``rows * max_chars`` characters at most. Null texts, null labels and null ids are left out.
     """
     chosen = (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
@@ -26,5 +26,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, m
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(rows)
     )
-    texts = docs.where(F.length("text") <= max_chars).select("doc_id", "text")
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", F.substring("text", 1, max_chars).alias("text"))
     return texts.join(F.broadcast(chosen), "doc_id").select("text", F.col(label).alias("label")).limit(rows).toPandas()

@@ -60,7 +60,10 @@ class ToxicityModel:
 
 
 def fit(texts: Sequence[str], toxic: Sequence[int], smoothing: float = 0.5, least_chi2: float = 12.0, ridge: float = 1e-3) -> ToxicityModel:
-    """Train on labelled texts. With one class only, every text scores that class's share."""
+    """Train on labelled texts. With one class only, every text scores that class's share; with no
+    texts at all nothing is known to be toxic, and every text scores about 0."""
+    if not len(texts):
+        return ToxicityModel(np.zeros(1 << BITS, dtype=np.float32), -50.0)
     texts, toxic = _folded(texts), np.asarray(toxic, dtype=np.float64)
     size, n_toxic = 1 << BITS, toxic.sum()
     n_clean = len(texts) - n_toxic
@@ -100,8 +103,8 @@ def fit(texts: Sequence[str], toxic: Sequence[int], smoothing: float = 0.5, leas
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = 8_000, max_chars: int = 20_000) -> ToxicityModel:
-    """Train on at most ``rows`` documents labelled in ``labels`` (doc_id, toxic), each of at
-    most ``max_chars`` characters."""
+    """Train on at most ``rows`` documents labelled in ``labels`` (doc_id, toxic), and on at most
+    ``max_chars`` characters of each."""
     sample = labelled_sample(docs, labels, "toxic", rows, max_chars)
     return fit(sample["text"].tolist(), sample["label"].tolist())
 

@@ -62,3 +62,13 @@ def test_models_without_examples():
     for score in (toxicity.fit([], []).scores, quality.fit([], []).scores):
         assert all(0 <= s <= 1 for s in score([None, "", "a\nb"])) and len(score([])) == 0
     assert language.fit([], []).predict(["a"])[0] == ["und"]
+
+
+def test_toxicity_learns_from_long_texts_or_finds_nothing_toxic(spark):
+    calm, angry = "a quiet walk by the sea ", "you horrible nasty fool "  # made up for the test
+    docs = spark.createDataFrame([(i, (angry if i % 2 else calm) * 40) for i in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels, max_chars=200)  # shorter than any text
+    assert {r.doc_id: r.score > 0.5 for r in toxicity.with_toxicity(docs, model).collect()} == {i: i % 2 == 1 for i in range(40)}
+    untaught = toxicity.train(docs, labels.limit(0))
+    assert toxicity.with_toxicity(docs, untaught).where("score >= 0.01").count() == 0

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -180,3 +181,28 @@ def test_empty_tables(spark):
     assert packing.pack(docs, os.path.join(tokenizer_path())).count() == 0
     assert url_filter.judged_urls(spark.createDataFrame([], "url string"), URL_RULES).count() == 0
     assert html_text.with_main_text(spark.createDataFrame([], "html string")).count() == 0
+
+
+def test_words_are_counted_without_a_benchmark(spark):
+    docs = spark.createDataFrame([(1, "One two-three"), (2, None)], "doc_id long, text string")
+    nothing = spark.createDataFrame([], "item_id string, text string")
+    hits = {r.doc_id: r.hits for r in decontaminate.benchmark_hits(docs, nothing).collect()}
+    assert (hits[1].n_words, hits[1].spans, hits[1]["items"], hits[2].n_words) == (3, [], [], 0)
+    assert [r.text for r in decontaminate.without_benchmark(docs, nothing).orderBy("doc_id").collect()] == ["One two-three", None]
+
+
+def test_long_runs_of_white_space_are_packed(spark):
+    text = "a" + " " * 1_500_000 + "b"
+    ids = packing.token_ids(text, tokenizer_path())
+    assert packing.byte_bpe(tokenizer_path()).decode(ids) == text
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert packing.pack(docs, tokenizer_path(), 1024, 2).agg({"length": "sum"}).first()[0] == len(ids) + 1
+
+
+@pytest.mark.parametrize("wrapper", ["site has-sidebar", "right-sidebar", "no-sidebar", "nav-open"])
+def test_article_in_a_wrapper_named_after_its_layout(wrapper):
+    article = "<h1>Title</h1><p>" + "The sea is not as calm as it was when we came to the coast in the north. " * 3 + "</p>"
+    comments = '<div class="comments"><article><p>' + "I do not think that it is as the author has said to us here. " * 3 + "</p></article></div>"
+    page = f'<body><div class="{wrapper}"><div class="menu">Home</div><article>{article}</article>{comments}<div class="sidebar"><p>More of this</p></div></div></body>'
+    text = html_text.main_text(page)
+    assert text.startswith("Title\nThe sea") and text.count("\n") == 1
