@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -30,6 +31,7 @@ from runnel.session import new_work_path, stored
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 CHUNK_BYTES = 8 << 20
+PARTS = 15  # folders the texts are dealt into; shards are made of them
 NEVER = 255
 COUNTS = "size long, since long, slice long, keys binary, counts binary"
 
@@ -119,28 +121,65 @@ def _frequent_slots(batches: Iterator[pa.RecordBatch], least: int, slots: int) -
         yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(_places(keys, slots))).astype(np.int32))], ["slot"])
 
 
+def _key_slots(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = _places(batch["key"].to_numpy().view(np.uint64), slots)
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(places)).astype(np.int32))], ["slot"])
+
+
 def _frequent_rows(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     for keys, counts in _frequent(batches, least):
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "f"])
 
 
 def _named(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
-    """The texts of phrases in frequent slots, each once a chunk, and as size 0 the number of all
-    words by language."""
+    """The texts of phrases in the slots of ``frequent``, each once a chunk, and as size 0 the
+    number of all words by language."""
     for chunk in _chunks(batches):
         langs, rows, parts = chunk.column(1).to_pylist(), [], None
         for size, found, keys, fits in _phrases(chunk, longest):
             if size == 1:
-                per_text = np.bincount(found.text, minlength=len(langs)).tolist()
-                rows += [(lang, 0, 0, "", n) for lang, n in zip(langs, per_text) if n]
-            else:
-                fits = fits & parts[:-1] & parts[1:]
-            parts = _taken(keys, frequent)
-            places = np.flatnonzero(fits & parts)
+                total = pa.table([chunk.column(1), np.bincount(found.text, minlength=len(langs))], ["lang", "words"]).group_by("lang").aggregate([("words", "sum")])
+                rows += [(row["lang"], 0, 0, "", row["words_sum"]) for row in total.to_pylist()]
+            places = np.flatnonzero(fits & _taken(keys, frequent))
             different, first = np.unique(keys[places], return_index=True)
             rows += [(langs[found.text[i]], size, key, found.phrase(i, size), 0) for key, i in zip(different.view(np.int64).tolist(), places[first].tolist())]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["lang", "size", "key", "phrase", "words"])
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["lang", "size", "key", "phrase", "words"])
+
+
+def _bits(slots: np.ndarray, size: int) -> np.ndarray:
+    """A table of ``size`` bytes with the bits of ``slots`` set."""
+    bits = np.zeros(size, np.uint8)
+    np.bitwise_or.at(bits, slots >> 3, np.left_shift(1, slots & 7).astype(np.uint8))
+    return bits
+
+
+def _with_names(dealt: DataFrame, totals: DataFrame, longest: int, slots: int, share: float, base: str) -> DataFrame:
+    """The phrases of ``totals`` (key, f) as (lang, size, phrase, f), and as size 0 all words.
+
+    A frequent phrase stands in nearly any part of the corpus. So names are looked for in a
+    ``share`` of it first and then in ever larger ones, each time for the phrases without one only:
+    that takes one pass over all texts, and a few rows for each phrase.
+    """
+    spark, first, last, rounds = dealt.sparkSession, 0.0, min(share, 1.0), []
+    at = F.col("part") + F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) / F.lit(1 << 20)
+    while first < 1:
+        found = totals.select("key").mapInArrow(lambda batches: _key_slots(batches, 8 * slots), "slot int").distinct().toPandas()["slot"].to_numpy()
+        table = spark.sparkContext.broadcast(_bits(found, slots))
+        folders = F.col("part").between(int(first * PARTS), int(last * PARTS))
+        part = dealt.where(folders & (at >= first * PARTS) & (at < last * PARTS)).select("text", "lang")
+        named = part.mapInArrow(lambda batches: _named(batches, table.value, longest), "lang string, size long, key long, phrase string, words long")
+        named = named.groupBy("lang", "size", "key", "phrase").agg(F.sum("words").alias("words")).join(totals, "key", "left")
+        named.where("size = 0 OR f IS NOT NULL").write.parquet(f"{base}/named-{len(rounds)}")
+        rounds.append(spark.read.schema("key long, lang string, size long, phrase string, words long, f long").parquet(f"{base}/named-{len(rounds)}"))
+        table.destroy()
+        if last < 1:
+            totals.join(rounds[-1].where("size > 0").select("key"), "key", "left_anti").write.parquet(f"{base}/unnamed-{len(rounds)}")
+            totals = spark.read.schema("key long, f long").parquet(f"{base}/unnamed-{len(rounds)}")
+        first, last = last, min(4 * last, 1.0)
+    names = reduce(DataFrame.unionByName, rounds)
+    words = names.where("size = 0").groupBy("lang", "size", "phrase").agg(F.sum("words").alias("f"))
+    return names.where("size > 0").select("lang", "size", "phrase", "f").unionByName(words)
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int = 2, slots: int = 1 << 22, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -152,14 +191,14 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int
     With more ``shards`` longer phrases are counted sooner, in more and smaller scans. ``slots``, a
     power of two, is the size in bytes of the table of frequent phrases.
     """
-    if shards * longest >= NEVER:
-        raise ValueError("too many shards")
+    if not 0 < shards <= PARTS:
+        raise ValueError(f"the number of shards must be from 1 to {PARTS}")
     spark = docs.sparkSession
     rows = docs.select(F.col(text).alias("text"), F.coalesce(lang, F.lit("und")).alias("lang"))
     base = new_work_path(spark, "phrases")
     path = f"{base}/shards"
-    rows.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards))).write.partitionBy("shard").parquet(path)
-    dealt = spark.read.schema("text string, lang string, shard long").parquet(path)
+    rows.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(PARTS))).write.partitionBy("part").parquet(path)
+    dealt = spark.read.schema("text string, lang string, part long").parquet(path)
     size = dealt.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     slices = size // CHUNK_BYTES + 1
 
@@ -168,7 +207,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int
     scan = last = 0
     while scan < last + shards:
         table = spark.sparkContext.broadcast(frequent_since)
-        found = dealt.where(F.col("shard") == scan % shards).select("text", "lang").mapInArrow(
+        found = dealt.where(F.col("part") % shards == scan % shards).select("text", "lang").mapInArrow(
             lambda batches: _counted(batches, scan, shards, table.value, longest, slices), COUNTS
         )
         together = counts.unionByName(found).groupBy("size", "since", "slice")
@@ -186,18 +225,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int
         scan += 1
 
     totals = counts.select("keys", "counts").mapInArrow(lambda batches: _frequent_rows(batches, least), "key long, f long")
-    found = counts.select("keys", "counts").mapInArrow(lambda batches: _frequent_slots(batches, least, 8 * slots), "slot int").distinct().toPandas()["slot"]
-    frequent, place = np.zeros(slots, np.uint8), found.to_numpy()
-    np.bitwise_or.at(frequent, place >> 3, np.left_shift(1, place & 7).astype(np.uint8))
-    table = spark.sparkContext.broadcast(frequent)
-    named = dealt.select("text", "lang").mapInArrow(
-        lambda batches: _named(batches, table.value, longest), "lang string, size long, key long, phrase string, words long"
-    )
-    named = named.groupBy("lang", "size", "key", "phrase").agg(F.sum("words").alias("words"))
-    joined = named.join(totals, "key", "left").where("size = 0 OR f IS NOT NULL")
-    frequency = F.when(F.col("size") == 0, F.col("words")).otherwise(F.col("f"))
-    result = stored(joined.select("lang", "size", "phrase", frequency.alias("f")), "frequent_phrases")
-    table.destroy()
+    result = stored(_with_names(dealt, totals, longest, slots, CHUNK_BYTES / max(size, 1), base), "frequent_phrases")
     remove(spark, base)
     return result
 

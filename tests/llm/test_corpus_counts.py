@@ -88,7 +88,8 @@ def plain_collocations(rows: list[tuple[str | None, str | None]], least: int, lo
 
 
 @pytest.mark.parametrize("slots", [1 << 24, 64])  # with 64 slots nearly every phrase shares one
-def test_collocations_match_plain_counts(spark, slots):
+def test_collocations_match_plain_counts(spark, monkeypatch, slots):
+    monkeypatch.setattr(collocations, "CHUNK_BYTES", 3_000)  # so that names are looked for in several rounds
     rows = [(t, lang) for seed, lang in ((1, "en"), (2, None), (3, "de")) for t in made_up_texts(120, seed)]
     docs = spark.createDataFrame([(*row, 1) for row in rows], "text string, lang string, f int").repartition(3)
     got = sorted(map(tuple, collocations.collocations(docs, least=20, slots=slots).collect()))
