@@ -141,6 +141,6 @@ def string_values(doc: Column) -> Column:
 
 def holds_word(doc: Column, term: str) -> Column:
     """True when a top-level string value of ``doc`` holds ``term`` as a whole word, any case."""
-    words = lambda s: F.split(F.lower(s), r"[^\p{L}\p{N}]+")
+    words = lambda s: F.transform(F.split(s, r"[^\p{L}\p{N}]+"), F.lower)  # lower case may add marks that are no letters
     wanted = F.lower(F.lit(term))
     return F.exists(string_values(doc), lambda s: F.array_contains(words(s), wanted)) & (wanted != "")

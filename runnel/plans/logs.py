@@ -61,6 +61,12 @@ GROUP BY word
 """
 
 
+def landed_word_count(spark: SparkSession, landing: str) -> DataFrame:
+    """Every space-separated token of the text files in the dated folders below ``landing``:
+    (word, count)."""
+    return text_ops.word_count(scan_text(spark, landing))
+
+
 def top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent tokens, ties by code point order: (rank, word, count)."""
     return text_ops.top_words(word_count(spark, tables_dir), k)

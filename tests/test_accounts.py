@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from runnel.operators import relational as rel
 from runnel.plans import accounts
 from runnel.sinks import files
+from runnel.sources.jdbc import read_jdbc_ranged
 
 
 @pytest.mark.parametrize(
@@ -130,3 +131,13 @@ def test_sql_to_files(spark, sf01, odd, scratch):
         assert_same(sql_jobs.sql_to_files(spark, d), d, sql_jobs.SQL_TO_FILES_SQL)
     with pytest.raises(ValueError):
         sql_jobs.run_sql_to_files(spark, {}, "SELECT 1", scratch + "/x", "XLS")
+
+
+def test_jdbc_ranges_over_dates_and_timestamps(spark):
+    url, props = f"jdbc:derby:memory:d{uuid.uuid4().hex};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = spark.range(100).selectExpr("date_add(DATE'2024-01-01', CAST(id AS int)) AS day", "timestamp_seconds(id * 1000) AS at")
+    rows.write.jdbc(url, "DAYS", properties=props)
+    for column in ("day", "at"):
+        read = read_jdbc_ranged(spark, url, "DAYS", column, readers=4, properties=props)
+        assert read.rdd.getNumPartitions() == 4 and min(read.rdd.glom().map(len).collect()) > 20
+        assert read.distinct().count() == 100

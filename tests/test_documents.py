@@ -200,3 +200,9 @@ def test_a_term_is_one_word(spark):
     doc = J.parse_object(F.lit('{"t": "A Field day!"}'))
     hits = spark.range(1).select(*[docs.holds_word(doc, t).alias(str(i)) for i, t in enumerate(["field", "DAY", "field day", "", "fiel"])])
     assert tuple(hits.first()) == (True, True, False, False, False)
+
+
+def test_words_match_whatever_their_lower_case(spark):
+    df = spark.createDataFrame([('{"note": "visit İstanbul now"}',), ('{"note": "visit istanbul"}',)], "body string")
+    found = df.where(docs.holds_word(J.parse_object("body"), "İSTANBUL"))
+    assert [r.body for r in found.collect()] == ['{"note": "visit İstanbul now"}']

@@ -102,3 +102,11 @@ def test_partial_updates_change_only_their_fields(spark, scratch):
 def test_trip_cells_match_sql(spark, sf01, odd):
     for folder in (sf01, odd):
         assert_same(streams.stream_wide_put(spark, folder), folder, streams.STREAM_WIDE_PUT_SQL)
+
+
+def test_words_of_landed_text_files(spark, scratch):
+    for day, text in (("2024/03/01/00", "a b\na  a \n"), ("2024/03/02/07", "b A\n")):
+        os.makedirs(f"{scratch}/logs/{day}")
+        with open(f"{scratch}/logs/{day}/x.log", "w") as file:
+            file.write(text)
+    assert {r.word: r["count"] for r in logs.landed_word_count(spark, f"{scratch}/logs").collect()} == {"a": 3, "b": 2, "A": 1, "": 1}
