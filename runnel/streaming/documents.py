@@ -29,14 +29,14 @@ SCHEMA = "collection string, _id string, body string"
 
 @dataclass
 class Written(WriterCommitMessage):
-    file: str
+    file: str | None  # None for a task without documents
 
 
 class DocumentWriter(DataSourceStreamArrowWriter):
     def __init__(self, path: str) -> None:
         self.path = path
 
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> Written | None:
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         store, folder = FileSystem.from_uri(self.path)
         name, writer = f"{uuid.uuid4().hex}.parquet", None
         try:
@@ -51,14 +51,14 @@ class DocumentWriter(DataSourceStreamArrowWriter):
                 store.delete_file(f"{folder}/documents/{name}")
             raise
         if writer is None:
-            return None
+            return Written(None)
         writer.close()
         return Written(name)
 
     def _drop(self, messages: list[Written | None]) -> None:
         store, folder = FileSystem.from_uri(self.path)
         for message in messages:
-            if message is not None:
+            if message is not None and message.file:
                 store.delete_file(f"{folder}/documents/{message.file}")
 
     def commit(self, messages: list[Written | None], batchId: int) -> None:
@@ -70,7 +70,7 @@ class DocumentWriter(DataSourceStreamArrowWriter):
             return
         draft = f"{folder}/{uuid.uuid4().hex}.draft"
         with store.open_output_stream(draft) as out:
-            out.write("".join(json.dumps({"file": m.file}) + "\n" for m in messages if m is not None).encode())
+            out.write("".join(json.dumps({"file": m.file}) + "\n" for m in messages if m is not None and m.file).encode())
         store.move(draft, final)
 
     def abort(self, messages: list[Written | None], batchId: int) -> None:

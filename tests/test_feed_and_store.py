@@ -71,7 +71,8 @@ def test_failed_tasks_leave_no_documents(spark, scratch):
         return ids
 
     spark.range(0, 100, 1, 4).selectExpr("'c' AS collection", "CAST(id AS string) AS _id", "'{}' AS body").write.parquet(f"{scratch}/in")
-    documents = file_stream(spark, f"{scratch}/in").withColumn("_id", fails_once("_id"))
+    spark.sql("SELECT 'c' AS collection, 'none' AS _id, CAST(NULL AS string) AS body").write.mode("append").parquet(f"{scratch}/in")
+    documents = file_stream(spark, f"{scratch}/in").where("body IS NOT NULL").withColumn("_id", fails_once("_id"))  # a task without documents
     with pytest.raises(Exception, match="made up"):
         save_documents(documents, f"{scratch}/ck", f"{scratch}/store")
     assert read_documents(spark, f"{scratch}/store").count() == 0
