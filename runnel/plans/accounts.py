@@ -17,6 +17,7 @@ from runnel.operators import relational as rel
 from runnel.session import new_work_path, shared_dir
 from runnel.sinks import files
 from runnel.sources.jdbc import read_jdbc_ranged
+from runnel.sources.resync import DatabaseTable, resync, row_digest
 from runnel.sources.tables import read_table
 
 ACCOUNT_COLUMNS = ["id", "name", "note", "balance", "opened_at", "updated_at"]
@@ -216,6 +217,28 @@ def import_jdbc_files(
 IMPORT_JDBC_FILES_SQL = WRITE_BY_FORMAT_SQL
 
 
+def resync_accounts(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    imported: DataFrame,
+    out_path: str,
+    digest: str,
+    readers: int = 4,
+    properties: dict | None = None,
+) -> DataFrame:
+    """An earlier import of the accounts brought up to date in the new folder ``out_path``:
+    (id, change) for each account that was added, removed or changed.
+
+    ``digest`` is the database's SQL for the digest of a row, from the texts of name, note,
+    balance, opened_at and updated_at (UTC, as ``2024-01-31 10:00:00.000000``); see
+    :func:`runnel.sources.resync.row_digest`.
+    """
+    times = [F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS") for c in ("opened_at", "updated_at")]
+    ours = row_digest(F.col("name"), F.col("note"), F.col("balance").cast("string"), *times)
+    return resync(DatabaseTable(spark, url, table, "id", digest, readers, properties), imported, ours, out_path)
+
+
 def save_by_id(df: DataFrame, table: str, buckets: int) -> DataFrame:
     """``df`` as a catalogue table arranged by ``id``. Tables saved with the same number of
     buckets join on ``id``, and group by it, without a shuffle."""
