@@ -1,7 +1,8 @@
 """Personal data in texts replaced by surrogates of the same kind and shape.
 
 E-mail and network addresses, phone, card and account numbers, secrets, and names after a
-form of address are found by one pattern. Each gets a surrogate derived from a secret key
+form of address or a title are found by one pattern. A name found once is also replaced
+wherever else one of its words stands in the same text, capitalised alike. Each value gets a surrogate derived from a secret key
 and its own normal form (case and separators ignored), so every mention of a value, in
 whatever format and document, gets the same surrogate, laid out like that mention. Names
 keep the gender of their form of address and, like other letters, their script.
@@ -23,7 +24,10 @@ from runnel.session import stored
 
 MALE = ["Mr", "Herrn", "Herr", "Monsieur", "Señor", "господин"]
 FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "госпожа"]
-_TITLE = rf"(?:{'|'.join(sorted(MALE + FEMALE, key=len, reverse=True))})\b\.?\s"
+EITHER = ["Dr", "Doctor", "Prof", "Professor"]
+TITLES = sorted(MALE + FEMALE + EITHER, key=len, reverse=True)
+_TITLE = rf"(?:(?:{'|'.join(TITLES)})\b\.?\s){{1,3}}(?:\p{{Lu}}\.\s?){{0,3}}"  # initials may follow
+_NAME = r"\p{Lu}(?:\p{L}+|['’-]\p{L}{2,})(?:['’-]\p{L}{2,})*"
 _SECRET = r"(?i:\b(?:token|secret|password|passwd|api[_-]?key)\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?)"
 _GAP = r"[^\p{L}\p{N}\n]{0,6}"
 _PATTERNS = [
@@ -31,15 +35,19 @@ _PATTERNS = [
     rf"(?=[tspaTSPA]){_SECRET}[^\s\"']{{6,}}",
     r"[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])",  # keys and digests
     r"(?=\d)(?:\d{1,3}\.){3}\d{1,3}(?![\p{L}\p{N}]|\.\d)",  # IPv4
+    r"(?=[0-9a-fA-F:]{0,30}\d)(?:(?:[0-9a-fA-F]{1,4}:){7}|(?:[0-9a-fA-F]{1,4}:){1,6}(?::[0-9a-fA-F]{1,4}){0,5}:)[0-9a-fA-F]{1,4}(?![\p{L}\p{N}:])",  # IPv6
     rf"(?=[+(])(?:\+\d{{1,3}}{_GAP})?\(\d{{2,4}}\){_GAP}\d{{3,4}}[ .-]?\d{{3,4}}(?!\d)",  # phones
     r"\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d)",
     r"\d{3}-(?:\d{2}|\d{3})-\d{4}(?![\p{L}\p{N}-])",
+    r"\d{3}([. ])\d{3}\1\d{4}(?![\p{L}\p{N}]|[.,]\d)",
+    r"0\d{2,4}[ /-]\d{5,8}(?![\p{L}\p{N}]|[.,-]\d)",
     r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",  # IBAN
     r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\p{N}])",  # cards
-    rf"(?=[{''.join(sorted({t[0] for t in MALE + FEMALE}))}]){_TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    rf"(?=[{''.join(sorted({t[0] for t in TITLES}))}]){_TITLE}{_NAME}(?: {_NAME})?",
 ]
 # a value starts where a word could start; one check for all patterns keeps the scan fast
-PATTERN = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(_PATTERNS)})"
+_OPEN = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(_PATTERNS)}"
+PATTERN = f"{_OPEN})"
 # what stays in front of a replaced value: a country code, what names a secret, a form of address
 _KEPT = rf"^(?:\+\d{{1,3}}|{_SECRET}|{_TITLE})"
 
@@ -48,11 +56,13 @@ _ALPHABETS = {r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхчш
 _LATIN = "abcdefghijklmnopqrstuvwxyz"
 _SYLLABLES = {
     "latin": ["ba", "be", "da", "do", "fa", "fe", "ga", "ha", "jo", "ka", "ke", "la", "li", "ma", "mi", "na", "no", "ra", "ro", "sa", "se", "ta", "to", "va"],
+    "greek": ["βα", "βε", "γα", "γο", "δα", "δο", "ζα", "ζη", "κα", "κο", "λα", "λι", "μα", "μι", "να", "νο", "πα", "πε", "ρα", "ρο", "σα", "σε", "τα", "το"],
     "cyrillic": ["ба", "бе", "ва", "ве", "га", "да", "до", "за", "ка", "ко", "ла", "ли", "ма", "ми", "на", "но", "ра", "ро", "са", "се", "та", "то", "фа", "ха"],
 }
 _ENDINGS = {
-    "latin": {"male": ["rd", "n", "lf", "s"], "female": ["na", "lia", "ra", "tta"], "surname": ["ner", "ski", "mont", "rez"]},
-    "cyrillic": {"male": ["н", "р", "слав", "м"], "female": ["на", "лия", "ра", "ся"], "surname": ["нко", "дзе", "рян", "чук"]},
+    "latin": {"male": ["rd", "n", "lf", "s"], "female": ["na", "lia", "ra", "tta"], "given": ["n", "na", "ra", "s"], "surname": ["ner", "ski", "mont", "rez"]},
+    "greek": {"male": ["νης", "ρος", "μος", "λας"], "female": ["να", "λία", "ρα", "νη"], "given": ["νης", "ρος", "να", "ρα"], "surname": ["ίδης", "άκης", "ούλης", "έας"]},
+    "cyrillic": {"male": ["н", "р", "слав", "м"], "female": ["на", "лия", "ра", "ся"], "given": ["н", "р", "на", "ра"], "surname": ["нко", "дзе", "рян", "чук"]},
 }
 
 
@@ -82,18 +92,23 @@ def _parts(found: Column) -> tuple[Column, Column, Column]:
     return kept, found.substr(F.length(kept) + 1, F.length(found) - F.length(kept) - F.length(end)), end
 
 
-def _kinds(found: Column) -> Column:
-    """The separately replaced units of a found value, as structs (kind, normal)."""
+def _kinds(found: Column, names: Column | None = None) -> Column:
+    """The separately replaced units of a found value, as structs (kind, normal). A value that is
+    one of ``names``, units found elsewhere in the text, is that unit."""
     kept, rest, _ = _parts(found)
-    male, female = (_rlike(kept, rf"^(?:{'|'.join(t)})\b") for t in (MALE, FEMALE))
+    male, female, either = (_rlike(kept, rf"^(?:{'|'.join(t)})\b") for t in (MALE, FEMALE, EITHER))
     words = F.split(rest, " ")
-    names = F.transform(
+    person = F.transform(
         words,
-        lambda w, i: F.struct(F.when(i == F.size(words) - 1, "surname").when(male, "male").otherwise("female").alias("kind"), F.lower(w).alias("normal")),
+        lambda w, i: F.struct(F.when(i == F.size(words) - 1, "surname").when(male, "male").when(female, "female").otherwise("given").alias("kind"), F.lower(w).alias("normal")),
     )
     kind = F.when(_rlike(rest, r"^(?:\d{1,3}\.){3}\d{1,3}$"), "address").when(F.contains(rest, F.lit("@")), "mail").otherwise("code")
     normal = F.when(kind == "address", rest).otherwise(F.lower(F.regexp_replace(rest, r"[^\p{L}\p{N}]", "")))
-    return F.when(male | female, names).otherwise(F.array(F.struct(kind.alias("kind"), normal.alias("normal"))))
+    units = F.when(male | female | either, person).otherwise(F.array(F.struct(kind.alias("kind"), normal.alias("normal"))))
+    if names is None:
+        return units
+    known = F.filter(names, lambda n: n["normal"] == F.lower(found))
+    return F.when(F.size(known) > 0, F.slice(known, 1, 1)).otherwise(units)
 
 
 def _surrogate(kind: Column, normal: Column, turn: Column, key: str) -> Column:
@@ -122,7 +137,10 @@ def _drawn(digest: Column, kind: Column, normal: Column, turn: Column) -> Column
     octets = F.array_join(F.transform(F.array(*[F.lit(i) for i in range(4)]), lambda i: (F.conv(digest.substr((i * 5 + 1).cast("int"), F.lit(5)), 16, 10).cast("int") % 254 + 1).cast("string")), ".")
     return (
         F.when(kind == "address", octets)
-        .when(kind.isin("male", "female", "surname"), F.when(_rlike(normal, r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")))
+        .when(
+            kind.isin(*_ENDINGS["latin"]),
+            F.when(_rlike(normal, r"\p{IsCyrillic}"), name("cyrillic")).when(_rlike(normal, r"\p{IsGreek}"), name("greek")).otherwise(name("latin")),
+        )
         .otherwise(F.array_join(F.transform(F.split(normal, ""), letter), ""))
     )
 
@@ -140,7 +158,7 @@ def _laid_out(rest: Column, letters: Column) -> Column:
     return F.aggregate(F.split(rest, ""), start, step)["text"]
 
 
-def _replacement(found: Column, turns: Column, key: str) -> Column:
+def _replacement(found: Column, names: Column, turns: Column, key: str) -> Column:
     kept, rest, end = _parts(found)
 
     def surrogate(unit: Column) -> Column:
@@ -157,7 +175,7 @@ def _replacement(found: Column, turns: Column, key: str) -> Column:
             .otherwise(name)
         )
 
-    return F.concat(kept, _with(F.transform(_kinds(found), surrogate), lambda made: _with(rest, lambda r: written(made, r))), end)
+    return F.concat(kept, _with(F.transform(_kinds(found, names), surrogate), lambda made: _with(rest, lambda r: written(made, r))), end)
 
 
 def _later_turns(values: DataFrame, key: str) -> DataFrame:
@@ -180,7 +198,7 @@ def _later_turns(values: DataFrame, key: str) -> DataFrame:
 def _may_hold(text: Column) -> Column:
     """False for texts without any sign of personal data, which the pattern need not read."""
     sign = _rlike(text, "[0-9@=:]")
-    for title in MALE + FEMALE:
+    for title in TITLES:
         sign = sign | F.contains(text, F.lit(title))
     return sign
 
@@ -188,10 +206,11 @@ def _may_hold(text: Column) -> Column:
 def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with every detected value in ``text`` replaced by its surrogate.
 
-    Null texts stay null, texts without personal data stay as they are. The same ``key``
+    Null texts stay null, texts without personal data stay as they are. A word that is also a
+    name in the same text ("Mr. May" and "in May") is replaced as well. The same ``key``
     gives the same surrogates again, apart from those that moved on because of a clash.
     """
-    digest, values, turns = (unused(docs, name) for name in ("text_hash", "found_values", "later_turns"))
+    digest, values, turns, names, pattern = (unused(docs, name) for name in ("text_hash", "found_values", "later_turns", "found_names", "name_pattern"))
     found = F.when(_may_hold(F.col(text)), F.regexp_extract_all(F.col(text), F.lit(PATTERN), 0))
     units = (
         docs.select(F.xxhash64(text).alias(digest), F.explode(found).alias("found"))
@@ -206,8 +225,16 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "kind", "normal"), "turn"))).alias(turns)
     )
     marked = docs.withColumns({digest: F.xxhash64(text), values: found}).join(stored(by_text, "pii"), digest, "left")
+    # the words of names are looked for again, so that later mentions are found without a title
+    people = F.filter(values, lambda v: _rlike(v, f"^{_TITLE}"))
+    words = F.flatten(F.transform(people, lambda v: F.split(_parts(v)[1], " ")))
+    either_case = F.array_distinct(F.concat(words, F.transform(words, F.upper)))
+    mentions = F.concat(F.lit(f"{_OPEN}|(?:"), F.array_join(either_case, "|"), F.lit(r")(?![\p{L}\p{N}]))"))
+    marked = marked.withColumn(names, F.array_sort(F.array_distinct(F.flatten(F.transform(people, lambda v: _kinds(v))))))
+    marked = marked.withColumn(pattern, F.when(F.size(names) > 0, mentions).otherwise(PATTERN))
+    marked = marked.withColumn(values, F.when(F.size(names) > 0, F.regexp_extract_all(F.col(text), F.col(pattern), F.lit(0))).otherwise(F.col(values)))
     no_turns = F.create_map().cast("map<string,int>")
-    replaced = F.transform(values, lambda f: _replacement(f, F.coalesce(F.col(turns), no_turns), key))
-    between = F.split(F.col(text), PATTERN, -1)
+    replaced = F.transform(values, lambda f: _replacement(f, F.col(names), F.coalesce(F.col(turns), no_turns), key))
+    between = F.split(F.col(text), F.col(pattern), -1)
     whole = F.array_join(F.zip_with(between, replaced, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return marked.withColumn(text, F.when(F.size(values) > 0, whole).otherwise(F.col(text))).select(*docs.columns)

@@ -7,6 +7,7 @@ row (packing: per piece). Training keeps a fold of documents out, marked ``held_
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def surrogate_key() -> str:
+    """The secret that SURROGATE_KEY holds; without one, a new secret for each run, which gives
+    other surrogates each time."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic: (doc_id, held_out, score, predicted)."""
     docs, held_out = read_table(spark, tables_dir, "documents"), _held_out(5, 0)
@@ -85,9 +92,10 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def documents_with_surrogates(spark: SparkSession, tables_dir: str, key: str = SURROGATE_KEY) -> DataFrame:
-    """The documents with personal data replaced by surrogates, in the columns of the table."""
-    docs = pii.with_surrogates(read_table(spark, tables_dir, "documents"), key)
+def documents_with_surrogates(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """The documents with personal data replaced by surrogates, in the columns of the table.
+    ``key`` is a secret; see :func:`surrogate_key` for its default."""
+    docs = pii.with_surrogates(read_table(spark, tables_dir, "documents"), key or surrogate_key())
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
