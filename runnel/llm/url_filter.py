@@ -1,8 +1,8 @@
 """URL filtering by path templates learned per host, with DataFrame functions only.
 
 Hand-written rules decide the URLs they fit. From these decisions the others are judged: the
-paths of a host form a tree, branch by branch from its root. A segment that is rare among its
-siblings, or whose share of blocked URLs does not differ from theirs, becomes a wildcard, so
+paths of a host form a tree, branch by branch from its root. A segment whose share of blocked URLs
+does not differ from that of its siblings, clearly so if it is rare, becomes a wildcard, so
 similar branches merge. A template is rejected when its share of blocked URLs, smoothed by that
 of the same path on other hosts and by that of all URLs, exceeds a limit.
 """
@@ -10,6 +10,7 @@ of the same path on other hosts and by that of all URLs, exceeds a limit.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,27 +50,40 @@ def path_templates(urls: DataFrame, depth: int = 3, least_share: float = 0.02, l
     """(host, path, template, blocked, labelled) for each distinct (host, path) of ``urls``.
 
     ``urls`` has columns ``host``, ``path``, ``n``, ``labelled`` and ``blocked`` (counts). A
-    template is an array of segments: the first ``depth`` of the path, kept or made wildcards,
-    and ``**`` for any that follow.
+    template is an array of segments, kept or made wildcards, and ``**`` for any that follow. It
+    has the first ``depth`` segments of the path and goes on below them, level by level, as long
+    as a branch of ``least_urls`` URLs or more holds both blocked and other labelled ones.
     """
-    segments = F.filter(F.split("path", "/"), lambda s: s != "")
+    segments, ended, level = F.filter(F.split("path", "/"), lambda s: s != ""), [], 0
     tree = urls.withColumns({"segments": segments, "template": F.array().cast("array<string>")})
-    for level in range(depth):
+    while True:
+        if level >= depth:
+            mixed = tree.groupBy("host", "template").agg(
+                *[F.sum(c).alias(c) for c in ("n", "labelled", "blocked")], F.max(F.size("segments")).alias("longest")
+            )
+            mixed = mixed.where((F.col("n") >= least_urls) & (F.col("blocked") > 0) & (F.col("blocked") < F.col("labelled")) & (F.col("longest") > level))
+            mixed = stored(mixed.select("host", "template"), "url_templates")
+            ended.append(tree.join(mixed, ["host", "template"], "left_anti"))
+            if mixed.isEmpty():
+                break
+            tree = tree.join(mixed, ["host", "template"], "left_semi")
         here = tree.withColumn("segment", F.get("segments", F.lit(level)))
         branches = here.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(*[F.sum(c).alias(c) for c in ("n", "labelled", "blocked")])
         parents = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "labelled", "blocked")])
         share = (F.col("all_blocked") + 1) / (F.col("all_labelled") + 2)
         off = F.abs(F.col("blocked") - F.col("labelled") * share)
         differs = off > z * F.sqrt(F.col("labelled") * share * (1 - share)) + 0.5
-        common = (F.col("n") >= least_urls) & (F.col("n") >= least_share * F.col("all_n"))
+        clearly = (F.col("labelled") >= least_urls) & (off > 2 * z * F.sqrt(F.col("labelled") * share * (1 - share)) + 0.5)
+        common = (F.col("n") >= least_urls) & ((F.col("n") >= least_share * F.col("all_n")) | clearly)
         kept = branches.join(parents, ["host", "template"]).where(common & differs).select("host", "template", "segment", F.lit(True).alias("kept"))
         part = F.when(F.col("segment").isNull(), F.array().cast("array<string>")).otherwise(F.array(F.when(F.col("kept"), F.col("segment")).otherwise(WILDCARD)))
         tree = stored(
             here.join(kept, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", part)).drop("segment", "kept"),
             "url_templates",
         )
-    longer = F.when(F.size("segments") > depth, F.array(F.lit(TAIL))).otherwise(F.array().cast("array<string>"))
-    return tree.select("host", "path", F.concat("template", longer).alias("template"), "blocked", "labelled")
+        level += 1
+    longer = F.when(F.size("segments") > F.size("template"), F.array(F.lit(TAIL))).otherwise(F.array().cast("array<string>"))
+    return reduce(DataFrame.unionByName, ended).select("host", "path", F.concat("template", longer).alias("template"), "blocked", "labelled")
 
 
 def rejected_paths(templates: DataFrame, limit: float = 0.5, weight: float = 5.0) -> DataFrame:
