@@ -6,7 +6,7 @@ turned dimensions, so many directions need few dot products, and the filters of
 listed by combining the best halves only. Similar vectors share filters; vectors that meet in a
 filter are compared exactly in double precision. Since the codes are turned at random, the chance
 that two vectors meet depends on their angle alone: it is measured on random pairs, and codes are
-added until nearly all pairs meet. Where filters would save nothing, as for few vectors or few
+added until nearly all pairs meet. Where filters would save nothing, as in few
 dimensions, all vectors are compared.
 
 Equal vectors are compared once. A pair is counted in the first filter it shares, so no list
@@ -57,16 +57,16 @@ class CapFilters:
 
     @classmethod
     def for_size(cls, vectors: int, size: int, similarity: float, members: int = 200, recall: float = 0.99) -> CapFilters:
-        """Filters with about ``members`` of ``vectors`` random vectors each, or as many as are
+        """Filters with about ``members`` of ``vectors`` random vectors each (a fiftieth of few), or as many as are
         similar to one vector if that is more, such that a share ``recall`` of the pairs of
         cosine ``similarity`` have a filter in common."""
-        if vectors <= PART or size < 4:
+        if size < 4:
             return cls(size)
         similarity = min(similarity, 1.0)
         angles = np.linspace(0, np.pi, 100_001)
         within = np.cumsum(np.sin(angles) ** (size - 2))  # share of the sphere within an angle of a direction
         within /= within[-1]
-        angle = max(np.interp(members / vectors, within, angles), np.arccos(similarity))
+        angle = max(np.interp(min(members / vectors, 0.02), within, angles), np.arccos(similarity))
         part = np.interp(angle, angles, within)
         draw = np.random.default_rng(size)
         one, other = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in draw.normal(size=(2, ROWS, size)))
