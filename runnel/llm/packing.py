@@ -171,7 +171,7 @@ def _large_fills(counts: dict[int, int], capacity: int, groups: int) -> list[Fil
     return fills
 
 
-def plan(counts: dict[int, int], capacity: int, groups: int = 1024, small: float = 1 / 8) -> list[Fill]:
+def plan(counts: dict[int, int], capacity: int, groups: int = 512, small: float = 1 / 8) -> list[Fill]:
     """Sequences that hold ``counts[length]`` pieces of each length."""
     large = {n: c for n, c in counts.items() if n > small * capacity}
     by_room: dict[int, list[Fill]] = {}
