@@ -84,7 +84,7 @@ class LanguageModel:
     transitions: np.ndarray
 
     def _labelled(self, texts: list[str]) -> Iterator[tuple[int, Words, np.ndarray, np.ndarray, np.ndarray]]:
-        for start, stop in chunks(texts, 2_000_000):
+        for start, stop in chunks(texts, 8_000_000 // max(len(self.languages), 4)):
             codes, begins = joined([t.lower() for t in texts[start:stop]], 1)
             words = Words.of(codes)
             owner = np.searchsorted(begins, words.at, side="right") - 1
@@ -139,8 +139,8 @@ def fit(texts: Sequence[str], languages: Sequence[str], epochs: int = 4, seed: i
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = 2_000, max_chars: int = 20_000) -> LanguageModel:
     """Train on at most ``rows`` documents with a language in ``labels`` (doc_id, lang), and
-    on at most ``max_chars`` characters of each."""
-    sample = labelled_sample(docs, labels, "lang", rows, max_chars)
+    on at most ``max_chars`` characters of each. Languages take turns, so rare ones are learned too."""
+    sample = labelled_sample(docs, labels, "lang", rows, max_chars, balanced=True)
     return fit(sample["text"].tolist(), sample["label"].tolist())
 
 

@@ -72,3 +72,10 @@ def test_toxicity_learns_from_long_texts_or_finds_nothing_toxic(spark):
     assert {r.doc_id: r.score > 0.5 for r in toxicity.with_toxicity(docs, model).collect()} == {i: i % 2 == 1 for i in range(40)}
     untaught = toxicity.train(docs, labels.limit(0))
     assert toxicity.with_toxicity(docs, untaught).where("score >= 0.01").count() == 0
+
+
+def test_rare_languages_are_learned(spark):
+    texts = [(i, "the cat went to the sea", "en") for i in range(300)] + [(300 + i, "der hund ging nicht an das meer", "de") for i in range(3)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    model = language.train(docs, docs.select("doc_id", "lang"), rows=10)
+    assert model.languages == ["de", "en"]

@@ -82,11 +82,23 @@ def test_similar_embeddings_share_filters_at_any_table_size():
         a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in draw.normal(size=(2, 1_000, size)))
         b -= (a * b).sum(axis=1, keepdims=True) * a
         b = 0.9 * a + 0.19**0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
-        for vectors in (20_000, 200_000, 2_000_000, 20_000_000):
+        for vectors in (500, 20_000, 200_000, 2_000_000, 20_000_000):
             caps = embedding_dedup.CapFilters.for_size(vectors, size, 0.9)
             assert caps.shared(a, b).mean() >= 0.97, (vectors, size)
 
 
+def test_small_tables_are_joined_on_filters_too(spark):
+    draw = np.random.default_rng(10)
+    vectors = draw.normal(size=(500, 64))
+    vectors[250:] = vectors[:250] + draw.normal(size=(250, 64)) * 0.3
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert embedding_dedup.CapFilters.for_size(500, 64, 0.9).codes > 0
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in embedding_dedup.embedding_components(df).collect()}
+    want = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert all(got[i] <= want[i] for i in range(500)) and sum(got.values()) >= 0.98 * want.sum() > 200
+
+
 def test_embeddings_of_few_dimensions_link(spark):
     vectors = np.random.default_rng(9).normal(size=(300, 3))
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")

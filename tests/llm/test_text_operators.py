@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -74,6 +75,35 @@ def test_surrogates(spark):
     assert him[0].split()[1] == her_name(him[1]) and all("а" <= c.lower() <= "я" for c in her)
 
 
+# all persons and numbers here are made up for the test
+@pytest.mark.parametrize(
+    "text, hidden, kept",
+    [
+        ("Mr. John Smith called. John Smith said that Smith was late, SMITH!", ["john", "smith"], "Mr. {0} {1} called. {0} {1} said that {1} was late, {1}!"),
+        ("Dr. Anna Berg and Prof. Berg met Herr Dr. Müller-Lund's son", ["anna", "berg", "müller", "lund"], "Dr. {0} {1} and Prof. {1} met Herr Dr. {2}'s son"),
+        ("Mr Νίκος Παππάς και Παππάς", ["νίκος", "παππάς"], "Mr {0} {1} και {1}"),
+        ("call 555.123.4567, 555 123 4567 or 030 1234567 at 12:30:45", ["4567"], None),
+        ("from 2001:db8::1 to fe80:0:0:0:1:2:3:4 by std::vector", ["2001:db8", "1:2:3:4"], None),
+    ],
+)
+def test_surrogates_of_titles_later_mentions_and_numbers(spark, text, hidden, kept):
+    rows = [(1, text), (2, text), (3, "smith, Berg and Smithville have no title here: 12.5")]
+    got = [r.text for r in pii.with_surrogates(spark.createDataFrame(rows, DOCS), "key").orderBy("doc_id").collect()]
+    assert got[0] == got[1] and got[2] == rows[2][1]
+    assert not [h for h in hidden if h in got[0].lower()]
+    if kept is None:
+        assert text.split()[-1] == got[0].split()[-1] and len(got[0]) == len(text)
+        return
+    pattern, seen = re.escape(kept), set()
+    for name in re.findall(r"\\{(\d)\\}", pattern):
+        pattern = pattern.replace(rf"\{{{name}\}}", rf"(?P<n{name}>[^\W\d_]+)" if name not in seen else rf"(?i:(?P=n{name}))", 1)
+        seen.add(name)
+    found = re.fullmatch(pattern, got[0])
+    assert found, got[0]
+    if "Παππάς" in text:
+        assert all("Ͱ" <= c <= "Ͽ" for c in found["n0"] + found["n1"])
+
+
 def her_name(text: str) -> str:
     return text.split(";")[0]
 
@@ -122,6 +152,32 @@ def test_plan_holds_every_piece():
         assert held == counts
 
 
+def test_long_pieces_share_few_rounded_lengths():
+    counts = {length: 5 for length in range(129, 1_025)}
+    least = -(-sum(length * n for length, n in counts.items()) // 1_024)
+    sequences = {groups: sum(f.count for f in packing.plan(counts, 1_024, groups)) for groups in (64, 512)}
+    assert least <= sequences[512] <= sequences[64] <= 1.1 * least
+
+
+def _fewest(pieces: tuple[int, ...], rooms: tuple[int, ...], capacity: int) -> int:
+    """The fewest sequences that hold ``pieces``, by trying all places."""
+    if not pieces:
+        return len(rooms)
+    ways = [_fewest(pieces[1:], (*rooms, capacity - pieces[0]), capacity)]
+    for i in {room: i for i, room in enumerate(rooms) if room >= pieces[0]}.values():
+        ways.append(_fewest(pieces[1:], (*rooms[:i], rooms[i] - pieces[0], *rooms[i + 1 :]), capacity))
+    return min(ways)
+
+
+def test_packing_is_close_to_the_best():
+    draw, ours, best = random.Random(6), 0, 0
+    for _ in range(60):
+        pieces = sorted((draw.randint(1, 20) for _ in range(draw.randint(1, 8))), reverse=True)
+        ours += sum(f.count for f in packing.plan({n: pieces.count(n) for n in pieces}, 20))
+        best += _fewest(tuple(pieces), (), 20)
+    assert best <= ours <= 1.03 * best
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>var x = "</p>";</script></head><body><header>Site</header><div id=nav><a href=/>Home</a></div>
     <div class="content"><h1>A  title</h1><p>The cat sat on the mat &amp; it was happy with that for a long time, as we all know.<p>Yes.
@@ -173,6 +229,15 @@ def test_templates_learn_from_the_rules(spark):
     assert free == {("de", "block"), ("fr", "allow")}
 
 
+@pytest.mark.parametrize("above", ["", "a/", "a/b/", "a/b/c/", "a/b/c/d/e/"])
+def test_blocked_sections_are_found_at_any_depth(spark, above):
+    urls = [f"http://x.com/{above}{section}/{i}" for section in ("bad", "good") for i in range(100, 200)]
+    rules = [("block", f"x.com/{above}bad/1{i}") for i in range(5)] + [("allow", f"x.com/{above}good/1{i}") for i in range(5)]
+    judged = url_filter.judged_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    free = {("/bad/" in r.url, r.judged.verdict) for r in judged if r.judged.rule is None}
+    assert free == {(True, "block"), (False, "allow")}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     benchmark = spark.createDataFrame([], "item_id long, text string")
