@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from runnel.llm import decontaminate, packing, pii, simhash, toxicity
 from runnel.llm.columns import unused
-from runnel.llm.queries import SURROGATE_KEY, tokenizer_path
+from runnel.llm.queries import surrogate_key, tokenizer_path
 from runnel.session import stored
 from runnel.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data."""
-    return _with_length(pii.with_surrogates(docs, SURROGATE_KEY))
+    return _with_length(pii.with_surrogates(docs, surrogate_key()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
