@@ -18,7 +18,6 @@ from runnel.session import stored
 from runnel.sources.tables import read_table
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
-SURROGATE_KEY = "replace this key to get other surrogates"
 
 
 def _held_out(divisor: int, remainder: int):
