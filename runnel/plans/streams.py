@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from runnel.fs import child_names, read_batches
+from runnel.fs import child_names, read_batches, write_text
 from runnel.functions import json as J
 from runnel.session import new_work_path
 from runnel.sources.tables import read_table, table_path
@@ -246,25 +246,28 @@ def drained_and_resumed(
 
 def replay_by_day(spark: SparkSession, df: DataFrame, ts_col: str, base: str) -> DataFrame:
     """Feeds ``df`` into a stream one UTC day at a time, earliest first: each day is staged
-    as its own files and taken by one trigger. Returns the rows with their ``batch_id``.
+    in a folder of its own and taken by one trigger. Returns the rows with their ``batch_id``.
 
-    The input is read once and written partitioned by day; staging a day then reads only
-    that day's folder. The days are the folder names, so listing them reads no data; their
-    number is bounded by the calendar.
+    One query takes all days. Its source is a small file for each day, one a trigger, and the
+    batch of that number reads the day's folder. The days are the folder names, so
+    listing them reads no data; their number is bounded by the calendar.
     """
     prepared = f"{base}/prepared"
     df.withColumn("_day", F.date_format(F.col(ts_col), "yyyy-MM-dd")).write.mode("errorifexists").partitionBy(
         "_day"
     ).parquet(prepared)
     days = sorted(name.split("=", 1)[1] for name in child_names(spark, prepared) if name.startswith("_day="))
-    stage = f"{base}/stage"
-    schema = df.schema
-    df.limit(0).write.mode("errorifexists").parquet(stage)
-    stream = spark.readStream.schema(schema).parquet(stage)
-    writer = jobs.idempotent_batch_writer(f"{base}/out")
-    for d in days:
-        spark.read.schema(schema).parquet(f"{prepared}/_day={d}").write.mode("append").parquet(stage)
-        jobs.run_available(stream, None, f"{base}/checkpoint", foreach_batch=writer)
+    if not days:
+        return df.limit(0).withColumn("batch_id", F.lit(0).cast("bigint"))
+    for n, day in enumerate(days):
+        write_text(spark, f"{base}/days/{n}", day)
+    writer, schema = jobs.idempotent_batch_writer(f"{base}/out"), df.schema
+
+    def take_day(batch: DataFrame, batch_id: int) -> None:
+        writer(batch.sparkSession.read.schema(schema).parquet(f"{prepared}/_day={days[batch_id]}"), batch_id)
+
+    triggers = spark.readStream.option("maxFilesPerTrigger", 1).text(f"{base}/days")
+    jobs.run_available(triggers, None, f"{base}/checkpoint", foreach_batch=take_day)
     return read_batches(spark, f"{base}/out")
 
 

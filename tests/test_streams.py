@@ -141,3 +141,10 @@ def test_progress_keeps_every_batch(spark, scratch):
         spark.conf.unset(recent)
     assert len(batches) >= 5 and sum(b.input_rows for b in batches) == 15
     assert [b.batch_id for b in batches] == list(range(len(batches)))
+
+
+def test_replay_takes_one_day_a_batch_and_copes_with_no_rows(spark, scratch):
+    rows = spark.sql("SELECT id, timestamp'2024-03-01 12:00:00' + make_interval(0, 0, 0, CAST(3 * (id % 4) AS INT)) AS at FROM range(40)")
+    got = streams.replay_by_day(spark, rows, "at", scratch + "/some").collect()
+    assert sorted((r.id, r.batch_id) for r in got) == [(i, i % 4) for i in range(40)]
+    assert streams.replay_by_day(spark, rows.limit(0), "at", scratch + "/none").count() == 0
