@@ -97,8 +97,14 @@ def export_index_csv(
     spark: SparkSession, tables_dir: str, index: str = "media", fields: list[str] | None = None, out_path: str | None = None
 ) -> DataFrame:
     """Flattens the current documents of one index into headerless CSV, one column per
-    field name in code-point order, and returns the CSV read back."""
+    field name in code-point order, and returns the CSV read back.
+
+    Fields whose names differ only by case, like Title and title, are different columns. Only a
+    case-sensitive session can store such a table and read it again, so ``spark`` is made one then.
+    """
     fields = sorted(fields or MEDIA_FIELDS)
+    if len({name.lower() for name in fields}) < len(fields):
+        spark.conf.set("spark.sql.caseSensitive", "true")
     out_path = out_path or new_work_path(spark, "export_index_csv")
     current = docs.index_state(_writes(spark, tables_dir)).where(F.col("index_name") == F.lit(index))
     flat = docs.flatten_fields(current, fields)

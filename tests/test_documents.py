@@ -206,3 +206,14 @@ def test_words_match_whatever_their_lower_case(spark):
     df = spark.createDataFrame([('{"note": "visit İstanbul now"}',), ('{"note": "visit istanbul"}',)], "body string")
     found = df.where(docs.holds_word(J.parse_object("body"), "İSTANBUL"))
     assert [r.body for r in found.collect()] == ['{"note": "visit İstanbul now"}']
+
+
+def test_fields_that_differ_only_by_case_can_be_stored(spark, scratch):
+    from runnel.plans.index import export_index_csv
+
+    rows = [(1, "media", "a", '{"Title": "A", "title": "b", "year": 1994}'), (2, "media", None, '{"title": ""}')]
+    spark.createDataFrame(rows, "write_id long, index_name string, doc_id string, body string").write.parquet(f"{scratch}/index_writes.parquet")
+    export_index_csv(spark, scratch).write.parquet(f"{scratch}/out")
+    back = spark.read.parquet(f"{scratch}/out")
+    assert back.columns == ["Title", "media_type", "title", "year"]
+    assert sorted(map(tuple, back.collect()), key=str) == [("A", None, "b", "1994"), (None, None, "", None)]
