@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACES = b" \t\n\x0b\x0c\r"
-_SPAN = 1 << 22  # bytes hashed at once
+_SPAN = 1 << 19  # bytes hashed at once; each takes some 50 bytes of memory meanwhile
 _BASE = 0x9E3779B97F4A7C15
 _UPPER = np.arange(256, dtype=np.uint8)
 _UPPER[ord("A") : ord("Z") + 1] += 32

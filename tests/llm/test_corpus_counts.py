@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,3 +105,17 @@ def test_packed_numbers_come_back():
     keys = words.mixed(np.arange(1000, dtype=np.uint64))
     assert (words.from_bytes(words.to_bytes(keys)) == keys).all()
     assert {int(k) for _, part in words.in_slices(np.sort(keys), 7) for k in keys[np.argsort(keys)][part]} == set(keys.tolist())
+
+
+def test_words_of_a_long_text_take_little_memory():
+    import tracemalloc
+
+    from runnel.llm.words import words
+
+    text = pa.array(["ab" * 1000 + " "]).take(pa.array([0] * 3000))
+    tracemalloc.start()
+    found = words(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found.keys) == 3000 and len(set(found.keys.tolist())) == 1
+    assert peak < 80 << 20
