@@ -127,6 +127,17 @@ def _key_slots(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(places)).astype(np.int32))], ["slot"])
 
 
+def _table(slots: DataFrame, size: int) -> np.ndarray:
+    """One bit for each of ``size`` slots, set for those in column ``slot``. Tasks set them: the
+    driver gets 4096 bytes for every 32768 slots, however many are set."""
+    number = F.col("slot").cast("long") + 1
+    pages = slots.groupBy(F.bitmap_bucket_number(number).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
+    table = np.zeros(max(size // 8, 4096), np.uint8)
+    for page in pages.collect():
+        table[4096 * (page["page"] - 1) : 4096 * page["page"]] = np.frombuffer(page["bits"], np.uint8)
+    return table[: size // 8]
+
+
 def _frequent_rows(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     for keys, counts in _frequent(batches, least):
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "f"])
@@ -147,13 +158,6 @@ def _named(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, longest: int
         yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["lang", "size", "key", "phrase", "words"])
 
 
-def _bits(slots: np.ndarray, size: int) -> np.ndarray:
-    """A table of ``size`` bytes with the bits of ``slots`` set."""
-    bits = np.zeros(size, np.uint8)
-    np.bitwise_or.at(bits, slots >> 3, np.left_shift(1, slots & 7).astype(np.uint8))
-    return bits
-
-
 def _with_names(dealt: DataFrame, totals: DataFrame, longest: int, slots: int, share: float, base: str) -> DataFrame:
     """The phrases of ``totals`` (key, f) as (lang, size, phrase, f), and as size 0 all words.
 
@@ -164,8 +168,8 @@ def _with_names(dealt: DataFrame, totals: DataFrame, longest: int, slots: int, s
     spark, first, last, rounds = dealt.sparkSession, 0.0, min(share, 1.0), []
     at = F.col("part") + F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) / F.lit(1 << 20)
     while first < 1:
-        found = totals.select("key").mapInArrow(lambda batches: _key_slots(batches, 8 * slots), "slot int").distinct().toPandas()["slot"].to_numpy()
-        table = spark.sparkContext.broadcast(_bits(found, slots))
+        taken = totals.select("key").mapInArrow(lambda batches: _key_slots(batches, 8 * slots), "slot int")
+        table = spark.sparkContext.broadcast(_table(taken, 8 * slots))
         folders = F.col("part").between(int(first * PARTS), int(last * PARTS))
         part = dealt.where(folders & (at >= first * PARTS) & (at < last * PARTS)).select("text", "lang")
         named = part.mapInArrow(lambda batches: _named(batches, table.value, longest), "lang string, size long, key long, phrase string, words long")
@@ -216,11 +220,10 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int
         if scan:
             remove(spark, f"{base}/counts-{scan - 1}")
         shorter = counts.where(F.col("size") < longest).select("keys", "counts")
-        found = shorter.mapInArrow(lambda batches: _frequent_slots(batches, least, slots), "slot int").distinct().toPandas()["slot"].to_numpy()
-        frequent_since = frequent_since.copy()
-        new = found[frequent_since[found] == NEVER]
-        frequent_since[new] = scan + 1
-        last = scan + 1 if len(new) else last
+        found = _table(shorter.mapInArrow(lambda batches: _frequent_slots(batches, least, slots), "slot int"), slots)
+        new = np.unpackbits(found, count=slots, bitorder="little").view(bool) & (frequent_since == NEVER)
+        frequent_since = np.where(new, np.uint8(scan + 1), frequent_since)
+        last = scan + 1 if new.any() else last
         table.destroy()
         scan += 1
 

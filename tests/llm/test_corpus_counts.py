@@ -107,6 +107,15 @@ def test_packed_numbers_come_back():
     assert {int(k) for _, part in words.in_slices(np.sort(keys), 7) for k in keys[np.argsort(keys)][part]} == set(keys.tolist())
 
 
+def test_table_of_slots_reaches_the_driver_as_bits(spark):
+    from runnel.llm.collocations import _table
+
+    taken = [0, 1, 4095, 32767, 32768, 65535, 65536, (1 << 18) - 1]
+    bits = _table(spark.createDataFrame([(slot,) for slot in taken * 2], "slot int"), 1 << 18)
+    assert len(bits) == 1 << 15 and np.flatnonzero(np.unpackbits(bits, bitorder="little")).tolist() == taken
+    assert np.flatnonzero(np.unpackbits(_table(spark.createDataFrame([(9,)], "slot int"), 1 << 10), bitorder="little")).tolist() == [9]
+
+
 def test_words_of_a_long_text_take_little_memory():
     import tracemalloc
 
