@@ -1,16 +1,24 @@
 """Identity-link graphs: multi-hop resolution, reachability and connected components.
 
 Nodes are (kind, value) with kind trimmed and lower-cased and value trimmed. The
-iterative algorithms run one DataFrame join + aggregate per round and cut the lineage
-after each round with a reliable checkpoint (in ``spark.checkpoint.dir``), so a lost
-executor recomputes at most one round. Per-round convergence tests are counts.
+iterative algorithms run one DataFrame join + aggregate per round and save the result of
+each round below ``spark.checkpoint.dir``, so a lost executor recomputes at most one round.
+Per-round convergence tests are counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runnel.session import stored
+
+LINKS_AT_ONCE = 250_000  # so many are solved within a task
+
 
 def normalized_edges(links: DataFrame) -> DataFrame:
     """Distinct directed edges (src_kind, src_value, dst_kind, dst_value); links without a
@@ -104,46 +112,57 @@ def node_id(kind, value):
     return F.concat(kind, F.lit(":"), value)
 
 
-def component_roots(links: DataFrame) -> DataFrame:
+def _tops(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` numbered vertices the smallest that the links ``a`` - ``b`` lead to."""
+    top = np.arange(size)
+    while a.size:
+        np.minimum.at(top, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(higher := top[top], top):
+            top = higher
+        a, b = top[a], top[b]
+        a, b = a[a != b], b[a != b]
+    return top
+
+
+def _solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, root) for the vertices of the links (a, b) of a task."""
+    if links := list(batches):
+        ends = pa.chunked_array([batch.column(i) for i in (0, 1) for batch in links]).combine_chunks().dictionary_encode()
+        a, b = np.split(ends.indices.to_numpy(), 2)
+        yield pa.RecordBatch.from_arrays([ends.dictionary, ends.dictionary.take(pa.array(_tops(a, b, len(ends.dictionary))))], ["id", "root"])
+
+
+def component_roots(links: DataFrame, at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """(id, root) for every vertex that has a link; the vertices of one connected component
     share a root, which is one of them.
 
     ``links`` has columns ``a`` and ``b`` of one type; direction, repeats, loops and nulls
     are ignored. Each round every vertex picks the vertex with the smallest hash among
     itself and its neighbours, with a new hash each round, and links are redrawn between
-    the picks. That shrinks the graph by a constant factor a round, whatever its shape, so
-    a chain of any length ends after a logarithmic number of ever cheaper rounds. The picks
-    of all rounds, followed from the last to the first, give the roots.
+    the picks. That shrinks the graph by a constant factor a round, whatever its shape, until
+    no more than ``at_once`` links are left, which one task solves. The picks of all rounds,
+    followed from the last to the first, give the roots.
     """
-    ends = links.where(F.col("a") != F.col("b")).select("a", "b")
-    edges = ends.unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    between = lambda rows, a, b: rows.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    edges = stored(between(links, "a", "b"), "links")
     picks: list[DataFrame] = []
-    while not edges.isEmpty():
+    while edges.count() > at_once:
         turn = F.lit(len(picks))
         pick = (
-            edges.groupBy(F.col("a").alias("id"))
+            edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            .groupBy(F.col("a").alias("id"))
             .agg(F.min(F.struct(F.xxhash64("b", turn).alias("h"), F.col("b").alias("v"))).alias("other"))
             .select("id", F.least("other", F.struct(F.xxhash64("id", turn).alias("h"), F.col("id").alias("v")))["v"].alias("root"))
-            .checkpoint()
-        )
-        picks.append(pick)
-        left = pick.select(F.col("id").alias("a"), F.col("root").alias("new_a"))
-        right = pick.select(F.col("id").alias("b"), F.col("root").alias("new_b"))
-        edges = (
-            edges.join(left, "a")
-            .join(right, "b")
-            .where(F.col("new_a") != F.col("new_b"))
-            .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
-            .distinct()
-            .checkpoint()
         )
-    if not picks:
-        return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
-    roots = picks.pop()
-    while picks:
+        picks.append(stored(pick, "picks"))
+        side = lambda name: picks[-1].select(F.col("id").alias(name), F.col("root").alias(f"new_{name}"))
+        edges = stored(between(edges.join(side("a"), "a").join(side("b"), "b"), "new_a", "new_b"), "links")
+    kind = edges.schema["a"].dataType.simpleString()
+    roots = stored(edges.coalesce(1).mapInArrow(_solved, f"id {kind}, root {kind}"), "roots")
+    for pick in reversed(picks):
         later = roots.select(F.col("id").alias("root"), F.col("root").alias("last"))
-        roots = picks.pop().join(later, "root", "left").select("id", F.coalesce("last", "root").alias("root"))
-    return roots
+        roots = pick.join(later, "root", "left").select("id", F.coalesce("last", "root").alias("root"))
+    return stored(roots, "roots") if picks else roots
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -151,7 +170,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has column ``id``; ``edges`` has ``a`` and ``b`` (direction ignored).
     """
-    roots = component_roots(edges).checkpoint()
+    roots = component_roots(edges)
     smallest = roots.groupBy("root").agg(F.min("id").alias("label"))
     labels = roots.join(smallest, "root").select("id", "label")
     return nodes.select("id").distinct().join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))

@@ -120,3 +120,20 @@ def test_only_the_final_carriage_return_is_removed(spark):
     df = spark.createDataFrame([("f", l) for l in lines], "file_path string, line string")
     rows, _ = checked_csv(df, "id,name,note", keep=["file_path"])
     assert sorted(tuple(r) for r in rows.collect()) == [("f", "10", "a", "b "), ("f", "9", "a", "b\r")]
+
+
+def test_components_of_a_chain_over_several_rounds(spark):
+    links = spark.range(500).selectExpr("concat('n', id) AS a", "concat('n', id + 1) AS b")
+    links = links.where("NOT a IN ('n100', 'n200', 'n300', 'n400')")
+    roots = graph.component_roots(links, at_once=20)
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 40  # estimates don't multiply from round to round
+    groups = {}
+    for row in roots.collect():
+        groups.setdefault(row.root, set()).add(int(row.id[1:]))
+    expected, top = {}, {}
+    for row in links.collect():
+        a, b = int(row.a[1:]), int(row.b[1:])
+        top[b] = top.setdefault(a, a)
+    for vertex, first in top.items():
+        expected.setdefault(first, set()).add(vertex)
+    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected.values())) and len(expected) > 1
