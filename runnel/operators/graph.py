@@ -184,11 +184,11 @@ def regrouped(groups: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFram
     for each group they touch.
     """
     found = nodes.select("id").distinct().join(groups, "id", "left")
-    touched = found.select("id", F.coalesce("label", "id").alias("group"), F.col("label").isNull().alias("is_new")).checkpoint()
+    touched = stored(found.select("id", F.coalesce("label", "id").alias("group"), F.col("label").isNull().alias("is_new")), "touched")
     side = lambda name: touched.select(F.col("id").alias(name), F.col("group").alias(f"{name}_group"))
     joined = edges.select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
     merged = connected_components(touched.select(F.col("group").alias("id")), joined.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
-    merged = merged.select(F.col("id").alias("group"), F.col("label").alias("new_label")).checkpoint()
+    merged = stored(merged.select(F.col("id").alias("group"), F.col("label").alias("new_label")), "merged")
     new = touched.where("is_new").join(merged, "group").select("id", F.col("new_label").alias("label"))
     moved = groups.join(merged.where("group != new_label"), groups["label"] == merged["group"]).select("id", F.col("new_label").alias("label"))
     return new.unionByName(moved)
