@@ -177,7 +177,8 @@ def departures_after_alerts(alerts: DataFrame, trips: DataFrame, within: str = "
     trip_partition, trip_offset, trip_time), the trip's columns null for an alert without trips.
 
     Records may be ``late`` by that much; after that, what can find no partner any more is
-    forgotten.
+    forgotten. Time is cut into spans as long as ``within``. A trip is looked for by the alerts of
+    its own span and of the one before, so an alert never meets the trips of other days.
     """
 
     def chosen(records: DataFrame, kind: str, field: str) -> DataFrame:
@@ -189,10 +190,11 @@ def departures_after_alerts(alerts: DataFrame, trips: DataFrame, within: str = "
             F.col("partition").alias(f"{kind}_partition"), F.col("offset").alias(f"{kind}_offset"), F.col("timestamp").alias(f"{kind}_time"), J.string_field(F.col("doc"), field).alias(field), level
         ).where(F.col(field).isNotNull())
 
-    critical = chosen(alerts, "alert", "airport").where("level = 'crit'").drop("level")
-    leaving = chosen(trips, "trip", "departure").drop("level")
-    paired = F.expr(f"departure = airport AND trip_time >= alert_time AND trip_time <= alert_time + INTERVAL {within}")
-    return critical.join(leaving, paired, "left").drop("departure")
+    span = lambda time: F.expr(f"unix_micros({time}) DIV (unix_micros(timestamp_seconds(0) + INTERVAL {within}))")
+    critical = chosen(alerts, "alert", "airport").where("level = 'crit'").drop("level").withColumn("alert_span", span("alert_time"))
+    leaving = chosen(trips, "trip", "departure").drop("level").withColumn("trip_span", F.explode(F.array(span("trip_time"), span("trip_time") - 1)))
+    paired = F.expr(f"departure = airport AND trip_span = alert_span AND trip_time >= alert_time AND trip_time <= alert_time + INTERVAL {within}")
+    return critical.join(leaving, paired, "left").drop("departure", "alert_span", "trip_span")
 
 
 # ---- per-batch jobs --------------------------------------------------------------------

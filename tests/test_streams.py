@@ -148,3 +148,18 @@ def test_replay_takes_one_day_a_batch_and_copes_with_no_rows(spark, scratch):
     got = streams.replay_by_day(spark, rows, "at", scratch + "/some").collect()
     assert sorted((r.id, r.batch_id) for r in got) == [(i, i % 4) for i in range(40)]
     assert streams.replay_by_day(spark, rows.limit(0), "at", scratch + "/none").count() == 0
+
+
+def test_alerts_meet_trips_across_spans_of_time(spark, scratch):
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    at = lambda minutes: dt.datetime(2024, 3, 1) + dt.timedelta(minutes=minutes)
+    alert = lambda n, m: (None, b'{"level": "crit", "airport": "AAA"}', "alerts", 0, n, at(m))
+    trip = lambda n, m: (None, b'{"departure": "AAA"}', "trips", 0, n, at(m))
+    rows = [alert(1, 0), alert(2, 29), alert(3, 300), trip(1, 0), trip(2, 30), trip(3, 59), trip(4, 60), trip(5, 299), (None, b"end", "both", 0, 0, at(9999))]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/in")
+    topic = lambda name: spark.readStream.schema(schema).parquet(f"{scratch}/in").where(f"topic IN ('{name}', 'both')")
+    paired = jobs.departures_after_alerts(topic("alerts"), topic("trips"))
+    assert "trip_span" in paired._jdf.queryExecution().analyzed().toString()  # else each alert is held against all trips of its airport
+    jobs.run_available(paired, f"{scratch}/out", f"{scratch}/ck")
+    found = spark.read.parquet(f"{scratch}/out").select("alert_offset", "trip_offset").collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 1), (1, 2), (2, 2), (2, 3), (3, None)]
