@@ -387,8 +387,17 @@ FROM c GROUP BY key, session
 def word_counts_by_line_time(lines: DataFrame) -> DataFrame:
     """Whitespace tokens of log lines in 5-second windows sliding every second, by the
     time written at the start of each line: (window_start, window_end, word, count)."""
-    out, _ = _run(jobs.windowed_word_count(lines, "5 seconds", "1 second", "1 minute"), "stream_word_count")
-    return out.select("window_start", "window_end", "word", "count")
+    base = new_work_path(lines.sparkSession, "stream_word_count")
+    writer = jobs.idempotent_batch_writer(f"{base}/out")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        # holds for this stream's own session; far quicker to write than 96-bit times
+        batch.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        writer(jobs.windowed_word_count(batch, "5 seconds", "1 second"), batch_id)
+
+    closed = jobs.lines_of_closed_windows(lines, "5 seconds", "1 second", "1 minute")
+    jobs.run_available(closed, None, f"{base}/checkpoint", foreach_batch=count)
+    return read_batches(lines.sparkSession, f"{base}/out").select("window_start", "window_end", "word", "count")
 
 
 _WS = "chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"

@@ -12,6 +12,7 @@ import json
 import time
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
@@ -137,13 +138,36 @@ def line_time(line: str = "line", pattern: str = "yyyy-MM-dd HH:mm:ss.SSS"):
     return F.try_to_timestamp(F.substring(F.col(line), 1, 23), F.lit(pattern))
 
 
-def windowed_word_count(lines: DataFrame, length: str = "5 seconds", slide: str = "1 second", watermark: str = "1 minute") -> DataFrame:
-    """Whitespace tokens of timed lines counted per sliding window:
-    (window_start, window_end, word, count)."""
-    timed = lines.select(line_time().alias("t"), "line").where(F.col("t").isNotNull())
-    tokens = timed.withWatermark("t", watermark).select("t", F.explode(split_whitespace("line")).alias("word"))
-    counted = tokens.groupBy(F.window("t", length, slide).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
-    return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
+def lines_of_closed_windows(lines: DataFrame, length: str = "5 seconds", slide: str = "1 second", watermark: str = "1 minute", together: int = 10) -> DataFrame:
+    """Timed lines, given out once the watermark closes their sliding windows: (start, t, line, copies).
+
+    ``together`` windows, the first of which begins at ``start``, close with the last of them. So
+    the state holds a line once or twice, instead of every word of it once for each window.
+    """
+    size, step = _micros(length), _micros(slide)
+    timed = lines.select(line_time().alias("t"), "line").where(F.col("t").isNotNull()).withWatermark("t", watermark)
+    span = F.window("t", f"{size + (together - 1) * step} microseconds", f"{together * step} microseconds")
+    kept = timed.groupBy(span.alias("span"), "line").agg(F.min("t").alias("t"), F.count(F.lit(1)).alias("copies"))
+    return kept.select("span.start", "t", "line", "copies")
+
+
+def windowed_word_count(closed: DataFrame, length: str = "5 seconds", slide: str = "1 second", together: int = 10) -> DataFrame:
+    """Whitespace tokens counted per sliding window, in a batch of :func:`lines_of_closed_windows`
+    with the same arguments: (window_start, window_end, word, count)."""
+    size, step = _micros(length), _micros(slide)
+    place = (F.unix_micros("t") - F.unix_micros("start")).alias("place")
+    tokens = closed.select("start", place, "copies", F.explode(split_whitespace("line")).alias("word"))
+    # a column for each window, so a word is grouped once and not once for each window
+    inside = lambda i: (F.col("place") >= i * step) & (F.col("place") < i * step + size)
+    counts = [F.sum(F.when(inside(i), F.col("copies"))).alias(f"n{i}") for i in range(together)]
+    grouped = tokens.groupBy("start", "word").agg(*counts)
+    counted = grouped.select("start", "word", F.posexplode(F.array(*[f"n{i}" for i in range(together)])).alias("i", "count")).where("count IS NOT NULL")
+    at = lambda offset: F.timestamp_micros(F.unix_micros("start") + F.col("i") * F.lit(step) + F.lit(offset))
+    return counted.select(at(0).alias("window_start"), at(size).alias("window_end"), "word", "count")
+
+
+def _micros(duration: str) -> int:
+    return pd.Timedelta(duration) // pd.Timedelta(microseconds=1)
 
 
 def distinct_keys_per_window(records: DataFrame, length: str = "1 hour", watermark: str = "1 hour", lg_k: int = 12) -> DataFrame:

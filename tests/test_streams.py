@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from oracle import assert_same
@@ -62,6 +63,29 @@ def test_word_window_fixture(spark, scratch):
         assert {r.word: r["count"] for r in got if r.window_start.second == s} == {"2024-01-01": 1, "00:00:10.000": 1, "a": 2, "b": 1}
 
 
+def test_word_windows_over_many_batches_keep_lines_in_state(spark, scratch):
+    # made-up lines, one file each; the last one closes every window before it
+    for second in (8, 11, 13, 100, 100_000):
+        at = dt.datetime(2024, 1, 1) + dt.timedelta(seconds=second)
+        line = f"{at:%Y-%m-%d %H:%M:%S}.500 a b c a"
+        spark.createDataFrame([("f", line), ("f", line)], "file_path string, line string").coalesce(1).write.mode("append").parquet(f"{scratch}/lines")
+    progress = jobs.BatchProgress()
+    spark.streams.addListener(progress)
+    try:
+        out = streams.word_counts_by_line_time(file_stream(spark, f"{scratch}/lines", max_files_per_trigger=1))
+        until = time.monotonic() + 30
+        while not progress.ended and time.monotonic() < until:
+            time.sleep(0.05)
+    finally:
+        spark.streams.removeListener(progress)
+    start = dt.datetime(2024, 1, 1)
+    got = {(r.window_start - start).total_seconds(): (r.window_end - r.window_start, r["count"]) for r in out.where("word = 'a'").collect()}
+    expected = {s: (dt.timedelta(seconds=5), 4 * sum(s <= t < s + 5 for t in (8, 11, 13, 100))) for s in [*range(4, 14), *range(96, 101)]}
+    assert got == expected
+    held = [state["numRowsTotal"] for batches in progress.batches.values() for b in batches.values() for state in b["stateOperators"]]
+    assert 0 < max(held) <= 2 * 4  # at most two for each different line
+
+
 def test_relay_restart_from_checkpoint(spark, sf01, scratch):
     log = spark.read.parquet(f"{sf01}/topic_records.parquet")
     log.where(F.col("offset") < 4000100).write.parquet(f"{scratch}/in/a")
