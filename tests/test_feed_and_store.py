@@ -6,11 +6,12 @@ import os
 import time
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from runnel.streaming import jobs
-from runnel.streaming.documents import read_documents, save_documents
+from runnel.streaming.documents import DocumentFolder, read_documents, save_documents
 from runnel.streaming.feed import feed_appender, feed_stream
 from runnel.streaming.sources import file_stream
 
@@ -82,3 +83,21 @@ def test_failed_tasks_leave_no_documents(spark, scratch):
     save_documents(documents, f"{scratch}/another ck", f"{scratch}/store")  # the batch comes again
     assert len(os.listdir(f"{scratch}/store/batches")) == 1
     assert len([f for f in os.listdir(f"{scratch}/store/documents") if not f.startswith(".")]) == 4
+
+
+def test_tasks_that_end_after_their_batch_failed_leave_no_files(spark, scratch, monkeypatch):
+    rows = pa.RecordBatch.from_pylist([{"collection": "c", "_id": "1", "body": "{}"}])
+    writers = []
+
+    def breaks_off(documents, sink_path, checkpoint, fmt, options):
+        writers.append(DocumentFolder(options).streamWriter(documents.schema, False))
+        writers[0].write(iter([rows]))  # ends, but the batch has failed before it could say so
+        writers[0].abort([None], 0)
+        raise OSError("made up for the test")
+
+    monkeypatch.setattr("runnel.streaming.documents.run_available", breaks_off)
+    with pytest.raises(OSError, match="made up"):
+        save_documents(spark.createDataFrame([], "collection string, _id string, body string"), f"{scratch}/ck", f"{scratch}/a store")
+    with pytest.raises(FileNotFoundError):
+        writers[0].write(iter([rows]))  # a task still running by then
+    assert not [name for _, _, files in os.walk(scratch) for name in files]
