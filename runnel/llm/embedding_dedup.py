op9_embedding_dedup: stop looking for shared filters at the first one

Symptom: Comparing the vectors of a filter took most of the CPU time of the job, nearly all of it in Python.
Evidence: Over 51,282 vectors the comparing stage took 68 of about 80 task seconds; a profile showed them in padding filter lists row by row and in matching whole lists of filters for every similar pair.
Fix: Filters come as Arrow columns, each row brings only the filters before the current one, and a pair is dropped at the first filter it shares.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 464 -> 314 s, shuffle 0.63 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 105 -> 71 MB; at 6 GB of input CPU 15885 -> 1476 s, shuffle 10.80 -> 8.72 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 600 -> 18 s, peak JVM execution memory of a task 138 -> 105 MB; with hot keys, at 0.6 GB of input CPU 3813 -> 400 s, shuffle 0.52 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 575 -> 20 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,7 +82,7 @@ class CapFilters:
         return cls(size)
 
     def of(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(vector, filter) numbers for unit vectors in rows, by vector."""
+        """(vector, filter) numbers for unit vectors in rows, in ascending order."""
         if not self.codes:
             return np.arange(len(unit)), np.zeros(len(unit), dtype=np.int64)
         unit, least, rows, numbers = unit.astype(np.float32), np.float32(self.least * 2**0.5), [], []
@@ -103,30 +104,40 @@ class CapFilters:
         return np.isin(np.arange(len(a)), both // filters)
 
 
-def _unit_vectors(vectors: pd.Series) -> np.ndarray:
-    rows = np.stack(vectors.to_list()).astype(np.float64)
+def _unit_vectors(rows: np.ndarray) -> np.ndarray:
+    rows = rows.astype(np.float64)
     rows /= np.abs(rows).max(axis=1, keepdims=True)  # keeps squares of tiny and huge values finite
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _first_shared(a: np.ndarray, b: np.ndarray, current: int) -> np.ndarray:
-    """Whether rows of ``a`` and ``b`` (filters, padded differently) share none below ``current``."""
-    out = np.ones(len(a), dtype=bool)
-    for column in a.T:
-        out &= ~((column[:, None] == b) & (b < current)).any(axis=1)
-    return out
+def _in_columns(lists: pa.ListArray) -> np.ndarray:
+    """A column for each list, filled up with -1."""
+    lengths = lists.value_lengths().to_numpy()
+    out = np.full((len(lists), lengths.max(initial=0)), -1)
+    out[np.arange(out.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
+    return np.ascontiguousarray(out.T)
+
+
+def _none_shared(earlier: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Positions of the pairs of ``a`` and ``b`` whose columns of ``earlier`` have no filter in common.
 
+    Similar vectors share many filters, so most pairs drop out after the first few."""
+    left = np.arange(a.size)
+    for filters in earlier:
+        own = filters[a[left]]
+        shared = (own == earlier[:, b[left]]).any(axis=0) & (own >= 0)
+        left = left[~shared]
+    return left
 
-def _compared(cell: pd.DataFrame, similarity: float) -> pd.DataFrame:
+
+def _compared(cell: pa.Table, low: int, high: int, similarity: float) -> pa.Table:
     """For the vectors of one filter: how many rows each is linked to, and a spanning link."""
-    low, high, current = (int(cell[c].iloc[0]) for c in ("low", "high", "filter"))
-    unit, copies = _unit_vectors(cell["embedding"]), cell["copies"].to_numpy()
-    width = cell["filters"].map(len).max()
-    filters = np.stack([np.pad(f, (0, width - len(f)), constant_values=-1) for f in cell["filters"]])
-    others = np.where(filters < 0, -2, filters)
-    left = np.flatnonzero(cell["part"].to_numpy() == low)
-    right = left if low == high else np.flatnonzero(cell["part"].to_numpy() == high)
-    links, forest = np.zeros(len(cell), dtype=np.int64), Forest(len(cell))
+    ids, copies, part = (cell[c].to_numpy() for c in ("id", "copies", "part"))
+    unit = _unit_vectors(cell["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1))
+    earlier = _in_columns(cell["earlier"].combine_chunks())
+    left = np.flatnonzero(part == low)
+    right = left if low == high else np.flatnonzero(part == high)
+    links, forest = np.zeros(len(ids), dtype=np.int64), Forest(len(ids))
     for at in range(0, left.size, ROWS):
         near = unit[left[at : at + ROWS]] @ unit[right].T >= similarity
         a, b = np.nonzero(near)
@@ -135,13 +146,13 @@ def _compared(cell: pd.DataFrame, similarity: float) -> pd.DataFrame:
             a, b = a[a < b], b[a < b]
         for start in range(0, a.size, 500_000):
             x, y = a[start : start + 500_000], b[start : start + 500_000]
-            own = _first_shared(filters[x], others[y], current)
-            x, y = x[own], y[own]
+            first = _none_shared(earlier, x, y)
+            x, y = x[first], y[first]
             np.add.at(links, x, copies[y])
             np.add.at(links, y, copies[x])
             forest.link(x, y)
     some = np.flatnonzero(links)
-    return pd.DataFrame({"id": cell["id"].to_numpy()[some], "links": links[some], "other": cell["id"].to_numpy()[forest.top[some]]})
+    return pa.table({"id": ids[some], "links": links[some], "other": ids[forest.top[some]]})
 
 
 def embedding_components(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
@@ -172,18 +183,24 @@ def embedding_components(vectors: DataFrame, similarity: float = 0.9) -> DataFra
             for size, same in batch.groupby(batch["embedding"].map(len)):
                 for at in range(0, len(same), ROWS):
                     part = same.iloc[at : at + ROWS]
-                    row, number = caps[size].of(_unit_vectors(part["embedding"]))
+                    row, number = caps[size].of(_unit_vectors(np.stack(part["embedding"].to_list())))
                     ends = np.cumsum(np.bincount(row, minlength=len(part)))[:-1]
                     yield part.assign(size=size, filters=np.split(number, ends))
 
     schema = f"id long, copies long, embedding {distinct.schema['embedding'].dataType.simpleString()}, size int, filters array<bigint>"
     members = distinct.select("id", "copies", "embedding").mapInPandas(listed, schema)
-    members = stored(members, "embeddings").withColumn("filter", F.explode("filters"))
+    members = stored(members, "embeddings").select("*", F.posexplode("filters").alias("place", "filter"))
     full = members.groupBy("size", "filter").agg(F.ceil(F.count("*") / PART).alias("parts")).where("parts > 1")
     dealt = members.join(stored(full, "embeddings"), ["size", "filter"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    cells = dealt.withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
-    found = cells.groupBy("size", "filter", "low", "high").applyInPandas(lambda cell: _compared(cell, similarity), "id long, links long, other long")
+    earlier = F.slice("filters", F.lit(1), F.col("place"))
+    cells = dealt.withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner"), "earlier": earlier})
+    cells = cells.drop("filters", "place", "parts", "partner")
+
+    def compare(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
+        return _compared(cell, key[2].as_py(), key[3].as_py(), similarity)
+
+    found = cells.groupBy("size", "filter", "low", "high").applyInArrow(compare, "id long, links long, other long")
     found = stored(found, "embeddings")
 
     roots = component_roots(found.select(F.col("id").alias("a"), F.col("other").alias("b")))

@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from runnel.llm import embedding_dedup, simhash
 
@@ -107,6 +108,24 @@ def test_embeddings_of_few_dimensions_link(spark):
     assert [got[i] for i in range(300)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
 
 
+def test_a_pair_counts_in_the_first_filter_it_shares():
+    earlier = embedding_dedup._in_columns(pa.array([[], [3], [1, 3, 5], [4, 5], [2, 6]], pa.list_(pa.int64())))
+    a, b = np.array([0, 0, 1, 1, 2, 2, 3]), np.array([0, 4, 2, 3, 3, 4, 4])
+    assert embedding_dedup._none_shared(earlier, a, b).tolist() == [0, 1, 3, 5, 6]
+    unit = np.eye(64)[:50] * 0.8 + 0.075
+    row, number = embedding_dedup.CapFilters.for_size(500, 64, 0.9).of(unit / np.linalg.norm(unit, axis=1, keepdims=True))
+    assert len(row) > 50 and (np.diff(row * (number.max() + 1) + number) > 0).all()
+
+
+def test_equal_embeddings_and_rows_without_ids(spark):
+    one, near, other = [1.0, 0.0, 0.0, 0.0, 0.2], [1.0, 0.0, 0.0, 0.0, 0.21], [0.0, 1.0, -0.0, 0.0, 0.0]
+    rows = [(4, one), (4, one), (None, one), (3, near), (None, other), (None, [-1.0] * 5), (9, [0.0, 1.0, 0.0, 0.0, 0.0]), (8, None), (None, None)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted(map(tuple, embedding_dedup.embedding_components(df).collect()), key=str)
+    want = [(4, 3, 3, False), (4, 3, 3, False), (None, 3, 3, True), (3, 3, 3, True), (None, 1, 9, True), (None, 0, None, True), (9, 1, 9, True), (8, 0, 8, True), (None, 0, None, True)]
+    assert got == sorted(want, key=str)
+
+
 def test_empty_tables(spark):
     assert simhash.simhash_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert embedding_dedup.embedding_components(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
