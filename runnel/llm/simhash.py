op2_simhash: compare fingerprints in tiles of equal bit counts

Symptom: Comparing fingerprints took almost a third of the CPU time at 0.51 GB and grows with the square of the distinct texts.
Evidence: The comparing stage took 38 of about 134 task seconds for 235,975 fingerprints; tiles of 1,024 mixed so many bit counts that few pairs of tiles could be passed over.
Fix: A tile now holds the fingerprints with the same bit count in each quarter, and meets all tiles of close counts at once. Every pair within the radius is still found.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 405 -> 332 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 92 -> 92 MB; at 6 GB of input CPU 8394 -> 2380 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 6.26 GB, longest task 520 -> 80 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 295 -> 249 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -3,8 +3,9 @@
 The comparison is exact. Distinct fingerprints are dealt into blocks in the order of their
 population counts. Two fingerprints within ``radius`` bits have population counts within
 ``radius`` of each other, so a block meets only the blocks of close counts. A task compares
-two blocks tile by tile with exclusive-or and bit counts, and passes over pairs of tiles
-whose population counts, taken in quarters of the fingerprint, differ beyond the radius.
+two blocks tile by tile with exclusive-or and bit counts. A tile holds the fingerprints with
+the same population count in each quarter; pairs of tiles whose counts differ by more than
+the radius in all are passed over.
 The work grows with the square of the number of distinct fingerprints; what is sent and
 kept per task does not depend on how many copies a text has.
 """
@@ -26,7 +27,7 @@ from runnel.operators.graph import component_roots
 from runnel.session import ensure_checkpoint_dir, stored
 
 BLOCK = 65_536  # distinct fingerprints of a block; a task holds two blocks
-TILE = 1_024
+PAIRS = 1 << 17  # compared at once, few enough for the cache of a core
 
 
 def text_fingerprint(text: str | None, shingle: int) -> int:
@@ -60,35 +61,33 @@ def with_fingerprint(docs: DataFrame, shingle: int, text: str = "text", name: st
     return docs.withColumn(name, fingerprints(F.col(text)))
 
 
-def _quarter_counts(prints: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(prints.view("<u2").reshape(-1, 4))
-
-
 def _tiles(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Positions in the order of their population counts, the sorted fingerprints, and the
-    least and greatest count of each quarter in every tile."""
-    counts = _quarter_counts(prints)
-    order = np.lexsort(counts.T[::-1])
-    cuts = np.arange(0, prints.size, TILE)
+    """Positions by tile, the fingerprints in that order, and the quarter counts and size of every tile."""
+    counts = np.bitwise_count(prints.view("<u2").reshape(-1, 4))
+    order = np.lexsort(counts.T)
     counts = counts[order].astype(np.int16)
-    return order, prints[order], np.minimum.reduceat(counts, cuts), np.maximum.reduceat(counts, cuts)
+    starts = np.flatnonzero(np.diff(counts, axis=0, prepend=-1).any(axis=1))
+    return order, prints[order], counts[starts], np.diff(starts, append=prints.size)
 
 
 def near_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions (in left, in right) of the fingerprints at most ``radius`` bits apart."""
     if not (left.size and right.size):
         return
-    l_order, l_prints, l_least, l_most = _tiles(left)
-    r_order, r_prints, r_least, r_most = _tiles(right)
-    for i in range(len(l_least)):
-        gap = np.maximum(r_least - l_most[i], l_least[i] - r_most).clip(0).sum(axis=1)
-        own = slice(i * TILE, (i + 1) * TILE)
-        for j in np.flatnonzero(gap <= radius):
-            other = slice(j * TILE, (j + 1) * TILE)
-            apart = np.bitwise_count(l_prints[own, None] ^ r_prints[None, other])
-            a, b = np.divmod(np.flatnonzero(apart <= radius), apart.shape[1])
+    l_order, l_prints, l_counts, l_sizes = _tiles(left)
+    r_order, r_prints, r_counts, r_sizes = _tiles(right)
+    for counts, stop, size in zip(l_counts, np.cumsum(l_sizes), l_sizes):
+        close = np.abs(r_counts - counts).sum(axis=1) <= radius
+        others = np.flatnonzero(np.repeat(close, r_sizes))
+        if not others.size:
+            continue
+        step = max(PAIRS // others.size, 1)
+        for start in range(stop - size, stop, step):
+            own = slice(start, min(start + step, stop))
+            apart = np.bitwise_count(l_prints[own, None] ^ r_prints[others])
+            a, b = np.divmod(np.flatnonzero(apart <= radius), others.size)
             if a.size:
-                yield l_order[own][a], r_order[other][b]
+                yield l_order[own][a], r_order[others[b]]
 
 
 def linked_prints(prints: DataFrame, radius: int) -> DataFrame:

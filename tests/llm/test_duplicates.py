@@ -58,6 +58,21 @@ def test_near_pairs_skip_no_tile_with_a_link():
     assert {(i, i) for i in range(2_500)} <= found
 
 
+def test_only_fingerprints_of_close_bit_counts_are_compared(monkeypatch):
+    draw = np.random.default_rng(2)
+    left, right = (draw.integers(0, 2**64, 3_000, dtype=np.uint64) for _ in range(2))
+    right[:900] = left[:900] ^ (np.uint64(7) << draw.integers(0, 62, 900, dtype=np.uint64))
+    right[900:1_000], left[2_000:2_300] = left[0], left[1]  # many equal ones
+    apart = np.bitwise_count(left[:, None] ^ right)
+    compared, count = [], np.bitwise_count
+    monkeypatch.setattr(np, "bitwise_count", lambda x: compared.append(x.size) or count(x))
+    for radius in (0, 4, 64):
+        compared.clear()
+        found = [(int(x), int(y)) for a, b in simhash.near_pairs(left, right, radius) for x, y in zip(a, b)]
+        assert len(found) == len(set(found)) and sorted(found) == list(map(tuple, np.argwhere(apart <= radius).tolist()))
+        assert radius > 4 or sum(compared) < apart.size / 5
+
+
 def test_embedding_links_match_brute_force(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(60, 32))
