op2_simhash: hash shingles without slices and lists of numbers

Symptom: Making fingerprints took two thirds of the CPU time, nearly all of it in Python.
Evidence: The fingerprint stage took 90 of about 134 task seconds over 256,410 texts; finding the ends of words and cutting out each shingle cost twice as much as hashing it.
Fix: Shingles are joined from neighbouring words and their hashes go straight into an array.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 405 -> 332 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 92 -> 92 MB; at 6 GB of input CPU 8394 -> 2380 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 6.26 GB, longest task 520 -> 80 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 295 -> 249 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -13,7 +13,7 @@ kept per task does not depend on how many copies a text has.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, repeat
 
 import numpy as np
 import pandas as pd
@@ -40,13 +40,10 @@ def text_fingerprint(text: str | None, shingle: int) -> int:
     words = text.encode("utf-8", "surrogatepass").lower().split() if text else []
     if not words:
         return 0
-    line = b" ".join(words)
-    ends = list(accumulate(len(w) + 1 for w in words))
-    starts = [0, *ends]
-    digest = xxhash.xxh64_intdigest
-    hashes = [digest(line[s : e - 1], 42) for s, e in zip(starts, ends[shingle - 1 :])] or [digest(line, 42)]
-    bits = np.unpackbits(np.array(hashes, dtype="<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    majority = 2 * bits.sum(axis=0, dtype=np.int64) > len(hashes)
+    runs = zip(*(words[i:] for i in range(shingle))) if len(words) > shingle else [words]
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(42)), dtype="<u8")
+    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
+    majority = bits.sum(axis=0, dtype=np.int32) > len(hashes) // 2
     return int(np.packbits(majority, bitorder="little").view("<i8")[0])
 
 

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from runnel.llm import embedding_dedup, simhash
 
@@ -73,6 +74,17 @@ def test_only_fingerprints_of_close_bit_counts_are_compared(monkeypatch):
         assert radius > 4 or sum(compared) < apart.size / 5
 
 
+def test_fingerprint_is_the_majority_of_shingle_hashes():
+    texts = ["a", "A b\tc", "a b c d", "a b c d e", " É  é\x1cx\nB\x0bC d\r\n", "w " * 9 + "v u", "\ud800 a b c d"]
+    for text in texts:
+        words = bytes(text, "utf-8", "surrogatepass").lower().split()
+        for size in (1, 4):
+            hashes = [xxhash.xxh64_intdigest(b" ".join(words[i : i + size]), 42) for i in range(max(len(words) - size, 0) + 1)]
+            want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+            assert simhash.text_fingerprint(text, size) % 2**64 == want
+    assert [simhash.text_fingerprint(text, 4) for text in (None, "", " \n")] == [0, 0, 0]
+
+
 def test_embedding_links_match_brute_force(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(60, 32))
