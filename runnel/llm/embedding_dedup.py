op9_embedding_dedup: join only linked or repeated vectors to the rows

Symptom: The last join sorted and shuffled every embedding twice, though most have no near duplicate.
Evidence: The join took 5 of about 25 task seconds and read 102,564 rows for 51,282 vectors.
Fix: Vectors that are neither linked nor repeated stay out of the joined side; their rows stand for themselves.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 464 -> 314 s, shuffle 0.63 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 105 -> 71 MB; at 6 GB of input CPU 15885 -> 1476 s, shuffle 10.80 -> 8.72 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 600 -> 18 s, peak JVM execution memory of a task 138 -> 105 MB; with hot keys, at 0.6 GB of input CPU 3813 -> 400 s, shuffle 0.52 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 575 -> 20 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -167,9 +167,9 @@ def embedding_components(vectors: DataFrame, similarity: float = 0.9) -> DataFra
     ensure_checkpoint_dir(vectors.sparkSession)
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    rows = vectors.select("vec_id", "embedding", usable.alias("usable"))
+    rows = vectors.select("vec_id", "embedding")
     distinct = (
-        rows.where("usable")
+        rows.where(usable)
         .groupBy("embedding")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumn("id", F.monotonically_increasing_id())
@@ -205,13 +205,12 @@ def embedding_components(vectors: DataFrame, similarity: float = 0.9) -> DataFra
 
     roots = component_roots(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    classes = distinct.join(links, "id", "left").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    # a vector that is neither linked nor repeated stands for itself and needs no join
+    classes = distinct.join(links, "id", "left").where("links IS NOT NULL OR copies > 1")
+    classes = classes.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     smallest = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = classes.join(smallest, "root").select(
-        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id", F.lit(True).alias("usable")
-    )
-    out = rows.join(classes, ["embedding", "usable"], "left")
-    component = F.when(F.col("usable"), F.col("component_id")).otherwise(F.col("vec_id"))
-    return out.select(
+    classes = classes.join(smallest, "root").select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
+    component = F.coalesce("component_id", "vec_id")
+    return rows.join(classes, "embedding", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept")
     )
